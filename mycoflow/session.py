@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,12 @@ def work_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no folder named: its own scratch folder is shared
+        # by every task, so it serves. A cluster session must name one.
+        d = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d.rstrip("/")
