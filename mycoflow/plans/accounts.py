@@ -89,3 +89,60 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of users, recommendations and history that breaks a declared constraint."""
     tables = {n: read_table(spark, data_dir, n) for n in ("users", "recommendations", "events_recommendation")}
     return audit(tables)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+
+USER_PAGE_SQL = """
+SELECT id, user_name, email FROM users ORDER BY lower(id), id LIMIT 10 OFFSET 0
+"""
+
+EMAIL_CASE_COLLISIONS_SQL = """
+SELECT lower(email) AS email_key, count(*) AS accounts FROM users GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DELETION_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT request_id, ts, user_id FROM deletions),
+v AS (SELECT request_id, ts,
+             CASE WHEN regexp_full_match(user_id, '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}')
+                  THEN lower(user_id) END AS user_id
+      FROM d),
+k AS (SELECT v.*, u.id IS NOT NULL AS known,
+             row_number() OVER (PARTITION BY v.user_id, u.id IS NOT NULL ORDER BY ts, request_id) AS rn
+      FROM v LEFT JOIN users u ON u.id = v.user_id)
+SELECT request_id, user_id,
+       CASE WHEN user_id IS NULL THEN 'bad_request' WHEN known AND rn = 1 THEN 'deleted' ELSE 'no_such_user' END AS outcome
+FROM k
+"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'users' AS table_name, id AS row_id, 'not_null' AS rule, c AS column_name
+  FROM (SELECT id, unnest(['id', 'user_name', 'email', 'password']) AS c,
+               unnest([id IS NULL, user_name IS NULL, email IS NULL, password IS NULL]) AS bad FROM users) WHERE bad
+  UNION ALL SELECT 'users', id, 'length', 'password' FROM users WHERE length(password) > 255
+  UNION ALL SELECT 'users', id, 'primary_key', 'id' FROM users WHERE id IN (SELECT id FROM users GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'users', id, 'unique', 'email' FROM users WHERE email IN (SELECT email FROM users GROUP BY email HAVING count(*) > 1)
+  UNION ALL SELECT 'recommendations', id, 'not_null', c
+  FROM (SELECT id, unnest(['id', 'from_user_id', 'mushroom_id', 'status', 'created_at', 'updated_at']) AS c,
+               unnest([id IS NULL, from_user_id IS NULL, mushroom_id IS NULL, status IS NULL, created_at IS NULL,
+                       updated_at IS NULL]) AS bad FROM recommendations) WHERE bad
+  UNION ALL SELECT 'recommendations', id, 'length', 'status' FROM recommendations WHERE length(status) > 20
+  UNION ALL SELECT 'recommendations', id, 'primary_key', 'id' FROM recommendations
+            WHERE id IN (SELECT id FROM recommendations GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'recommendations', id, 'foreign_key', 'from_user_id' FROM recommendations
+            WHERE from_user_id IS NOT NULL AND from_user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+  UNION ALL SELECT 'recommendations', id, 'foreign_key', 'to_user_id' FROM recommendations
+            WHERE to_user_id IS NOT NULL AND to_user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+  UNION ALL SELECT 'recommendations', id, 'check', 'from_user_id' FROM recommendations WHERE from_user_id = to_user_id
+  UNION ALL SELECT 'events_recommendation', id, 'not_null', c
+  FROM (SELECT id, unnest(['id', 'recommendation_id', 'status', 'created_at']) AS c,
+               unnest([id IS NULL, recommendation_id IS NULL, status IS NULL, created_at IS NULL]) AS bad
+        FROM events_recommendation) WHERE bad
+  UNION ALL SELECT 'events_recommendation', id, 'length', 'status' FROM events_recommendation WHERE length(status) > 20
+  UNION ALL SELECT 'events_recommendation', id, 'primary_key', 'id' FROM events_recommendation
+            WHERE id IN (SELECT id FROM events_recommendation GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'events_recommendation', id, 'foreign_key', 'recommendation_id' FROM events_recommendation
+            WHERE recommendation_id IS NOT NULL
+              AND recommendation_id NOT IN (SELECT id FROM recommendations WHERE id IS NOT NULL))
+"""

@@ -112,3 +112,86 @@ def mushroom_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = mushroom_docs(read_table(spark, data_dir, "mushroom"))
     back = write_text_records(docs, "doc", job_path(spark, "exports", "mushroom_json"))
     return back.select(F.get_json_object("doc", "$.id").alias("id"), "doc")
+
+
+def edibility_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn edible vs poisonous from raw traits; score the held-out quarter of the catalogue."""
+    from ..operators.classifier import train_and_score
+    return train_and_score(read_table(spark, data_dir, "mushroom"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+
+CLASS_BRUISE_COUNTS_SQL = """
+SELECT CASE class WHEN 'e' THEN 'edible' WHEN 'p' THEN 'poisonous' ELSE 'unknown' END AS class,
+       count(*) AS specimens,
+       count(*) FILTER (WHERE bruises IN ('t', 'true', 'yes', '1', 'y')) AS bruising
+FROM mushroom
+GROUP BY 1
+"""
+
+TRAIT_DECODE_STRICT_SQL = """
+SELECT id,
+       CASE class WHEN 'e' THEN 'edible' WHEN 'p' THEN 'poisonous' ELSE 'unknown' END AS class,
+       CASE cap_shape WHEN 'b' THEN 'bell' WHEN 'c' THEN 'conical' WHEN 'x' THEN 'convex' WHEN 'f' THEN 'flat'
+                      WHEN 'k' THEN 'knobbed' WHEN 's' THEN 'sunken' ELSE 'unknown' END AS cap_shape,
+       CASE cap_surface WHEN 'f' THEN 'fibrous' WHEN 'g' THEN 'grooves' WHEN 'y' THEN 'scaly'
+                        WHEN 's' THEN 'smooth' ELSE 'unknown' END AS cap_surface,
+       CASE cap_color WHEN 'n' THEN 'brown' WHEN 'b' THEN 'buff' WHEN 'c' THEN 'cinnamon' WHEN 'g' THEN 'gray'
+                      WHEN 'r' THEN 'green' WHEN 'p' THEN 'pink' WHEN 'u' THEN 'purple' WHEN 'e' THEN 'red'
+                      WHEN 'w' THEN 'white' WHEN 'y' THEN 'yellow' WHEN 'o' THEN 'orange' WHEN 'k' THEN 'black'
+                      WHEN 'l' THEN 'light_brown' ELSE 'unknown' END AS cap_color,
+       coalesce(lower(trim(bruises)) IN ('t', 'true', 'yes', '1', 'y'), false) AS bruises
+FROM mushroom
+"""
+
+UNKNOWN_CODE_REPORT_SQL = """
+SELECT 'class' AS column_name, class AS raw_value, count(*) AS rows FROM mushroom
+ WHERE class IS NULL OR class NOT IN ('e', 'p') GROUP BY class
+UNION ALL
+SELECT 'cap_shape', cap_shape, count(*) FROM mushroom
+ WHERE cap_shape IS NULL OR cap_shape NOT IN ('b', 'c', 'x', 'f', 'k', 's') GROUP BY cap_shape
+UNION ALL
+SELECT 'cap_surface', cap_surface, count(*) FROM mushroom
+ WHERE cap_surface IS NULL OR cap_surface NOT IN ('f', 'g', 'y', 's') GROUP BY cap_surface
+UNION ALL
+SELECT 'cap_color', cap_color, count(*) FROM mushroom
+ WHERE cap_color IS NULL OR cap_color NOT IN ('n', 'b', 'c', 'g', 'r', 'p', 'u', 'e', 'w', 'y', 'o', 'k', 'l')
+ GROUP BY cap_color
+UNION ALL
+SELECT 'bruises', bruises, count(*) FROM mushroom
+ WHERE bruises IS NULL OR bruises NOT IN ('t', 'true', 'yes', '1', 'y', 'f', 'false', 'no', '0', 'n')
+ GROUP BY bruises
+"""
+
+EDIBILITY_BY_TRAIT_SQL = """
+WITH s AS (
+  SELECT CASE class WHEN 'e' THEN 'edible' WHEN 'p' THEN 'poisonous' ELSE 'unknown' END AS class,
+         CASE cap_shape WHEN 'b' THEN 'bell' WHEN 'c' THEN 'conical' WHEN 'x' THEN 'convex' WHEN 'f' THEN 'flat'
+                        WHEN 'k' THEN 'knobbed' WHEN 's' THEN 'sunken' ELSE 'bell' END AS cap_shape,
+         CASE cap_surface WHEN 'f' THEN 'fibrous' WHEN 'g' THEN 'grooves' WHEN 'y' THEN 'scaly'
+                          WHEN 's' THEN 'smooth' ELSE 'grooves' END AS cap_surface,
+         CASE cap_color WHEN 'n' THEN 'brown' WHEN 'b' THEN 'buff' WHEN 'c' THEN 'cinnamon' WHEN 'g' THEN 'gray'
+                        WHEN 'r' THEN 'green' WHEN 'p' THEN 'pink' WHEN 'u' THEN 'purple' WHEN 'e' THEN 'red'
+                        WHEN 'w' THEN 'white' WHEN 'y' THEN 'yellow' WHEN 'o' THEN 'orange' WHEN 'k' THEN 'black'
+                        WHEN 'l' THEN 'light_brown' ELSE 'unknown' END AS cap_color,
+         CASE WHEN bruises IN ('t', 'true', 'yes', '1', 'y') THEN 'true' ELSE 'false' END AS bruises
+  FROM mushroom),
+p AS (
+  SELECT 'cap_shape' AS trait, cap_shape AS value, class FROM s
+  UNION ALL SELECT 'cap_surface', cap_surface, class FROM s
+  UNION ALL SELECT 'cap_color', cap_color, class FROM s
+  UNION ALL SELECT 'bruises', bruises, class FROM s)
+SELECT trait, value, count(*) AS specimens,
+       count(*) FILTER (WHERE class = 'edible') AS edible,
+       count(*) FILTER (WHERE class = 'poisonous') AS poisonous,
+       CASE WHEN count(*) FILTER (WHERE class IN ('edible', 'poisonous')) > 0
+            THEN CAST(count(*) FILTER (WHERE class = 'poisonous') AS DOUBLE)
+                 / count(*) FILTER (WHERE class IN ('edible', 'poisonous')) END AS poisonous_share
+FROM p GROUP BY trait, value
+"""
+
+MUSHROOM_PAGE_SQL = """
+SELECT id, class, cap_shape, cap_surface, cap_color, season
+FROM mushroom ORDER BY lower(id), id LIMIT 10 OFFSET 0
+"""

@@ -53,3 +53,25 @@ def command_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = rq.land_log(read_table(spark, data_dir, "commands")).sortWithinPartitions("ts_date")
     write_snapshot(landed, path, "ts_date")
     return spark.read.parquet(path).select("request_id", "ts", "actor_id", "body", "ts_date")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+
+DUPLICATE_REQUEST_REPORT_SQL = """
+SELECT 'signups' AS log_name, request_id, count(*) AS copies,
+       count(DISTINCT (request_id, ts, body)) = 1 AS identical
+FROM signups GROUP BY request_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'deletions', request_id, count(*), count(DISTINCT (request_id, ts, user_id)) = 1
+FROM deletions GROUP BY request_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'proposals', request_id, count(*), count(DISTINCT (request_id, ts, actor_id, body)) = 1
+FROM proposals GROUP BY request_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'commands', request_id, count(*), count(DISTINCT (request_id, ts, actor_id, body)) = 1
+FROM commands GROUP BY request_id HAVING count(*) >= 2
+"""
+
+COMMAND_LOG_LANDING_SQL = """
+SELECT DISTINCT request_id, ts, actor_id, body, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS ts_date FROM commands
+"""

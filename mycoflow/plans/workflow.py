@@ -133,3 +133,102 @@ def mushroom_class_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.when(F.col("status") == "expired", 1)).alias("expired")))
     total = F.col("accepted") + F.col("expired")
     return out.withColumn("acceptance_rate", F.when(total > 0, F.col("accepted") / total).cast("double"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+
+DANGLING_MUSHROOM_REFS_SQL = """
+SELECT id, mushroom_id, status FROM recommendations r
+WHERE NOT EXISTS (SELECT 1 FROM mushroom m WHERE m.id = r.mushroom_id)
+"""
+
+RECOMMENDATIONS_WITHOUT_HISTORY_SQL = """
+SELECT id, status, created_at FROM recommendations r
+WHERE NOT EXISTS (SELECT 1 FROM events_recommendation e WHERE e.recommendation_id = r.id)
+"""
+
+RECOMMENDATION_STATUS_COUNTS_SQL = """
+SELECT status,
+       CASE WHEN status IN ('pending', 'viewed', 'rejected') THEN 'active'
+            WHEN status IN ('accepted', 'expired') THEN 'terminal' END AS kind,
+       count(*) AS recommendations
+FROM recommendations GROUP BY status
+"""
+
+HISTORY_LATEST_STATUS_SQL = """
+WITH last AS (SELECT recommendation_id, count(*) AS entries, max(created_at) AS last_at
+              FROM events_recommendation GROUP BY recommendation_id),
+at_last AS (SELECT e.recommendation_id, count(DISTINCT e.status) AS n, min(e.status) AS s
+            FROM events_recommendation e JOIN last l
+              ON l.recommendation_id = e.recommendation_id AND e.created_at = l.last_at
+            GROUP BY e.recommendation_id)
+SELECT l.recommendation_id, l.entries, l.last_at, a.n > 1 AS tied, CASE WHEN a.n = 1 THEN a.s END AS last_status
+FROM last l JOIN at_last a USING (recommendation_id)
+"""
+
+SNAPSHOT_HISTORY_MISMATCH_SQL = """
+WITH last AS (SELECT recommendation_id, max(created_at) AS last_at FROM events_recommendation GROUP BY 1),
+at_last AS (SELECT e.recommendation_id, count(DISTINCT e.status) AS n, min(e.status) AS s
+            FROM events_recommendation e JOIN last l
+              ON l.recommendation_id = e.recommendation_id AND e.created_at = l.last_at
+            GROUP BY e.recommendation_id),
+h AS (SELECT recommendation_id, n > 1 AS tied, CASE WHEN n = 1 THEN s END AS last_status FROM at_last)
+SELECT r.id, r.status AS snapshot_status, h.last_status AS history_status, coalesce(h.tied, false) AS tied
+FROM recommendations r LEFT JOIN h ON h.recommendation_id = r.id
+WHERE h.last_status IS NULL OR h.last_status <> r.status
+"""
+
+TIME_TO_TERMINAL_SQL = """
+WITH a AS (
+  SELECT recommendation_id,
+         min(created_at) FILTER (WHERE status = 'pending') AS p,
+         min(created_at) FILTER (WHERE status = 'accepted') AS acc,
+         min(created_at) FILTER (WHERE status = 'expired') AS exp
+  FROM events_recommendation GROUP BY recommendation_id)
+SELECT recommendation_id,
+       CASE WHEN acc = exp THEN NULL WHEN exp IS NULL OR acc < exp THEN 'accepted' ELSE 'expired' END AS terminal_status,
+       (epoch_us(least(acc, exp)) - epoch_us(p)) / 1000000.0 AS seconds
+FROM a WHERE p IS NOT NULL AND (acc IS NOT NULL OR exp IS NOT NULL)
+"""
+
+DAILY_HISTORY_COUNTS_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS entries
+FROM events_recommendation GROUP BY 1, 2
+"""
+
+USER_RECOMMENDATION_ACTIVITY_SQL = """
+SELECT u.id AS user_id,
+       (SELECT count(*) FROM recommendations r WHERE r.from_user_id = u.id) AS sent,
+       (SELECT count(*) FROM recommendations r WHERE r.to_user_id = u.id) AS received,
+       (SELECT count(*) FROM recommendations r WHERE r.to_user_id = u.id AND r.status = 'accepted') AS accepted_received
+FROM users u
+"""
+
+TOP_RECOMMENDED_MUSHROOMS_SQL = """
+WITH c AS (SELECT mushroom_id, count(*) AS recommendations FROM recommendations GROUP BY 1
+           ORDER BY recommendations DESC, mushroom_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY c.recommendations DESC, c.mushroom_id) AS INTEGER) AS rank,
+       c.mushroom_id, c.recommendations,
+       CASE WHEN m.id IS NULL THEN NULL WHEN m.class = 'e' THEN 'edible' WHEN m.class = 'p' THEN 'poisonous'
+            ELSE 'unknown' END AS class,
+       CASE WHEN m.id IS NULL THEN NULL ELSE
+         CASE m.cap_color WHEN 'n' THEN 'brown' WHEN 'b' THEN 'buff' WHEN 'c' THEN 'cinnamon' WHEN 'g' THEN 'gray'
+                          WHEN 'r' THEN 'green' WHEN 'p' THEN 'pink' WHEN 'u' THEN 'purple' WHEN 'e' THEN 'red'
+                          WHEN 'w' THEN 'white' WHEN 'y' THEN 'yellow' WHEN 'o' THEN 'orange' WHEN 'k' THEN 'black'
+                          WHEN 'l' THEN 'light_brown' ELSE 'unknown' END END AS cap_color
+FROM c LEFT JOIN mushroom m ON m.id = c.mushroom_id
+"""
+
+MUSHROOM_CLASS_ACCEPTANCE_SQL = """
+WITH j AS (
+  SELECT CASE WHEN m.id IS NULL THEN 'missing' WHEN m.class = 'e' THEN 'edible'
+              WHEN m.class = 'p' THEN 'poisonous' ELSE 'unknown' END AS class, r.status
+  FROM recommendations r LEFT JOIN mushroom m ON m.id = r.mushroom_id)
+SELECT class, count(*) AS recommendations,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'expired') AS expired,
+       CASE WHEN count(*) FILTER (WHERE status IN ('accepted', 'expired')) > 0
+            THEN CAST(count(*) FILTER (WHERE status = 'accepted') AS DOUBLE)
+                 / count(*) FILTER (WHERE status IN ('accepted', 'expired')) END AS acceptance_rate
+FROM j GROUP BY class
+"""
