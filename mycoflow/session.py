@@ -58,6 +58,12 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "mycoflow", *parts])
 
 
+def input_key(path: str) -> str:
+    """Short stable key of an input location, so per-input state never mixes inputs."""
+    import hashlib
+    return hashlib.md5(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, never-used location under the work folder (for new snapshots)."""
     return job_path(spark, *parts, uuid.uuid4().hex)
