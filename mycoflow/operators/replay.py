@@ -90,9 +90,8 @@ def replay_hits(c: DataFrame, r: DataFrame, deaths: DataFrame | None = None, tra
     commands in order (NULL when fewer applied). Returns ``(hits, passes)``."""
     transitions = transitions or TRANSITIONS
     passes = longest_path(transitions)
+    # A filter over the (already materialised) enriched commands; cheap to re-read.
     cands = _candidates(c)
-    if checkpoint:
-        cands = cut_lineage(cands)
     start = r.select("recommendation_id", "from_death", F.col("status0").alias("status"),
                      F.least("from_death", "to0_death").alias("dead_at"), F.lit(None).cast(_POS).alias("after"))
     hits = []
@@ -190,6 +189,20 @@ def snapshot_after(recs: DataFrame, hits: DataFrame, passes: int) -> DataFrame:
                     "note", "created_at", "updated_at")
 
 
+def snapshot_from_outcomes(recs: DataFrame, outcome_rows: DataFrame) -> DataFrame:
+    """Recommendations with status and recipient set by their last applied command,
+    read from the outcome table (at most a handful of applied rows per recommendation)."""
+    last = (outcome_rows.where(F.col("outcome") == "applied")
+            .groupBy(F.col("recommendation_id").alias("id"))
+            .agg(F.max(F.struct("ts", "request_id", "status_after", "actor_id")).alias("last")))
+    j = recs.join(last, "id", "left")
+    hit = F.col("last").isNotNull()
+    return j.select("id", "from_user_id",
+                    F.when(hit, F.col("last.actor_id")).otherwise(F.col("to_user_id")).alias("to_user_id"),
+                    "mushroom_id", F.when(hit, F.col("last.status_after")).otherwise(F.col("status")).alias("status"),
+                    "note", "created_at", "updated_at")
+
+
 def applied_history(outcome_rows: DataFrame) -> DataFrame:
     """One history row per applied command, with a stable id (a rerun adds no new ids)."""
     return (outcome_rows.where(F.col("outcome") == "applied")

@@ -113,5 +113,14 @@ def duplicate_requests(logs: dict[str, DataFrame]) -> DataFrame:
 
 
 def land_log(log: DataFrame) -> DataFrame:
-    """One copy per request with ``ts_date``, the UTC date, for a day-partitioned table."""
-    return dedupe_requests(log).withColumn("ts_date", utc_date(F.col("ts")))
+    """One copy per request with ``ts_date``, the UTC date, for a day-partitioned table.
+
+    Rows are range-partitioned by ``(ts_date, request_id)``: each write task then holds a
+    few consecutive days (a large day spreads over several tasks), so the day-partitioned
+    write makes few files per day. Copies share ``ts``, so deduplicating on
+    ``(ts_date, request_id)`` is deduplicating on ``request_id``, and it reuses that
+    partitioning instead of shuffling again.
+    """
+    dated = log.withColumn("ts_date", utc_date(F.col("ts")))
+    return dated.repartitionByRange("ts_date", "request_id").dropDuplicates(["ts_date", "request_id"]) \
+        .select(*log.columns, "ts_date")

@@ -27,6 +27,7 @@ from . import accounts as ac
 from . import replay as rp
 from . import requests as rq
 from . import workflow as wf
+from ..session import cut_lineage
 
 
 def deaths_of(deletion_outcomes: DataFrame) -> DataFrame:
@@ -67,6 +68,9 @@ def replay_service(logs: dict[str, DataFrame], users: DataFrame, recs: DataFrame
                    checkpoint: bool = True):
     """Returns ``(outcomes, final_users, final_recommendations, final_history)``."""
     dels = ac.deletion_outcomes(rq.decode_deletions(logs["deletions"]), users)
+    if checkpoint:
+        # Every other request kind consults the deletions; decide them once.
+        dels = cut_lineage(dels)
     deaths = deaths_of(dels)
     sign = signups_with_deaths(rq.decode_signups(logs["signups"]), users, deaths)
     props = proposals_with_deaths(rq.decode_proposals(logs["proposals"]), users, deaths)

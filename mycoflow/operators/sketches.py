@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
+from ..session import cut_lineage
 
 
 def daily_distinct(df: DataFrame, ts: str, key: str, name: str, rsd: float = 0.01) -> DataFrame:
@@ -53,8 +54,12 @@ def heavy_hitters(df: DataFrame, key: str, name: str, counters: int = 2000, thre
     """
     summary = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
         _summarise(counters), "key string, n long, total long")
-    merged = summary.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    total = merged.where(F.col("key").isNull()).select(F.col("total").alias("grand"))
-    est = merged.where(F.col("key").isNotNull()).join(F.broadcast(total), how="left")
-    return (est.select(F.col("key").alias(key), (F.col("n") / F.col("grand")).alias(name))
+    # The merged summaries are bounded (at most ``counters`` keys per partition); they are
+    # materialised once, the grand total is read as one number, and the shares follow.
+    merged = cut_lineage(summary.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    grand = merged.where(F.col("key").isNull()).agg(F.sum("total")).first()[0] or 0
+    if grand == 0:
+        return merged.where(F.lit(False)).select(F.col("key").alias(key), F.lit(0.0).alias(name))
+    return (merged.where(F.col("key").isNotNull())
+            .select(F.col("key").alias(key), (F.col("n") / F.lit(float(grand))).alias(name))
             .where(F.col(name) >= threshold))

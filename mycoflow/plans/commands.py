@@ -11,8 +11,8 @@ from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import sketches
 from ..operators.workflow import HISTORY_COLUMNS, REC_COLUMNS
-from ..session import fresh_path
-from ..sources import append_rows, read_table, write_new_snapshot, write_snapshot
+from ..session import cut_lineage, fresh_path, input_key, job_path
+from ..sources import append_new_rows, read_table, write_new_snapshot, write_snapshot
 
 
 def replay_commands(spark: SparkSession, data_dir: str):
@@ -29,20 +29,25 @@ def command_replay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_commands(spark, data_dir)[0].select(*rp.OUTCOME_COLUMNS)
 
 
+def replay_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replay's outcome table, materialised once; snapshot and history derive from it."""
+    return cut_lineage(replay_commands(spark, data_dir)[0])
+
+
 def command_replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations after the replay, written to a new location."""
-    _, hits, passes, recs = replay_commands(spark, data_dir)
-    return write_new_snapshot(rp.snapshot_after(recs, hits, passes), fresh_path(spark, "recommendations")) \
-        .select(*REC_COLUMNS)
+    recs = read_table(spark, data_dir, "recommendations")
+    snap = rp.snapshot_from_outcomes(recs, replay_outcome_table(spark, data_dir))
+    return write_new_snapshot(snap, fresh_path(spark, "recommendations")).select(*REC_COLUMNS)
 
 
 def command_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History plus one row per applied command (stable ids: a rerun adds no copies)."""
-    out = replay_commands(spark, data_dir)[0]
-    path = fresh_path(spark, "history")
-    write_snapshot(read_table(spark, data_dir, "events_recommendation"), path)
-    append_rows(rp.applied_history(out), path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    """History plus one row per applied command, appended to a history table kept per
+    input; ids are stable, so a rerun appends no second copy."""
+    new = rp.applied_history(replay_outcome_table(spark, data_dir))
+    path = job_path(spark, "history", "commands", input_key(data_dir))
+    return append_new_rows(new, path, "id", read_table(spark, data_dir, "events_recommendation")) \
+        .select(*HISTORY_COLUMNS)
 
 
 def daily_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def duplicate_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def command_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw command log, one copy per request, partitioned by UTC day."""
     path = job_path(spark, "landing", "commands")
-    landed = rq.land_log(read_table(spark, data_dir, "commands")).sortWithinPartitions("ts_date")
+    landed = rq.land_log(read_table(spark, data_dir, "commands"))
     write_snapshot(landed, path, "ts_date")
     return spark.read.parquet(path).select("request_id", "ts", "actor_id", "body", "ts_date")
 

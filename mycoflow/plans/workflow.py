@@ -10,8 +10,8 @@ from ..functions.codes import decode
 from ..operators import records as rc
 from ..operators import requests as rq
 from ..operators import workflow as wf
-from ..session import fresh_path
-from ..sources import append_rows, read_table, write_new_snapshot, write_snapshot
+from ..session import fresh_path, input_key, job_path
+from ..sources import append_new_rows, read_table, write_new_snapshot
 
 
 def _proposals(spark, data_dir):
@@ -32,11 +32,12 @@ def recommendations_after_proposals(spark: SparkSession, data_dir: str) -> DataF
 
 
 def history_after_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History plus the first pending row of each new recommendation, appended."""
-    path = fresh_path(spark, "history")
-    write_snapshot(read_table(spark, data_dir, "events_recommendation"), path)
-    append_rows(wf.creation_history(wf.created_recommendations(_proposals(spark, data_dir))), path)
-    return spark.read.parquet(path).select(*wf.HISTORY_COLUMNS)
+    """History plus the first pending row of each new recommendation, appended to a
+    history table kept per input (stable ids: a rerun appends nothing)."""
+    new = wf.creation_history(wf.created_recommendations(_proposals(spark, data_dir)))
+    path = job_path(spark, "history", "proposals", input_key(data_dir))
+    return append_new_rows(new, path, "id", read_table(spark, data_dir, "events_recommendation")) \
+        .select(*wf.HISTORY_COLUMNS)
 
 
 def recommendation_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ def build_session(master: str | None = None, app_name: str = "mycoflow",
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -70,12 +71,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it.
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Used between the passes of iterative jobs so that a lost executor recomputes from
-    the checkpoint, not from the start of the plan.
+    Used where a plan is reused (the passes of iterative jobs, micro-batch state): a lost
+    executor recomputes from the written table, not from the start of the plan, and the
+    planner sees the table's real size, so a small intermediate is broadcast.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_path(spark, "_lineage", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,7 +1,7 @@
 """Readers and writers: explicit schemas, Parquet snapshots, JDBC and catalog tables."""
 
 from .tables import SCHEMAS, read_table, read_jdbc, read_snapshot
-from .sinks import write_snapshot, publish_table, preview_table, write_text_records, write_new_snapshot, append_rows
+from .sinks import write_snapshot, publish_table, preview_table, write_text_records, write_new_snapshot, append_rows, append_new_rows
 
 __all__ = ["SCHEMAS", "read_table", "read_jdbc", "read_snapshot", "write_snapshot", "publish_table",
-           "preview_table", "write_text_records", "write_new_snapshot", "append_rows"]
+           "preview_table", "write_text_records", "write_new_snapshot", "append_rows", "append_new_rows"]

@@ -31,6 +31,22 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new_rows(df: DataFrame, path: str, key: str = "id", base: DataFrame | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks; return the table.
+
+    When the table does not exist yet it starts as ``base``. Rows carry stable ids, so a
+    rerun finds them present and appends nothing.
+    """
+    from ..session import path_exists
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        (base if base is not None else df.limit(0)).select(*df.columns).write.mode("overwrite").parquet(path)
+    current = spark.read.schema(df.schema).parquet(path)
+    fresh = df.join(current.select(key), key, "left_anti")
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p.replace('`', '``')}`" for p in name.split("."))
 

@@ -10,6 +10,7 @@ from ..operators import accounts as ac
 from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import workflow as wf
+from ..session import cut_lineage
 from .common import read_epochs, run_stream, write_epoch
 
 OUTCOME_SCHEMA = T.StructType([
@@ -53,9 +54,15 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
     spark = commands.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        applied = read_epochs(spark, f"{root}/applied", APPLIED_SCHEMA, before=epoch)
-        state = current_recommendations(recs, applied)
-        out, _, _ = rp.replay(rq.decode_commands(batch), state, users, checkpoint=False)
+        decoded = cut_lineage(rq.decode_commands(batch))
+        # Only the recommendations this micro-batch names are read into the replay; their
+        # current state is materialised once, so the replay joins against a small table.
+        touched = decoded.where(F.col("recommendation_id").isNotNull()).select(
+            F.col("recommendation_id").alias("id")).distinct()
+        applied = read_epochs(spark, f"{root}/applied", APPLIED_SCHEMA, before=epoch).join(
+            touched.withColumnRenamed("id", "recommendation_id"), "recommendation_id", "left_semi")
+        state = cut_lineage(current_recommendations(recs.join(touched, "id", "left_semi"), applied))
+        out, _, _ = rp.replay(decoded, state, users, checkpoint=False)
         write_epoch(out, f"{root}/outcomes", epoch)
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{root}/outcomes/epoch={epoch}")
         hits = done.where(F.col("outcome") == "applied")
