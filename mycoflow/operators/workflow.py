@@ -123,3 +123,67 @@ def user_activity(users: DataFrame, recs: DataFrame) -> DataFrame:
     out = users.select(F.col("id").alias("user_id")).join(sent, "user_id", "left").join(recv, "user_id", "left")
     return out.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                    for c in ("sent", "received", "accepted_received")])
+
+
+def fill_defaults(df: DataFrame, defaults: dict, kind: str = "row", key: str = "request_id") -> DataFrame:
+    """Supply columns a request omitted, as the tables' column defaults would.
+
+    ``defaults`` maps a column to a value or Column; the special value ``"generated_id"``
+    makes a stable UUID from ``kind`` and ``key`` (the same request always gets the same
+    id). Columns the request already has are kept, explicit NULLs included.
+    """
+    todo = {}
+    for c, v in defaults.items():
+        if c in df.columns:
+            continue
+        if isinstance(v, str) and v == "generated_id":
+            todo[c] = stable_uuid(kind, F.col(key))
+        else:
+            todo[c] = v if isinstance(v, F.Column) else F.lit(v)
+    return df.withColumns(todo) if todo else df
+
+
+def lookup_recommendations(recs: DataFrame, requests: DataFrame, key: str = "recommendation_id") -> DataFrame:
+    """Each request with its recommendation's columns (``rec_*``) and ``found``.
+
+    One batched equi-join instead of one lookup per request.
+    """
+    r = recs.select(*[F.col(c).alias(f"rec_{c}") for c in recs.columns], F.lit(True).alias("found"))
+    j = requests.join(r, requests[key] == r["rec_id"], "left")
+    return j.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
+
+
+def compare_and_set(recs: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply ``updates`` (``id, expected_status, status, to_user_id``) where the id and the
+    expected status both match; return ``(new_snapshot, update_results)``.
+
+    At most one update per id is taken (the first by ``(ts, request_id)`` when present,
+    else by ``status``); ``update_results`` has ``applied`` or ``stale`` per update row.
+    """
+    order = [c for c in ("ts", "request_id") if c in updates.columns] or ["status"]
+    first = (updates.groupBy("id").agg(F.min(F.struct(*order, "expected_status", "status", "to_user_id")).alias("u"))
+             .select("id", F.col("u.expected_status").alias("expected_status"),
+                     F.col("u.status").alias("_new_status"), F.col("u.to_user_id").alias("_new_to")))
+    j = recs.join(first, "id", "left")
+    hit = F.coalesce(F.col("status") == F.col("expected_status"), F.lit(False))
+    snap = j.select(*[F.when(hit, F.col("_new_status")).otherwise(F.col("status")).alias("status") if c == "status"
+                      else F.when(hit, F.col("_new_to")).otherwise(F.col("to_user_id")).alias("to_user_id")
+                      if c == "to_user_id" else F.col(c) for c in recs.columns])
+    taken = (first.join(recs.select("id", F.col("status").alias("_cur")), "id", "left")
+             .select("id", "expected_status", F.coalesce(F.col("_cur") == F.col("expected_status"), F.lit(False))
+                     .alias("_ok")))
+    results = (updates.join(taken, ["id", "expected_status"], "left")
+               .withColumn("result", F.when(F.coalesce(F.col("_ok"), F.lit(False)), "applied").otherwise("stale"))
+               .drop("_ok"))
+    return snap, results
+
+
+def stale_pending(recs: DataFrame, history: DataFrame, days: int, now) -> DataFrame:
+    """Pending recommendations whose last history entry (or creation, without history) is
+    at least ``days`` days before ``now``: candidates for a bulk ``expire``."""
+    last = history.groupBy(F.col("recommendation_id").alias("id")).agg(F.max("created_at").alias("last_activity"))
+    j = recs.where(F.col("status") == "pending").join(last, "id", "left")
+    act = F.coalesce(F.col("last_activity"), F.col("created_at"))
+    idle = seconds_between(act, F.lit(now).cast("timestamp")) / F.lit(86400.0)
+    return (j.select("id", "from_user_id", "mushroom_id", act.alias("last_activity"), idle.alias("idle_days"))
+            .where(F.col("idle_days") >= days))

@@ -233,3 +233,25 @@ SELECT class, count(*) AS recommendations,
                  / count(*) FILTER (WHERE status IN ('accepted', 'expired')) END AS acceptance_rate
 FROM j GROUP BY class
 """
+
+
+def stale_pending_recommendations(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Recommendations still pending with no activity for ``days`` days, measured from the
+    latest history entry in the table (the data's own "now")."""
+    history = read_table(spark, data_dir, "events_recommendation")
+    now = history.agg(F.max("created_at")).first()[0]
+    recs = read_table(spark, data_dir, "recommendations")
+    if now is None:
+        return wf.stale_pending(recs, history, days, None).where(F.lit(False))
+    return wf.stale_pending(recs, history, days, now)
+
+
+STALE_PENDING_RECOMMENDATIONS_SQL = """
+WITH now AS (SELECT max(created_at) AS t FROM events_recommendation),
+last AS (SELECT recommendation_id, max(created_at) AS last_activity FROM events_recommendation GROUP BY 1),
+j AS (SELECT r.id, r.from_user_id, r.mushroom_id, coalesce(l.last_activity, r.created_at) AS last_activity
+      FROM recommendations r LEFT JOIN last l ON l.recommendation_id = r.id WHERE r.status = 'pending')
+SELECT id, from_user_id, mushroom_id, last_activity,
+       (epoch_us((SELECT t FROM now)) - epoch_us(last_activity)) / 86400000000.0 AS idle_days
+FROM j WHERE (epoch_us((SELECT t FROM now)) - epoch_us(last_activity)) / 86400000000.0 >= 30
+"""
