@@ -91,7 +91,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(tables)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+# Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.
 
 USER_PAGE_SQL = """
 SELECT id, user_name, email FROM users ORDER BY lower(id), id LIMIT 10 OFFSET 0

@@ -120,7 +120,7 @@ def edibility_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(read_table(spark, data_dir, "mushroom"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+# Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.
 
 CLASS_BRUISE_COUNTS_SQL = """
 SELECT CASE class WHEN 'e' THEN 'edible' WHEN 'p' THEN 'poisonous' ELSE 'unknown' END AS class,

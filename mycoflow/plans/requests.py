@@ -55,7 +55,7 @@ def command_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("request_id", "ts", "actor_id", "body", "ts_date")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+# Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.
 
 DUPLICATE_REQUEST_REPORT_SQL = """
 SELECT 'signups' AS log_name, request_id, count(*) AS copies,

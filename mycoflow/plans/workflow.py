@@ -118,7 +118,10 @@ def top_recommended_mushrooms(spark: SparkSession, data_dir: str, n: int = 10) -
     counts = (read_table(spark, data_dir, "recommendations").groupBy("mushroom_id")
               .agg(F.count(F.lit(1)).alias("recommendations")))
     top = counts.orderBy(F.desc("recommendations"), F.asc("mushroom_id")).limit(n)
-    joined = top.join(_decoded_mushrooms(spark, data_dir), "mushroom_id", "left")
+    # The top-n side holds at most n rows, so it is the one broadcast: the catalogue is
+    # scanned once and never shuffled, whatever its size.
+    matched = _decoded_mushrooms(spark, data_dir).join(F.broadcast(top.select("mushroom_id")), "mushroom_id")
+    joined = top.join(matched, "mushroom_id", "left")
     w = Window.orderBy(F.desc("recommendations"), F.asc("mushroom_id"))
     return joined.select(F.row_number().over(w).alias("rank"), "mushroom_id", "recommendations",
                          "class", "cap_color")
@@ -136,7 +139,7 @@ def mushroom_class_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("acceptance_rate", F.when(total > 0, F.col("accepted") / total).cast("double"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used to check the jobs above.
+# Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.
 
 DANGLING_MUSHROOM_REFS_SQL = """
 SELECT id, mushroom_id, status FROM recommendations r
