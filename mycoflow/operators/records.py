@@ -48,3 +48,15 @@ def recommendation_responses(recs: DataFrame) -> DataFrame:
         F.col("to_user_id").alias("toUserId"), F.col("mushroom_id").alias("mushroomId"),
         status_tag(F.col("status")).alias("status"), F.col("note").alias("note")), _KEEP_NULLS)
     return recs.select("id", doc.alias("doc"))
+
+
+# Public JSON shapes by name.
+SHAPES = {"mushroom": mushroom_docs, "user": user_docs, "recommendation": recommendation_docs,
+          "history": history_docs, "recommendation_response": recommendation_responses}
+
+
+def to_json_records(df: DataFrame, shape: str) -> DataFrame:
+    """``id, doc`` with each row rendered in the named public JSON shape."""
+    if shape not in SHAPES:
+        raise ValueError(f"unknown shape {shape!r}; one of {sorted(SHAPES)}")
+    return SHAPES[shape](df)

@@ -124,3 +124,11 @@ def land_log(log: DataFrame) -> DataFrame:
     dated = log.withColumn("ts_date", utc_date(F.col("ts")))
     return dated.repartitionByRange("ts_date", "request_id").dropDuplicates(["ts_date", "request_id"]) \
         .select(*log.columns, "ts_date")
+
+
+def decode_requests(log: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of one request log (``signups``, ``deletions``, ``proposals`` or
+    ``commands``), one per request, with ``valid`` marking well-formed ones."""
+    if kind not in DECODERS:
+        raise ValueError(f"unknown request log {kind!r}; one of {sorted(DECODERS)}")
+    return DECODERS[kind](log)

@@ -75,6 +75,9 @@ def replay_service(logs: dict[str, DataFrame], users: DataFrame, recs: DataFrame
     sign = signups_with_deaths(rq.decode_signups(logs["signups"]), users, deaths)
     props = proposals_with_deaths(rq.decode_proposals(logs["proposals"]), users, deaths)
     cmds, hits, passes = rp.replay(rq.decode_commands(logs["commands"]), recs, users, deaths, checkpoint=checkpoint)
+    if checkpoint:
+        # Outcomes feed both the report and the three final tables; decide them once.
+        sign, props, cmds = cut_lineage(sign), cut_lineage(props), cut_lineage(cmds)
 
     outcomes = reduce(DataFrame.unionByName, [
         df.select(F.lit(name).alias("log_name"), "request_id", "outcome")

@@ -156,3 +156,28 @@ def test_uuid_checks(spark):
     d = d.withColumn("request_id", F.monotonically_increasing_id())
     got = sorted((r["valid"], r["user_id"]) for r in rq.decode_deletions(d).collect())
     assert got == [(False, None), (False, None), (True, "f7440f57-8118-44bc-846b-836e1ffa6895")]
+
+
+def test_shape_and_decoder_dispatch(spark):
+    from mycoflow.operators.records import to_json_records
+    users = spark.createDataFrame([("u1", " Añа ", "A@x", "hash")], "id string, user_name string, email string, password string")
+    import json
+    doc = json.loads(to_json_records(users, "user").collect()[0]["doc"])
+    assert doc == {"id": "u1", "username": " Añа ", "email": "A@x"}
+    with pytest.raises(ValueError):
+        to_json_records(users, "nope")
+    with pytest.raises(ValueError):
+        rq.decode_requests(users, "nope")
+
+
+def test_run_analyses_independent(spark):
+    from mycoflow.operators.specimens import run_analyses
+    rows = [(str(i), f"s{i}", "G", f'{{"toxicityLevel": {i}}}',
+             f'{{"cap_color": "{"red" if i % 2 else "brown"}", "cap_shape": "x{i % 3}", "gill_color": "w"}}')
+            for i in range(8)]
+    df = spark.createDataFrame(rows, "id string, species string, genus string, chemical_composition string, phenotype_data string")
+    out = run_analyses(df, [("phenotype", "cap_color", "red"), ("variance", "G"), ("pca", ["cap_color", "cap_shape"], 2)])
+    got = {r["step"]: 0 for r in out.collect()}
+    assert set(got) == {"phenotype", "variance", "pca_loading", "pca_explained"}
+    var = out.where("step = 'variance'").collect()[0]["toxicity_variance"]
+    assert var == pytest.approx(6.0)
