@@ -76,10 +76,15 @@ def enrich(commands: DataFrame, recs: DataFrame, users: DataFrame, deaths: DataF
     return c, r
 
 
+def _is_sender() -> Column:
+    """The actor sent the recommendation (a NULL sender matches nobody)."""
+    return F.coalesce(F.col("actor_id") == F.col("from_user_id"), F.lit(False))
+
+
 def _candidates(c: DataFrame) -> DataFrame:
     """Commands that pass every rule that does not depend on the current status."""
     ok = (F.col("actor_id").isNotNull() & F.col("valid") & F.col("found") & is_event(F.col("event"))
-          & (F.col("actor_id") != F.col("from_user_id")) & F.col("known")
+          & ~_is_sender() & F.col("known")
           & _before(F.col("pos"), F.col("actor_death")))
     return c.where(ok).select("recommendation_id", "pos", "event", "actor_id")
 
@@ -158,7 +163,7 @@ def outcomes(c: DataFrame, hits: DataFrame, passes: int, transitions: dict | Non
                .when(b.isin(*TERMINAL), "terminal")
                .when(~is_event(F.col("event")), "invalid_event")
                .when(legal.isNull(), "invalid_transition")
-               .when(F.col("actor_id") == F.col("from_user_id"), "self_recommendation")
+               .when(_is_sender(), "self_recommendation")
                .when(~F.col("known") | ~_before(pos, F.col("actor_death")), "unknown_actor")
                .otherwise("applied"))
     status_after = F.when(F.col("valid") & F.col("found") & ~dead,

@@ -150,3 +150,25 @@ def test_hourly_counts_stream(spark, sf0001):
     exp = {(r["h"], r["event"]): r["n"] for r in
            dec.groupBy(F.date_trunc("hour", "ts").alias("h"), "event").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == exp
+
+
+def test_replay_with_missing_sender_and_status(spark):
+    u1, u2, ra, rb = _uuid(1), _uuid(2), _uuid(100), _uuid(101)
+    users = spark.createDataFrame([(u, "n", f"{u}@x", "h") for u in (u1, u2)],
+                                  "id string, user_name string, email string, password string")
+    t = dt.datetime(2026, 1, 1)
+    # Odd rows: one recommendation without a sender, one without a status.
+    recs = spark.createDataFrame([(ra, None, None, _uuid(500), "pending", None, t, t),
+                                  (rb, u1, None, _uuid(500), None, None, t, t)],
+                                 "id string, from_user_id string, to_user_id string, mushroom_id string, status string, "
+                                 "note string, created_at timestamp, updated_at timestamp")
+    log = spark.createDataFrame(
+        [(1, t, u2, f'{{"recommendationId":"{ra}","event":"view"}}'),
+         (2, t, u2, f'{{"recommendationId":"{rb}","event":"view"}}'),
+         (3, t + dt.timedelta(seconds=1), u1, f'{{"recommendationId":"{ra}","event":"expire"}}')],
+        "request_id long, ts timestamp, actor_id string, body string")
+    out, hits, passes = rp.replay(rq.decode_commands(log), recs, users, checkpoint=False)
+    got = {r["request_id"]: (r["outcome"], r["status_after"]) for r in out.collect()}
+    assert got == {1: ("applied", "viewed"), 2: ("invalid_status", None), 3: ("applied", "expired")}
+    snap = {r["id"]: (r["status"], r["to_user_id"]) for r in rp.snapshot_after(recs, hits, passes).collect()}
+    assert snap == {ra: ("expired", u1), rb: (None, None)}
