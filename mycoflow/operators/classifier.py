@@ -1,15 +1,17 @@
 """Edibility classifier over the raw coded catalogue (MLlib pipeline).
 
 Each raw trait column is indexed (NULL and unseen codes get their own level) and one-hot
-encoded, and a logistic regression learns ``P(poisonous)``. Fitting is distributed:
-the indexers count levels with aggregations and the optimiser's gradient steps are
-tree-aggregated across tasks; scoring is a projection.
+encoded, and a multinomial naive Bayes model learns ``P(poisonous)``. Fitting takes two
+passes over the training rows, both distributed aggregations: one indexes the levels of
+all columns at once, one counts levels per class. Scoring is a projection. (An
+iterative model such as logistic regression needs a pass per iteration and scored the
+same on held-out rows.)
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -36,13 +38,13 @@ def _prepare(df: DataFrame, features) -> DataFrame:
                            for f in features})
 
 
-def fit(train: DataFrame, features=FEATURES, reg: float = 0.01) -> PipelineModel:
-    stages = [StringIndexer(inputCol=f"{f}_raw", outputCol=f"{f}_idx", handleInvalid="keep",
-                            stringOrderType="alphabetAsc") for f in features]
-    stages.append(OneHotEncoder(inputCols=[f"{f}_idx" for f in features],
-                                outputCols=[f"{f}_vec" for f in features], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{f}_vec" for f in features], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100))
+def fit(train: DataFrame, features=FEATURES, smoothing: float = 1.0) -> PipelineModel:
+    stages = [StringIndexer(inputCols=[f"{f}_raw" for f in features], outputCols=[f"{f}_idx" for f in features],
+                            handleInvalid="keep", stringOrderType="alphabetAsc"),
+              OneHotEncoder(inputCols=[f"{f}_idx" for f in features],
+                            outputCols=[f"{f}_vec" for f in features], handleInvalid="keep"),
+              VectorAssembler(inputCols=[f"{f}_vec" for f in features], outputCol="features"),
+              NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing)]
     return Pipeline(stages=stages).fit(_prepare(train, features))
 
 

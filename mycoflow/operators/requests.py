@@ -29,8 +29,13 @@ def _optional_string(v: Column) -> Column:
     return v.isNull() | (t == "null") | (t == "string")
 
 
-def decode_signups(signups: DataFrame) -> DataFrame:
-    """``request_id, ts, valid, user_name, email, password`` per request."""
+def _raw(keep_raw: bool, column: str = "body") -> list:
+    return [F.col(column).alias("raw")] if keep_raw else []
+
+
+def decode_signups(signups: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """``request_id, ts, valid, user_name, email, password`` per request (plus ``raw``,
+    the stored body, with ``keep_raw``)."""
     keys = ["userName", "email", "password"]
     p = parse_fields(F.col("body"), keys)
     valid = parsed_ok(p)
@@ -40,10 +45,10 @@ def decode_signups(signups: DataFrame) -> DataFrame:
     return dedupe_requests(signups).select(
         "request_id", "ts", valid.alias("valid"),
         *[F.when(valid, json_string(p.getField(k))).alias(n)
-          for k, n in zip(keys, ["user_name", "email", "password"])])
+          for k, n in zip(keys, ["user_name", "email", "password"])], *_raw(keep_raw))
 
 
-def decode_proposals(proposals: DataFrame) -> DataFrame:
+def decode_proposals(proposals: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``request_id, ts, actor_id, valid, from_user_id, mushroom_id, note`` per request."""
     p = parse_fields(F.col("body"), ["fromUserId", "mushroomId", "note"])
     frm, mush, note = p.getField("fromUserId"), p.getField("mushroomId"), p.getField("note")
@@ -54,10 +59,10 @@ def decode_proposals(proposals: DataFrame) -> DataFrame:
         "request_id", "ts", "actor_id", valid.alias("valid"),
         F.when(valid, F.lower(json_string(frm))).alias("from_user_id"),
         F.when(valid, F.lower(json_string(mush))).alias("mushroom_id"),
-        F.when(valid, json_string(note)).alias("note"))
+        F.when(valid, json_string(note)).alias("note"), *_raw(keep_raw))
 
 
-def decode_commands(commands: DataFrame) -> DataFrame:
+def decode_commands(commands: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``request_id, ts, actor_id, valid, recommendation_id, event`` per request."""
     p = parse_fields(F.col("body"), ["recommendationId", "event"])
     rec, event = p.getField("recommendationId"), p.getField("event")
@@ -66,29 +71,35 @@ def decode_commands(commands: DataFrame) -> DataFrame:
     return dedupe_requests(commands).select(
         "request_id", "ts", "actor_id", valid.alias("valid"),
         F.when(valid, F.lower(json_string(rec))).alias("recommendation_id"),
-        F.when(valid, json_string(event)).alias("event"))
+        F.when(valid, json_string(event)).alias("event"), *_raw(keep_raw))
 
 
-def decode_deletions(deletions: DataFrame) -> DataFrame:
+def decode_deletions(deletions: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``request_id, ts, valid, user_id`` (lower-cased UUID text, NULL when malformed)."""
     valid = is_uuid(F.col("user_id"))
     return dedupe_requests(deletions).select(
-        "request_id", "ts", valid.alias("valid"), F.when(valid, F.lower("user_id")).alias("user_id"))
+        "request_id", "ts", valid.alias("valid"), F.when(valid, F.lower("user_id")).alias("user_id"),
+        *_raw(keep_raw, "user_id"))
 
 
 DECODERS = {"signups": decode_signups, "deletions": decode_deletions,
             "proposals": decode_proposals, "commands": decode_commands}
 
 
-def invalid_requests(log_name: str, log: DataFrame) -> DataFrame:
-    """``log_name, request_id, ts, raw`` for each malformed request of one log."""
-    raw_col = "user_id" if log_name == "deletions" else "body"
-    raw = dedupe_requests(log).select("request_id", F.col(raw_col).alias("raw"))
-    decoded = DECODERS[log_name](log).where(~F.col("valid")).select("request_id", "ts")
-    return (decoded.join(raw, "request_id")
+def quarantined(log_name: str, decoded_with_raw: DataFrame) -> DataFrame:
+    """``log_name, request_id, ts, raw`` of the malformed rows of a decoded log."""
+    return (decoded_with_raw.where(~F.col("valid"))
             .select(F.lit(log_name).alias("log_name"), "request_id", "ts", "raw"))
 
 
+def invalid_requests(log_name: str, log: DataFrame) -> DataFrame:
+    """``log_name, request_id, ts, raw`` for each malformed request of one log.
+
+    The stored text rides along through the decoder, so no join back to the log is needed.
+    """
+    return quarantined(log_name, DECODERS[log_name](log, keep_raw=True))
+
+
 def quarantine(logs: dict[str, DataFrame]) -> DataFrame:
     """Every malformed request across the given logs."""
     return reduce(DataFrame.unionByName, [invalid_requests(n, df) for n, df in logs.items()])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import requests as rq
-from ..session import job_path
+from ..session import cut_lineage, job_path
 from ..sources import read_table, write_snapshot
 
 
@@ -15,9 +15,10 @@ def read_logs(spark: SparkSession, data_dir: str, names=rq.LOGS) -> dict[str, Da
 
 
 def _decode_with_quarantine(spark, data_dir, name) -> DataFrame:
-    log = read_table(spark, data_dir, name)
-    write_snapshot(rq.invalid_requests(name, log), job_path(spark, "quarantine", name))
-    return rq.DECODERS[name](log)
+    # Decode once (keeping the stored text), set the malformed rows aside, return the rest.
+    decoded = cut_lineage(rq.DECODERS[name](read_table(spark, data_dir, name), keep_raw=True))
+    write_snapshot(rq.quarantined(name, decoded), job_path(spark, "quarantine", name))
+    return decoded.drop("raw")
 
 
 def signup_requests_decode(spark: SparkSession, data_dir: str) -> DataFrame:
