@@ -18,7 +18,7 @@ from ..streaming.common import read_log_stream
 
 def command_stream_replay(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply workflow commands as they arrive, state carried between micro-batches."""
-    root = job_path(spark, "streams", "command_replay", "v1", input_key(data_dir))
+    root = job_path(spark, "streams", "command_replay", input_key(data_dir))
     sw.apply_command_stream(read_log_stream(spark, data_dir, "commands", max_files_per_trigger),
                             read_table(spark, data_dir, "recommendations"), read_table(spark, data_dir, "users"),
                             root)
@@ -27,21 +27,21 @@ def command_stream_replay(spark: SparkSession, data_dir: str, max_files_per_trig
 
 def command_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming count of commands per UTC hour and event, late arrivals included."""
-    root = job_path(spark, "streams", "hourly_counts", "v1", input_key(data_dir))
+    root = job_path(spark, "streams", "hourly_counts", input_key(data_dir))
     sw.hourly_command_counts(read_log_stream(spark, data_dir, "commands"), root)
     return spark.read.parquet(f"{root}/counts").select("window_start", "event", "commands")
 
 
 def signup_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply sign-ups as they arrive; accounts are appended per micro-batch."""
-    root = job_path(spark, "streams", "signups", "v1", input_key(data_dir))
+    root = job_path(spark, "streams", "signups", input_key(data_dir))
     sw.apply_signup_stream(read_log_stream(spark, data_dir, "signups"), read_table(spark, data_dir, "users"), root)
     return spark.read.parquet(f"{root}/outcomes").select("request_id", "outcome")
 
 
 def proposal_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create recommendations from proposals as they arrive, with their first history rows."""
-    root = job_path(spark, "streams", "proposals", "v1", input_key(data_dir))
+    root = job_path(spark, "streams", "proposals", input_key(data_dir))
     sw.apply_proposal_stream(read_log_stream(spark, data_dir, "proposals"), read_table(spark, data_dir, "users"),
                              root)
     return spark.read.parquet(f"{root}/outcomes").select("request_id", "outcome")

@@ -60,9 +60,12 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 
 def input_key(path: str) -> str:
-    """Short stable key of an input location, so per-input state never mixes inputs."""
+    """Short stable key of an input location and of this library's version, so state kept
+    per input (stream checkpoints, appended history) never mixes inputs or versions."""
     import hashlib
-    return hashlib.md5(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+    from . import __version__
+    return hashlib.md5(f"{__version__}|{path.rstrip('/')}".encode("utf-8")).hexdigest()[:12]
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

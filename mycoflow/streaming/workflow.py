@@ -62,7 +62,8 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
         applied = read_epochs(spark, f"{root}/applied", APPLIED_SCHEMA, before=epoch).join(
             touched.withColumnRenamed("id", "recommendation_id"), "recommendation_id", "left_semi")
         state = cut_lineage(current_recommendations(recs.join(touched, "id", "left_semi"), applied))
-        out, _, _ = rp.replay(decoded, state, users, checkpoint=False)
+        actors = decoded.where(F.col("actor_id").isNotNull()).select(F.col("actor_id").alias("id")).distinct()
+        out, _, _ = rp.replay(decoded, state, users.join(actors, "id", "left_semi"), checkpoint=False)
         write_epoch(out, f"{root}/outcomes", epoch)
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{root}/outcomes/epoch={epoch}")
         hits = done.where(F.col("outcome") == "applied")
@@ -83,8 +84,12 @@ def apply_signup_stream(signups: DataFrame, users: DataFrame, root: str, trigger
     user_schema = users.schema
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        decoded = cut_lineage(rq.decode_signups(batch))
+        # Only accounts holding an email this micro-batch asks for can make it taken.
+        asked = decoded.where(F.col("email").isNotNull()).select("email").distinct()
         added = read_epochs(spark, f"{root}/users", user_schema, before=epoch).drop("epoch")
-        out = ac.signup_outcomes(rq.decode_signups(batch), users.unionByName(added))
+        holders = users.unionByName(added).join(asked, "email", "left_semi")
+        out = ac.signup_outcomes(decoded, holders)
         write_epoch(out, f"{root}/outcomes", epoch)
         done = spark.read.parquet(f"{root}/outcomes/epoch={epoch}")
         write_epoch(ac.inserted_users(done), f"{root}/users", epoch)
@@ -101,7 +106,9 @@ def apply_proposal_stream(proposals: DataFrame, users: DataFrame, root: str, tri
     spark = proposals.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        out = wf.proposal_outcomes(rq.decode_proposals(batch), users)
+        decoded = cut_lineage(rq.decode_proposals(batch))
+        actors = decoded.where(F.col("actor_id").isNotNull()).select(F.col("actor_id").alias("id")).distinct()
+        out = wf.proposal_outcomes(decoded, users.join(actors, "id", "left_semi"))
         write_epoch(out, f"{root}/outcomes", epoch)
         done = spark.read.parquet(f"{root}/outcomes/epoch={epoch}")
         created = wf.created_recommendations(done)
