@@ -12,7 +12,7 @@ from ..operators.paging import page
 from ..operators.records import user_docs
 from ..operators.workflow import REC_COLUMNS, HISTORY_COLUMNS
 from ..session import fresh_path, job_path
-from ..sources import SCHEMAS, read_table, write_new_snapshot, write_text_records
+from ..sources import read_table, write_new_snapshot, write_text_records
 
 
 def user_page(spark: SparkSession, data_dir: str, limit: int = 10, offset: int = 0) -> DataFrame:

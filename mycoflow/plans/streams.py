@@ -7,7 +7,6 @@ so running it again resumes where it stopped and returns the same final result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.replay import OUTCOME_COLUMNS
 from ..session import input_key, job_path
