@@ -187,3 +187,15 @@ def stale_pending(recs: DataFrame, history: DataFrame, days: int, now) -> DataFr
     idle = seconds_between(act, F.lit(now).cast("timestamp")) / F.lit(86400.0)
     return (j.select("id", "from_user_id", "mushroom_id", act.alias("last_activity"), idle.alias("idle_days"))
             .where(F.col("idle_days") >= days))
+
+
+def weekly_funnel(recs: DataFrame, history: DataFrame) -> DataFrame:
+    """Per UTC creation week (weeks start on Monday): recommendations created, and how many
+    of them the history shows reaching viewed, rejected, accepted and expired."""
+    reached = history.groupBy(F.col("recommendation_id").alias("id")).agg(
+        *[F.max((F.col("status") == s).cast("int")).alias(s) for s in ("viewed", "rejected", "accepted", "expired")])
+    week = F.date_sub(utc_date(F.col("created_at")), (F.dayofweek(utc_date(F.col("created_at"))) + 5) % 7)
+    j = recs.select("id", week.alias("week_start")).join(reached, "id", "left")
+    return j.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("created"),
+        *[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in ("viewed", "rejected", "accepted", "expired")])

@@ -139,6 +139,12 @@ def mushroom_class_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("acceptance_rate", F.when(total > 0, F.col("accepted") / total).cast("double"))
 
 
+def recommendation_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation week: recommendations created and how many reached each later status."""
+    return wf.weekly_funnel(read_table(spark, data_dir, "recommendations"),
+                            read_table(spark, data_dir, "events_recommendation"))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.
 
 DANGLING_MUSHROOM_REFS_SQL = """
@@ -258,3 +264,18 @@ SELECT id, from_user_id, mushroom_id, last_activity,
        (epoch_us((SELECT t FROM now)) - epoch_us(last_activity)) / 86400000000.0 AS idle_days
 FROM j WHERE (epoch_us((SELECT t FROM now)) - epoch_us(last_activity)) / 86400000000.0 >= 30
 """
+
+RECOMMENDATION_FUNNEL_WEEKLY_SQL = """
+WITH reached AS (
+  SELECT recommendation_id AS id,
+         max(CASE WHEN status = 'viewed' THEN 1 ELSE 0 END) AS viewed,
+         max(CASE WHEN status = 'rejected' THEN 1 ELSE 0 END) AS rejected,
+         max(CASE WHEN status = 'accepted' THEN 1 ELSE 0 END) AS accepted,
+         max(CASE WHEN status = 'expired' THEN 1 ELSE 0 END) AS expired
+  FROM events_recommendation GROUP BY 1)
+SELECT CAST(date_trunc('week', CAST(r.created_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week_start,
+       count(*) AS created, coalesce(sum(viewed), 0) AS viewed, coalesce(sum(rejected), 0) AS rejected,
+       coalesce(sum(accepted), 0) AS accepted, coalesce(sum(expired), 0) AS expired
+FROM recommendations r LEFT JOIN reached h ON h.id = r.id
+GROUP BY 1
+"""

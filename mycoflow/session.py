@@ -81,7 +81,8 @@ def cut_lineage(df):
     planner sees the table's real size, so a small intermediate is broadcast.
     """
     spark = df.sparkSession
-    path = job_path(spark, "_lineage", uuid.uuid4().hex)
+    # Grouped per application: the whole folder can go once the application has ended.
+    path = job_path(spark, "_lineage", spark.sparkContext.applicationId, uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
