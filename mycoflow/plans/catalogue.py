@@ -53,12 +53,13 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_path: str, table
 
 def bronze_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Land the whole raw catalogue as a date-partitioned Parquet folder."""
-    return load_bronze(read_table(spark, data_dir, "mushroom"), job_path(spark, "catalogue", "bronze"), as_of)
+    return load_bronze(read_table(spark, data_dir, "mushroom", declared=False),
+                       job_path(spark, "catalogue", "bronze"), as_of)
 
 
 def catalogue_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Bronze then silver, one run date, one bronze location; safe to rerun."""
-    return run_pipeline(spark, read_table(spark, data_dir, "mushroom"),
+    return run_pipeline(spark, read_table(spark, data_dir, "mushroom", declared=False),
                         job_path(spark, "catalogue", "bronze"), SILVER_TABLE, as_of,
                         location=job_path(spark, "warehouse"))
 
@@ -76,7 +77,7 @@ def silver_preview(spark: SparkSession, data_dir: str, n: int = 100, as_of=None)
 
 def column_name_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw catalogue column with its clean silver name (fails on a collision)."""
-    rows = cat.column_names(read_table(spark, data_dir, "mushroom", schema=None))
+    rows = cat.column_names(read_table(spark, data_dir, "mushroom", declared=False))
     return spark.createDataFrame(rows, "position int, source_name string, clean_name string")
 
 

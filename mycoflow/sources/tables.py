@@ -45,9 +45,15 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
-    schema = schema if schema is not None else SCHEMAS.get(name)
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None,
+               declared: bool = True) -> DataFrame:
+    """Read ``{data_dir}/{name}.parquet`` with its declared schema.
+
+    With ``declared=False`` (and no ``schema``) the table's own stored schema is used,
+    every column in stored order, as raw landing needs.
+    """
+    if schema is None and declared:
+        schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -172,3 +172,31 @@ def test_replay_with_missing_sender_and_status(spark):
     assert got == {1: ("applied", "viewed"), 2: ("invalid_status", None), 3: ("applied", "expired")}
     snap = {r["id"]: (r["status"], r["to_user_id"]) for r in rp.snapshot_after(recs, hits, passes).collect()}
     assert snap == {ra: ("expired", u1), rb: (None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_full_replay_final_tables(spark, data_root, folder):
+    from mycoflow.operators.service import replay_service
+    d = str(data_root / folder)
+    r = lambda n: _rows(f"{d}/{n}.parquet")
+    expected, state, deleted = model.replay_all(r("signups"), r("deletions"), r("proposals"), r("commands"),
+                                                r("users"), r("recommendations"))
+    logs = {n: read_table(spark, d, n) for n in rq.LOGS}
+    _, users, recs, history = replay_service(logs, read_table(spark, d, "users"),
+                                             read_table(spark, d, "recommendations"),
+                                             read_table(spark, d, "events_recommendation"))
+    snapshot_ids = {x["id"] for x in r("recommendations")}
+    got = {x["id"]: (x["status"], x["to_user_id"]) for x in recs.collect() if x["id"] in snapshot_ids}
+    assert got == {k: (v["status"], v["to_user_id"]) for k, v in state.items()}
+    created = sum(1 for (log, _), o in expected.items() if log == "proposals" and o == "created")
+    new_recs = recs.where(~F.col("id").isin(list(snapshot_ids))).collect()
+    assert len(new_recs) <= created
+    assert all(x["from_user_id"] not in deleted for x in new_recs)
+    user_ids = {x["id"] for x in users.collect()}
+    assert not (user_ids & deleted)
+    inserted = sum(1 for (log, _), o in expected.items() if log == "signups" and o == "inserted")
+    assert len(user_ids) == len({x["id"] for x in r("users")} - deleted) + inserted
+    kept = {x["id"] for x in recs.collect()}
+    orphan = history.join(recs.select(F.col("id").alias("recommendation_id")), "recommendation_id", "left_anti")
+    known = snapshot_ids | kept
+    assert orphan.where(F.col("recommendation_id").isin(list(known))).count() == 0
