@@ -92,3 +92,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def input_bytes(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> int:
+    """Total stored size of the given tables (or the whole folder), from the file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables] if tables else [data_dir]
+    total = 0
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if fs.exists(hp):
+            total += fs.getContentSummary(hp).getLength()
+    return int(total)
+
+
+def scale_settings(total_input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                   expansion: float = 3.0, max_partitions: int = 200_000) -> dict[str, str]:
+    """Settings that size partitions for an input of ``total_input_bytes``.
+
+    Parquet expands several-fold in memory, so shuffles start with enough partitions for
+    about ``partition_bytes`` of expanded data each (capped, since map-output metadata
+    grows with mappers x reducers); adaptive execution then coalesces small ones and
+    splits skewed join partitions (a hot key holding a third of the rows is split across
+    tasks instead of landing in one).
+    """
+    shuffle = min(max_partitions, max(200, int(total_input_bytes * expansion // partition_bytes) + 1))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Size the running session's shuffles for the tables under ``data_dir``."""
+    settings = scale_settings(input_bytes(spark, data_dir))
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

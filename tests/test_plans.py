@@ -55,3 +55,12 @@ def test_top_mushrooms_never_shuffles_the_catalogue(spark, sf0001):
     p = plan(workflow.top_recommended_mushrooms(spark, sf0001))
     assert not any(x in p for x in NESTED)
     assert "BroadcastExchange" in p
+
+
+def test_scale_settings_grow_with_input(spark, sf001):
+    from mycoflow.session import input_bytes, scale_settings
+    small = scale_settings(input_bytes(spark, sf001, ["commands"]))
+    big = scale_settings(100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert input_bytes(spark, sf001, ["commands"]) > 0
