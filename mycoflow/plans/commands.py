@@ -15,7 +15,7 @@ from ..session import cut_lineage, fresh_path, input_key, job_path
 from ..sources import append_new_rows, read_table, write_new_snapshot, write_snapshot
 
 
-def replay_commands(spark: SparkSession, data_dir: str):
+def _replay_commands(spark: SparkSession, data_dir: str):
     """``(outcomes, hits, passes, recommendations)`` of replaying the whole command log."""
     recs = read_table(spark, data_dir, "recommendations")
     users = read_table(spark, data_dir, "users")
@@ -26,12 +26,12 @@ def replay_commands(spark: SparkSession, data_dir: str):
 
 def command_replay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workflow command's outcome after an ordered replay against the state machine."""
-    return replay_commands(spark, data_dir)[0].select(*rp.OUTCOME_COLUMNS)
+    return _replay_commands(spark, data_dir)[0].select(*rp.OUTCOME_COLUMNS)
 
 
 def replay_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replay's outcome table, materialised once; snapshot and history derive from it."""
-    return cut_lineage(replay_commands(spark, data_dir)[0])
+    return cut_lineage(_replay_commands(spark, data_dir)[0])
 
 
 def command_replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def command_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commands per UTC day and outcome."""
-    out = replay_commands(spark, data_dir)[0]
+    out = _replay_commands(spark, data_dir)[0]
     return (out.groupBy(utc_date(F.col("ts")).alias("day"), "outcome")
             .agg(F.count(F.lit(1)).alias("commands")))
 
 
 def actor_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calling user: commands sent, applied, refused, and distinct recommendations targeted."""
-    out = replay_commands(spark, data_dir)[0].where(F.col("actor_id").isNotNull())
+    out = _replay_commands(spark, data_dir)[0].where(F.col("actor_id").isNotNull())
     return (out.groupBy("actor_id")
             .agg(F.count(F.lit(1)).alias("commands"),
                  F.count(F.when(F.col("outcome") == "applied", 1)).alias("applied"),
@@ -70,7 +70,7 @@ def actor_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_recommendations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` recommendations receiving the most commands, with how many applied."""
-    out = replay_commands(spark, data_dir)[0].where(F.col("recommendation_id").isNotNull())
+    out = _replay_commands(spark, data_dir)[0].where(F.col("recommendation_id").isNotNull())
     counts = (out.groupBy("recommendation_id")
               .agg(F.count(F.lit(1)).alias("commands"),
                    F.count(F.when(F.col("outcome") == "applied", 1)).alias("applied")))

@@ -9,7 +9,7 @@ from ..session import cut_lineage, job_path
 from ..sources import read_table, write_snapshot
 
 
-def read_logs(spark: SparkSession, data_dir: str, names=rq.LOGS) -> dict[str, DataFrame]:
+def _read_logs(spark: SparkSession, data_dir: str, names=rq.LOGS) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
@@ -38,13 +38,13 @@ def command_requests_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed request across all four logs, written to its own folder."""
     path = job_path(spark, "quarantine", "all")
-    write_snapshot(rq.quarantine(read_logs(spark, data_dir)), path, "log_name")
+    write_snapshot(rq.quarantine(_read_logs(spark, data_dir)), path, "log_name")
     return spark.read.parquet(path).select("log_name", "request_id", "ts", "raw")
 
 
 def duplicate_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request ids that arrive more than once in each log, with the number of copies."""
-    return rq.duplicate_requests(read_logs(spark, data_dir))
+    return rq.duplicate_requests(_read_logs(spark, data_dir))
 
 
 def command_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,10 @@ def test_scale_settings_grow_with_input(spark, sf001):
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 200_000
     assert input_bytes(spark, sf001, ["commands"]) > 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    from mycoflow.__main__ import jobs, main
+    assert "command_replay_outcomes" in jobs() and "_replay_commands" not in jobs()
+    assert main(["class_bruise_counts", sf0001, "--show", "5"]) == 0
+    assert "specimens" in capsys.readouterr().out
