@@ -59,5 +59,9 @@ def score(model: PipelineModel, rows: DataFrame, features=FEATURES) -> DataFrame
 def train_and_score(raw: DataFrame, features=FEATURES) -> DataFrame:
     """Fit on labelled rows that are not held out; score the labelled held-out rows."""
     lab = labelled(raw)
-    model = fit(lab.where(~is_held_out(F.col("id"))), features)
+    train = lab.where(~is_held_out(F.col("id")))
+    if not train.take(1):
+        # Nothing to learn from: no predictions rather than a guess.
+        return raw.sparkSession.createDataFrame([], "id string, predicted string, p_poisonous double")
+    model = fit(train, features)
     return score(model, lab.where(is_held_out(F.col("id"))), features)

@@ -71,8 +71,9 @@ def fit(rows: DataFrame, features=DEFAULT_FEATURES, k: int = 2) -> TraitPCA:
     for r in pairs:
         co[index[r["a"]], index[r["b"]]] = r["n"]
     n = float(np.trace(co) / max(len(features), 1)) if d else 0.0
-    if n < 1:
-        raise ValueError("no specimen has every feature as a string")
+    if n < 2:
+        # Fewer than two used rows: no variance to decompose.
+        return TraitPCA(features, columns, np.zeros(d), np.zeros((0, d)), np.zeros(0), int(n))
     mean = np.diag(co) / n
     cov = (co - n * np.outer(mean, mean)) / max(n - 1.0, 1.0)
     vals, vecs = np.linalg.eigh(cov)
@@ -96,6 +97,8 @@ def explained(spark, model: TraitPCA) -> DataFrame:
 
 def scores(rows: DataFrame, model: TraitPCA) -> DataFrame:
     """``id, component, score`` per used specimen and component (a projection, no shuffle)."""
+    if len(model.components) == 0:
+        return rows.sparkSession.createDataFrame([], "id string, component int, score double")
     ind = _indicator(model.features)
     cols = []
     for j, comp in enumerate(model.components):

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import catalogue as cat
 from ..operators.paging import page
@@ -28,16 +29,24 @@ def silver_rows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return cat.clean_catalogue(read_table(spark, data_dir, "mushroom"), run_date(as_of))
 
 
+def bronze_schema(source: DataFrame) -> T.StructType:
+    """Schema of the bronze folder: the source's columns plus ``ingestion_date``."""
+    return T.StructType(list(source.schema.fields) + [T.StructField("ingestion_date", T.DateType())])
+
+
 def load_bronze(source: DataFrame, path: str, as_of=None) -> DataFrame:
     """Land ``source`` unchanged plus ``ingestion_date``; replace the folder; read it back."""
     write_snapshot(cat.stamp_ingestion_date(source, run_date(as_of)), path, "ingestion_date")
-    return read_snapshot(source.sparkSession, path).select(*source.columns, "ingestion_date")
+    return read_snapshot(source.sparkSession, path, bronze_schema(source)).select(*source.columns, "ingestion_date")
 
 
 def load_silver(spark: SparkSession, bronze_path: str, table: str = SILVER_TABLE, as_of=None,
-                location: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Clean the bronze folder and replace the partitioned catalog table with the result."""
-    bronze = read_snapshot(spark, bronze_path)
+                location: str | None = None, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Clean the bronze folder and replace the partitioned catalog table with the result.
+
+    Pass the bronze ``schema`` when the folder may be empty (nothing to infer it from).
+    """
+    bronze = read_snapshot(spark, bronze_path, schema)
     silver = cat.clean_catalogue(bronze, run_date(as_of))
     return publish_table(silver, table, "ingestion_date", fmt=fmt, location=location) \
         .select(*cat.SILVER_COLUMNS)
@@ -48,7 +57,7 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_path: str, table
     """Full refresh: bronze, then silver from exactly that folder, with one run date."""
     d = run_date(as_of)
     load_bronze(source, bronze_path, d)
-    return load_silver(spark, bronze_path, table, d, location, fmt)
+    return load_silver(spark, bronze_path, table, d, location, fmt, bronze_schema(source))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

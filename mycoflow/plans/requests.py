@@ -38,8 +38,9 @@ def command_requests_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed request across all four logs, written to its own folder."""
     path = job_path(spark, "quarantine", "all")
-    write_snapshot(rq.quarantine(_read_logs(spark, data_dir)), path, "log_name")
-    return spark.read.parquet(path).select("log_name", "request_id", "ts", "raw")
+    rows = rq.quarantine(_read_logs(spark, data_dir))
+    write_snapshot(rows, path, "log_name")
+    return spark.read.schema(rows.schema).parquet(path).select("log_name", "request_id", "ts", "raw")
 
 
 def duplicate_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def command_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_path(spark, "landing", "commands")
     landed = rq.land_log(read_table(spark, data_dir, "commands"))
     write_snapshot(landed, path, "ts_date")
-    return spark.read.parquet(path).select("request_id", "ts", "actor_id", "body", "ts_date")
+    return spark.read.schema(landed.schema).parquet(path).select("request_id", "ts", "actor_id", "body", "ts_date")
 
 
 # Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.

@@ -7,12 +7,15 @@ so running it again resumes where it stopped and returns the same final result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators.replay import OUTCOME_COLUMNS
-from ..session import input_key, job_path
+from ..session import input_key, job_path, path_exists
 from ..sources import read_table
 from ..streaming import workflow as sw
-from ..streaming.common import read_log_stream
+from ..streaming.common import read_epochs, read_log_stream
+
+REQUEST_OUTCOME = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType())])
 
 
 def command_stream_replay(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,21 +24,25 @@ def command_stream_replay(spark: SparkSession, data_dir: str, max_files_per_trig
     sw.apply_command_stream(read_log_stream(spark, data_dir, "commands", max_files_per_trigger),
                             read_table(spark, data_dir, "recommendations"), read_table(spark, data_dir, "users"),
                             root)
-    return spark.read.schema(sw.OUTCOME_SCHEMA).parquet(f"{root}/outcomes").select(*OUTCOME_COLUMNS)
+    return read_epochs(spark, f"{root}/outcomes", sw.OUTCOME_SCHEMA).select(*OUTCOME_COLUMNS)
 
 
 def command_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming count of commands per UTC hour and event, late arrivals included."""
     root = job_path(spark, "streams", "hourly_counts", input_key(data_dir))
     sw.hourly_command_counts(read_log_stream(spark, data_dir, "commands"), root)
-    return spark.read.parquet(f"{root}/counts").select("window_start", "event", "commands")
+    counts = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("event", T.StringType()),
+                           T.StructField("commands", T.LongType())])
+    if not path_exists(spark, f"{root}/counts"):
+        return spark.createDataFrame([], counts)
+    return spark.read.schema(counts).parquet(f"{root}/counts")
 
 
 def signup_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply sign-ups as they arrive; accounts are appended per micro-batch."""
     root = job_path(spark, "streams", "signups", input_key(data_dir))
     sw.apply_signup_stream(read_log_stream(spark, data_dir, "signups"), read_table(spark, data_dir, "users"), root)
-    return spark.read.parquet(f"{root}/outcomes").select("request_id", "outcome")
+    return read_epochs(spark, f"{root}/outcomes", REQUEST_OUTCOME).select("request_id", "outcome")
 
 
 def proposal_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +50,4 @@ def proposal_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_path(spark, "streams", "proposals", input_key(data_dir))
     sw.apply_proposal_stream(read_log_stream(spark, data_dir, "proposals"), read_table(spark, data_dir, "users"),
                              root)
-    return spark.read.parquet(f"{root}/outcomes").select("request_id", "outcome")
+    return read_epochs(spark, f"{root}/outcomes", REQUEST_OUTCOME).select("request_id", "outcome")

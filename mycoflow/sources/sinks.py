@@ -22,8 +22,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: str | list[str] | Non
 def write_new_snapshot(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write a new snapshot to ``path`` (a fresh location) and return it read back."""
     write_snapshot(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -85,4 +84,4 @@ def preview_table(spark, name: str, n: int = 100) -> DataFrame:
 def write_text_records(df: DataFrame, column: str, path: str) -> DataFrame:
     """Write one text record per row from ``column`` and return the records read back."""
     df.select(column).write.mode("overwrite").text(path)
-    return df.sparkSession.read.text(path).withColumnRenamed("value", column)
+    return df.sparkSession.read.schema("value string").text(path).withColumnRenamed("value", column)
