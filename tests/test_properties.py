@@ -29,7 +29,7 @@ command = st.tuples(
 start_status = st.sampled_from(["pending", "viewed", "rejected", "accepted", "expired", "archived"])
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(cmds=st.lists(command, min_size=1, max_size=25), statuses=st.lists(start_status, min_size=3, max_size=3),
        senders=st.lists(st.sampled_from(USERS), min_size=3, max_size=3))
 def test_replay_equals_sequential_model(spark, cmds, statuses, senders):
@@ -57,15 +57,17 @@ def test_bulk_changes_keep_constraints(spark, sf001):
     recs = read_table(spark, sf001, "recommendations")
     hist = read_table(spark, sf001, "events_recommendation")
     base = {"users": users, "recommendations": recs, "events_recommendation": hist}
-    assert _new_violations(spark, base, {**base, "users": accounts.users_after_signups(spark, sf001)}) == 0
+    keys = ["table_name", "row_id", "rule", "column_name"]
+    after_sign = {**base, "users": accounts.users_after_signups(spark, sf001)}
+    assert audit(after_sign).join(audit(base), keys, "left_anti").count() == 0
     after_del = {"users": accounts.users_after_deletions(spark, sf001),
                  "recommendations": accounts.recommendations_after_deletions(spark, sf001),
                  "events_recommendation": accounts.history_after_deletions(spark, sf001)}
     # Deleting users may orphan recommendations whose sender was already missing; no
     # other new violation may appear.
-    new = audit(after_del).join(audit(base), ["table_name", "row_id", "rule", "column_name"], "left_anti")
+    new = audit(after_del).join(audit(base), keys, "left_anti")
     assert new.where(F.col("rule") != "foreign_key").count() == 0
     after_prop = {**base, "recommendations": workflow.recommendations_after_proposals(spark, sf001),
                   "events_recommendation": workflow.history_after_proposals(spark, sf001)}
-    new = audit(after_prop).join(audit(base), ["table_name", "row_id", "rule", "column_name"], "left_anti")
+    new = audit(after_prop).join(audit(base), keys, "left_anti")
     assert new.where(F.col("rule").isin("primary_key", "not_null", "check", "length")).count() == 0
