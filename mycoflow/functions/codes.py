@@ -58,3 +58,28 @@ def decode_columns(df, columns: list[str], defaults: dict[str, str] | None = Non
     """Apply each named column's decoder in one projection; names without one are skipped."""
     todo = {c: decode(c, defaults=defaults) for c in columns if c in DICTIONARIES and c in df.columns}
     return df.withColumns(todo) if todo else df
+
+
+def map_column(df, column: str, mapping: dict[str, str], default: str | None):
+    """Decode ``column`` of ``df`` in place through ``mapping`` (miss or NULL -> ``default``)."""
+    return df.withColumn(column, map_values(F.col(column), mapping, default))
+
+
+def decode_class(df, default: str = SILVER_DEFAULTS["class"]):
+    """``class``: e edible, p poisonous, otherwise ``default``."""
+    return map_column(df, "class", CLASS_CODES, default)
+
+
+def decode_cap_shape(df, default: str = SILVER_DEFAULTS["cap_shape"]):
+    """``cap_shape`` decoded; unknown codes become ``default`` (bell, as the silver layer does)."""
+    return map_column(df, "cap_shape", CAP_SHAPE_CODES, default)
+
+
+def decode_cap_surface(df, default: str = SILVER_DEFAULTS["cap_surface"]):
+    """``cap_surface`` decoded; unknown codes become ``default`` (grooves, as the silver layer does)."""
+    return map_column(df, "cap_surface", CAP_SURFACE_CODES, default)
+
+
+def decode_cap_color(df, default: str = SILVER_DEFAULTS["cap_color"]):
+    """``cap_color`` decoded; unknown codes become ``default``."""
+    return map_column(df, "cap_color", CAP_COLOR_CODES, default)

@@ -83,3 +83,13 @@ def last_entries(text: Column) -> Column:
     return F.transform(
         F.array_distinct(F.map_keys(m)),
         lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1))
+
+
+def json_number_field(text: Column, key: str) -> Column:
+    """Top-level ``key`` of a JSON object text as a double (see ``json_number``)."""
+    return json_number(parse_fields(text, [key]).getField(key), key)
+
+
+def json_string_field(text: Column, key: str) -> Column:
+    """Top-level ``key`` of a JSON object text when it holds a JSON string, else NULL."""
+    return json_string(parse_fields(text, [key]).getField(key))

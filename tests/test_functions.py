@@ -181,3 +181,21 @@ def test_run_analyses_independent(spark):
     assert set(got) == {"phenotype", "variance", "pca_loading", "pca_explained"}
     var = out.where("step = 'variance'").collect()[0]["toxicity_variance"]
     assert var == pytest.approx(6.0)
+
+
+def test_table_level_decoders(spark):
+    from mycoflow.functions.codes import decode_cap_color, decode_cap_shape, decode_cap_surface, decode_class
+    df = spark.createDataFrame([("e", "k", "y", "l"), ("z", None, "", "N")],
+                               "class string, cap_shape string, cap_surface string, cap_color string")
+    out = decode_cap_color(decode_cap_surface(decode_cap_shape(decode_class(df)))).collect()
+    assert [tuple(r) for r in out] == [("edible", "knobbed", "scaly", "light_brown"),
+                                       ("unknown", "bell", "grooves", "unknown")]
+    strict = decode_cap_shape(df, default="unknown").collect()
+    assert strict[1]["cap_shape"] == "unknown"
+
+
+def test_json_field_helpers(spark):
+    from mycoflow.functions.jsonfields import json_number_field, json_string_field
+    df = spark.createDataFrame([('{"n": "2.5", "s": "x"}',), ('{"n": 3, "s": 1}',), (None,)], "t string")
+    got = [(r[0], r[1]) for r in df.select(json_number_field(F.col("t"), "n"), json_string_field(F.col("t"), "s")).collect()]
+    assert got == [(2.5, "x"), (3.0, None), (None, None)]
