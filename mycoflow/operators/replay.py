@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import stable_uuid
 from ..functions.statuses import STATUSES, TERMINAL, TRANSITIONS, is_event, longest_path, next_status
 from ..session import cut_lineage
+from .joins import left_join
 
 OUTCOME_COLUMNS = ["request_id", "recommendation_id", "outcome", "status_after"]
 
@@ -56,7 +57,7 @@ def _deaths(deaths: DataFrame | None, key: str, name: str) -> DataFrame | None:
 
 def _with_death(df: DataFrame, deaths: DataFrame | None, key: str, name: str) -> DataFrame:
     d = _deaths(deaths, key, name)
-    return df.withColumn(name, F.lit(None).cast(_POS)) if d is None else df.join(d, key, "left")
+    return df.withColumn(name, F.lit(None).cast(_POS)) if d is None else left_join(df, d, key)
 
 
 def enrich(commands: DataFrame, recs: DataFrame, users: DataFrame, deaths: DataFrame | None = None):
@@ -71,7 +72,7 @@ def enrich(commands: DataFrame, recs: DataFrame, users: DataFrame, deaths: DataF
     a = _with_death(users.select(F.col("id").alias("actor_id"), F.lit(True).alias("known")),
                     deaths, "actor_id", "actor_death")
     c = commands.withColumn("pos", position())
-    c = c.join(r, "recommendation_id", "left").join(a, "actor_id", "left")
+    c = left_join(left_join(c, r, "recommendation_id"), a, "actor_id")
     c = c.withColumns({"found": F.coalesce("found", F.lit(False)), "known": F.coalesce("known", F.lit(False))})
     return c, r
 
@@ -130,7 +131,7 @@ def outcomes(c: DataFrame, hits: DataFrame, passes: int, transitions: dict | Non
              deaths: DataFrame | None = None) -> DataFrame:
     """Every command's outcome and the status after it."""
     transitions = transitions or TRANSITIONS
-    j = c.join(hits, "recommendation_id", "left")
+    j = left_join(c, hits, "recommendation_id")
     pos = F.col("pos")
     hs = [F.col(f"hit{k}") for k in range(1, passes + 1)]
     # A command after hit k (and not after hit k+1) saw hit k's status.

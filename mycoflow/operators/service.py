@@ -27,6 +27,7 @@ from . import accounts as ac
 from . import replay as rp
 from . import requests as rq
 from . import workflow as wf
+from .joins import left_join
 from ..session import cut_lineage
 
 
@@ -55,7 +56,7 @@ def proposals_with_deaths(decoded: DataFrame, users: DataFrame, deaths: DataFram
     """Proposal outcomes when an actor deleted earlier is unknown."""
     actors = (wf.known_actor(users)
               .join(deaths.select(F.col("user_id").alias("actor_id"), "death"), "actor_id", "left"))
-    j = decoded.join(actors, "actor_id", "left")
+    j = left_join(decoded, actors, "actor_id")
     alive = F.col("known").isNotNull() & (F.col("death").isNull() | (rp.position() < F.col("death")))
     outcome = (F.when(F.col("actor_id").isNull(), "unauthenticated")
                .when(~F.col("valid"), "bad_request")

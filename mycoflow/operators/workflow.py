@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import seconds_between, utc_date
 from ..functions.ids import stable_uuid
 from ..functions.statuses import status_kind
+from .joins import left_join
 
 REC_COLUMNS = ["id", "from_user_id", "to_user_id", "mushroom_id", "status", "note", "created_at", "updated_at"]
 HISTORY_COLUMNS = ["id", "recommendation_id", "status", "created_at"]
@@ -20,7 +21,7 @@ def known_actor(users: DataFrame) -> DataFrame:
 
 def proposal_outcomes(decoded: DataFrame, users: DataFrame) -> DataFrame:
     """Decoded proposals plus ``outcome``: unauthenticated, bad_request, unknown_actor or created."""
-    j = decoded.join(known_actor(users), "actor_id", "left")
+    j = left_join(decoded, known_actor(users), "actor_id")
     outcome = (F.when(F.col("actor_id").isNull(), "unauthenticated")
                .when(~F.col("valid"), "bad_request")
                .when(F.col("known").isNull(), "unknown_actor")

@@ -71,3 +71,11 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     assert "command_replay_outcomes" in jobs() and "_replay_commands" not in jobs()
     assert main(["class_bruise_counts", sf0001, "--show", "5"]) == 0
     assert "specimens" in capsys.readouterr().out
+
+
+def test_left_join_keeps_null_keys_out_of_the_shuffle(spark):
+    from mycoflow.operators.joins import left_join
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None)], "n int, k string")
+    right = spark.createDataFrame([("a", 10)], "k string, v int")
+    got = sorted((r["n"], r["k"], r["v"]) for r in left_join(left, right, "k").collect())
+    assert got == [(1, "a", 10), (2, None, None), (3, "b", None), (4, None, None)]
