@@ -12,15 +12,27 @@ from ..sources.tables import SCHEMAS
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                     glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files of one request log from ``folder`` with its declared schema.
+    """Stream the Parquet files of one request log with its declared schema.
 
-    ``glob`` picks the log's files (default ``{name}.parquet``); new matching files are
-    picked up as they land.
+    When ``folder/{name}.parquet`` is a folder (a table of part files), its files are
+    streamed; otherwise the files of ``folder`` matching ``glob`` (default
+    ``{name}.parquet``) are. New matching files are picked up as they land.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if glob is None and is_folder(spark, table):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table)
+    return reader.option("pathGlobFilter", glob or f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:

@@ -200,3 +200,16 @@ def test_full_replay_final_tables(spark, data_root, folder):
     orphan = history.join(recs.select(F.col("id").alias("recommendation_id")), "recommendation_id", "left_anti")
     known = snapshot_ids | kept
     assert orphan.where(F.col("recommendation_id").isin(list(known))).count() == 0
+
+
+def test_stream_reads_a_folder_table(spark, sf0001, scratch):
+    # The same log stored the way Spark writes tables: a folder of part files.
+    from mycoflow.plans import streams
+    import os
+    d = f"{scratch}/tables"
+    os.makedirs(d)
+    for name in ("commands", "recommendations", "users"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{d}/{name}.parquet")
+    streamed = {r["request_id"]: r["outcome"] for r in streams.command_stream_replay(spark, d).collect()}
+    batch = {r["request_id"]: r["outcome"] for r in cmd.command_replay_outcomes(spark, sf0001).collect()}
+    assert streamed == batch
