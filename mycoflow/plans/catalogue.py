@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from ..operators import catalogue as cat
 from ..operators.paging import page
 from ..operators.records import mushroom_docs
 from ..session import job_path
-from ..sources import preview_table, publish_table, read_snapshot, read_table, write_snapshot, write_text_records
+from ..sources import (preview_table, publish_table, read_jdbc, read_snapshot, read_table, write_snapshot,
+                       write_text_records)
 
 SILVER_TABLE = "silver.mushrooms"
 
@@ -60,6 +62,39 @@ def run_pipeline(spark: SparkSession, source: DataFrame, bronze_path: str, table
     return load_silver(spark, bronze_path, table, d, location, fmt, bronze_schema(source))
 
 
+@dataclass
+class PipelineConfig:
+    """Where a catalogue refresh reads from and writes to.
+
+    The source is a JDBC table (``jdbc_url``, ``source_table``, ``jdbc_properties`` with
+    the caller's credentials, optional ``jdbc_predicates`` to read in parallel) or a
+    Parquet path (``source_path``).
+    """
+    bronze_path: str
+    silver_table: str = SILVER_TABLE
+    warehouse: str | None = None
+    source_path: str | None = None
+    jdbc_url: str | None = None
+    source_table: str = "mushroom"
+    jdbc_properties: dict = field(default_factory=dict)
+    jdbc_predicates: list | None = None
+    table_format: str = "parquet"
+    as_of: object = None
+
+
+def refresh_from_config(spark: SparkSession, config: PipelineConfig) -> DataFrame:
+    """Full refresh driven by a config: read the source, land bronze, publish silver."""
+    if config.jdbc_url:
+        source = read_jdbc(spark, config.jdbc_url, config.source_table, config.jdbc_properties,
+                           predicates=config.jdbc_predicates)
+    elif config.source_path:
+        source = spark.read.parquet(config.source_path)
+    else:
+        raise ValueError("the config names no source")
+    return run_pipeline(spark, source, config.bronze_path, config.silver_table, config.as_of,
+                        location=config.warehouse, fmt=config.table_format)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Land the whole raw catalogue as a date-partitioned Parquet folder."""
     return load_bronze(read_table(spark, data_dir, "mushroom", declared=False),

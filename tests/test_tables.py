@@ -62,3 +62,17 @@ def test_read_jdbc_from_embedded_derby(spark, sf0001):
                       predicates=["CAST(\"id\" AS VARCHAR(64)) < '8'", "CAST(\"id\" AS VARCHAR(64)) >= '8'"])
     assert parts.rdd.getNumPartitions() == 2
     assert sorted(r[0] for r in parts.select("id").collect()) == sorted(r[0] for r in users.select("id").collect())
+
+
+def test_refresh_from_jdbc_source(spark, sf0001, scratch):
+    from mycoflow.plans.catalogue import PipelineConfig, refresh_from_config, silver_rows
+    url = "jdbc:derby:memory:mycoflow_catalogue;create=true"
+    raw = read_table(spark, sf0001, "mushroom")
+    raw.write.jdbc(url, "MUSHROOM_SRC", mode="overwrite")
+    cfg = PipelineConfig(bronze_path=f"{scratch}/bronze", silver_table="silver_jdbc.mushrooms",
+                         warehouse=f"{scratch}/warehouse", jdbc_url=url, source_table="MUSHROOM_SRC",
+                         as_of="2026-02-01")
+    out = refresh_from_config(spark, cfg)
+    expected = silver_rows(spark, sf0001, "2026-02-01")
+    assert out.count() == expected.count()
+    assert out.exceptAll(expected.select(*out.columns)).count() == 0
