@@ -65,20 +65,22 @@ def proposals_with_deaths(decoded: DataFrame, users: DataFrame, deaths: DataFram
     return j.withColumn("outcome", outcome).drop("known", "death")
 
 
-def replay_service(logs: dict[str, DataFrame], users: DataFrame, recs: DataFrame, history: DataFrame,
-                   checkpoint: bool = True):
-    """Returns ``(outcomes, final_users, final_recommendations, final_history)``."""
+def replay_service(logs: dict[str, DataFrame], users: DataFrame, recs: DataFrame, history: DataFrame):
+    """Returns ``(outcomes, final_users, final_recommendations, final_history)``.
+
+    Intermediate tables (deletion outcomes, the enriched commands, each pass's hits and
+    the per-kind outcomes) are always materialised: they are reused many times, and
+    without the cut the combined plan grows too large to optimise.
+    """
     dels = ac.deletion_outcomes(rq.decode_deletions(logs["deletions"]), users)
-    if checkpoint:
-        # Every other request kind consults the deletions; decide them once.
-        dels = cut_lineage(dels)
+    # Every other request kind consults the deletions; decide them once.
+    dels = cut_lineage(dels)
     deaths = deaths_of(dels)
     sign = signups_with_deaths(rq.decode_signups(logs["signups"]), users, deaths)
     props = proposals_with_deaths(rq.decode_proposals(logs["proposals"]), users, deaths)
-    cmds, hits, passes = rp.replay(rq.decode_commands(logs["commands"]), recs, users, deaths, checkpoint=checkpoint)
-    if checkpoint:
-        # Outcomes feed both the report and the three final tables; decide them once.
-        sign, props, cmds = cut_lineage(sign), cut_lineage(props), cut_lineage(cmds)
+    cmds, hits, passes = rp.replay(rq.decode_commands(logs["commands"]), recs, users, deaths)
+    # Outcomes feed both the report and the three final tables; decide them once.
+    sign, props, cmds = cut_lineage(sign), cut_lineage(props), cut_lineage(cmds)
 
     outcomes = reduce(DataFrame.unionByName, [
         df.select(F.lit(name).alias("log_name"), "request_id", "outcome")
