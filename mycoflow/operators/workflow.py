@@ -200,3 +200,14 @@ def weekly_funnel(recs: DataFrame, history: DataFrame) -> DataFrame:
     return j.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("created"),
         *[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in ("viewed", "rejected", "accepted", "expired")])
+
+
+def sender_profile(recs: DataFrame) -> DataFrame:
+    """Per sender: recommendations sent, accepted, expired and the acceptance rate among
+    decided ones (NULL when none is decided). One grouped aggregation."""
+    out = recs.groupBy("from_user_id").agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.count(F.when(F.col("status") == "accepted", 1)).alias("accepted"),
+        F.count(F.when(F.col("status") == "expired", 1)).alias("expired"))
+    decided = F.col("accepted") + F.col("expired")
+    return out.withColumn("acceptance_rate", F.when(decided > 0, F.col("accepted") / decided).cast("double"))

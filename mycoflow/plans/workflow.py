@@ -145,6 +145,12 @@ def recommendation_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFram
                             read_table(spark, data_dir, "events_recommendation"))
 
 
+def sender_acceptance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending user: recommendations sent, accepted and expired, and the acceptance
+    rate, to spot senders whose suggestions are ignored."""
+    return wf.sender_profile(read_table(spark, data_dir, "recommendations"))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw tables; the tests compare the jobs above with it.
 
 DANGLING_MUSHROOM_REFS_SQL = """
@@ -279,3 +285,13 @@ SELECT CAST(date_trunc('week', CAST(r.created_at AT TIME ZONE 'UTC' AS DATE)) AS
 FROM recommendations r LEFT JOIN reached h ON h.id = r.id
 GROUP BY 1
 """
+
+SENDER_ACCEPTANCE_PROFILE_SQL = """
+SELECT from_user_id, count(*) AS sent,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'expired') AS expired,
+       CASE WHEN count(*) FILTER (WHERE status IN ('accepted', 'expired')) > 0
+            THEN CAST(count(*) FILTER (WHERE status = 'accepted') AS DOUBLE)
+                 / count(*) FILTER (WHERE status IN ('accepted', 'expired')) END AS acceptance_rate
+FROM recommendations GROUP BY from_user_id
+"""
