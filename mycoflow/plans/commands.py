@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.dates import utc_date
+from ..functions.dates import seconds_between, utc_date
 from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import sketches
@@ -108,3 +108,20 @@ def full_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(recs, f"{root}/recommendations")
     write_snapshot(history, f"{root}/history")
     return outcomes
+
+
+def command_latency_by_outcome(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per replay outcome: commands on existing recommendations, and approximate median,
+    90th and 99th percentile of seconds from the recommendation's creation to the command.
+
+    One grouped aggregation of mergeable quantile sketches (no sort of the commands).
+    """
+    out = _replay_commands(spark, data_dir)[0].where(F.col("recommendation_id").isNotNull())
+    recs = read_table(spark, data_dir, "recommendations").select(
+        F.col("id").alias("recommendation_id"), "created_at")
+    lat = out.join(recs, "recommendation_id").select(
+        "outcome", seconds_between(F.col("created_at"), F.col("ts")).alias("seconds"))
+    q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
+    return (lat.groupBy("outcome").agg(F.count(F.lit(1)).alias("commands"), q.alias("q"))
+            .select("outcome", "commands", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"),
+                    F.col("q")[2].alias("p99_seconds")))

@@ -132,3 +132,23 @@ def test_classifier_held_out_accuracy(spark, sf001):
     acc = j.agg(F.avg((F.col("predicted") == F.col("truth")).cast("double"))).collect()[0][0]
     assert acc >= 0.9
     assert j.where((F.col("p_poisonous") < 0) | (F.col("p_poisonous") > 1)).count() == 0
+
+
+def test_command_latency_quantile_ranks(spark, sf001):
+    from mycoflow.functions.dates import seconds_between
+    out = commands.command_replay_outcomes(spark, sf001)
+    ts = read_table(spark, sf001, "commands").dropDuplicates(["request_id"]).select("request_id", "ts")
+    recs = read_table(spark, sf001, "recommendations").select(F.col("id").alias("recommendation_id"), "created_at")
+    lat = (out.join(ts, "request_id").join(recs, "recommendation_id")
+           .select("outcome", seconds_between(F.col("created_at"), F.col("ts")).alias("s")).collect())
+    by = {}
+    for r in lat:
+        by.setdefault(r["outcome"], []).append(r["s"])
+    got = commands.command_latency_by_outcome(spark, sf001).collect()
+    assert {r["outcome"] for r in got} == set(by)
+    for r in got:
+        xs = by[r["outcome"]]
+        assert r["commands"] == len(xs)
+        for q, v in ((0.5, r["p50_seconds"]), (0.9, r["p90_seconds"]), (0.99, r["p99_seconds"])):
+            assert sum(x <= v for x in xs) >= (q - 0.01) * len(xs)
+            assert sum(x >= v for x in xs) >= (1 - q - 0.01) * len(xs)
