@@ -30,13 +30,13 @@ def signup_outcomes(decoded: DataFrame, users: DataFrame) -> DataFrame:
     valid = decoded.where(F.col("valid"))
     firsts = valid.groupBy("email").agg(F.min(_order_key()).alias("first"))
     taken = users.select("email").distinct().withColumn("taken", F.lit(True))
-    judged = (valid.join(firsts, "email", "left").join(taken, "email", "left")
+    decided = (valid.join(firsts, "email", "left").join(taken, "email", "left")
               .withColumn("outcome", F.when(F.col("taken"), "duplicate_email")
                           .when(_order_key() == F.col("first"), "inserted")
                           .otherwise("duplicate_email"))
               .drop("first", "taken"))
     bad = decoded.where(~F.col("valid")).withColumn("outcome", F.lit("bad_request"))
-    return judged.unionByName(bad)
+    return decided.unionByName(bad)
 
 
 def inserted_users(outcomes: DataFrame) -> DataFrame:
@@ -55,12 +55,12 @@ def deletion_outcomes(decoded: DataFrame, users: DataFrame) -> DataFrame:
     valid = decoded.where(F.col("valid")).join(known, "user_id", "left")
     firsts = (valid.where(F.col("known")).groupBy("user_id")
               .agg(F.min(_order_key()).alias("first")))
-    judged = (valid.join(firsts, "user_id", "left")
+    decided = (valid.join(firsts, "user_id", "left")
               .withColumn("outcome", F.when(F.col("known") & (_order_key() == F.col("first")), "deleted")
                           .otherwise("no_such_user"))
               .select("request_id", "ts", "user_id", "outcome"))
     bad = decoded.where(~F.col("valid")).select("request_id", "ts", "user_id", F.lit("bad_request").alias("outcome"))
-    return judged.unionByName(bad)
+    return decided.unionByName(bad)
 
 
 def deleted_ids(outcomes: DataFrame) -> DataFrame:

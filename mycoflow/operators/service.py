@@ -45,11 +45,11 @@ def signups_with_deaths(decoded: DataFrame, users: DataFrame, deaths: DataFrame)
     valid = decoded.where(F.col("valid")).join(holder, "email", "left")
     open_ = F.col("held").isNull() | (F.col("freed_at").isNotNull() & (pos > F.col("freed_at")))
     firsts = (valid.where(open_).groupBy("email").agg(F.min(pos).alias("first")))
-    judged = (valid.join(firsts, "email", "left")
+    decided = (valid.join(firsts, "email", "left")
               .withColumn("outcome", F.when(open_ & (pos == F.col("first")), "inserted").otherwise("duplicate_email"))
               .select(*decoded.columns, "outcome"))
     bad = decoded.where(~F.col("valid")).withColumn("outcome", F.lit("bad_request"))
-    return judged.unionByName(bad)
+    return decided.unionByName(bad)
 
 
 def proposals_with_deaths(decoded: DataFrame, users: DataFrame, deaths: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def apply_signup_stream(signups: DataFrame, users: DataFrame, root: str, trigger
 
 
 def apply_proposal_stream(proposals: DataFrame, users: DataFrame, root: str, trigger: dict | None = None):
-    """Apply a stream of proposals; each is judged alone.
+    """Apply a stream of proposals; each is decided on its own.
 
     ``root/outcomes``, ``root/recommendations`` (created rows) and ``root/history``
     (their first pending rows).
