@@ -11,7 +11,7 @@ from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import sketches
 from ..operators.workflow import HISTORY_COLUMNS, REC_COLUMNS
-from ..session import cut_lineage, fresh_path, input_key, job_path
+from ..session import cut_lineage, fresh_path, input_key, job_path, lineage_scope
 from ..sources import append_new_rows, read_table, write_new_snapshot, write_snapshot
 
 
@@ -36,18 +36,20 @@ def replay_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def command_replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations after the replay, written to a new location."""
-    recs = read_table(spark, data_dir, "recommendations")
-    snap = rp.snapshot_from_outcomes(recs, replay_outcome_table(spark, data_dir))
-    return write_new_snapshot(snap, fresh_path(spark, "recommendations")).select(*REC_COLUMNS)
+    with lineage_scope(spark):
+        recs = read_table(spark, data_dir, "recommendations")
+        snap = rp.snapshot_from_outcomes(recs, replay_outcome_table(spark, data_dir))
+        return write_new_snapshot(snap, fresh_path(spark, "recommendations")).select(*REC_COLUMNS)
 
 
 def command_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History plus one row per applied command, appended to a history table kept per
     input; ids are stable, so a rerun appends no second copy."""
-    new = rp.applied_history(replay_outcome_table(spark, data_dir))
-    path = job_path(spark, "history", "commands", input_key(data_dir))
-    return append_new_rows(new, path, "id", read_table(spark, data_dir, "events_recommendation")) \
-        .select(*HISTORY_COLUMNS)
+    with lineage_scope(spark):
+        new = rp.applied_history(replay_outcome_table(spark, data_dir))
+        path = job_path(spark, "history", "commands", input_key(data_dir))
+        return append_new_rows(new, path, "id", read_table(spark, data_dir, "events_recommendation")) \
+            .select(*HISTORY_COLUMNS)
 
 
 def daily_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +102,17 @@ def full_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from ..operators.service import replay_service
     logs = {n: read_table(spark, data_dir, n) for n in rq.LOGS}
-    outcomes, users, recs, history = replay_service(
-        logs, read_table(spark, data_dir, "users"), read_table(spark, data_dir, "recommendations"),
-        read_table(spark, data_dir, "events_recommendation"))
     root = fresh_path(spark, "service")
-    write_snapshot(users, f"{root}/users")
-    write_snapshot(recs, f"{root}/recommendations")
-    write_snapshot(history, f"{root}/history")
-    return outcomes
+    with lineage_scope(spark):
+        outcomes, users, recs, history = replay_service(
+            logs, read_table(spark, data_dir, "users"), read_table(spark, data_dir, "recommendations"),
+            read_table(spark, data_dir, "events_recommendation"))
+        write_snapshot(users, f"{root}/users")
+        write_snapshot(recs, f"{root}/recommendations")
+        write_snapshot(history, f"{root}/history")
+        write_snapshot(outcomes, f"{root}/outcomes")
+        schema = outcomes.schema
+    return spark.read.schema(schema).parquet(f"{root}/outcomes")
 
 
 def command_latency_by_outcome(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,29 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_path(spark, *parts, uuid.uuid4().hex)
 
 
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def lineage_scope(spark: SparkSession):
+    """Remove the lineage tables ``cut_lineage`` makes inside the block when it ends.
+
+    Only for blocks whose result no longer reads them (it was written out and read back).
+    Nothing else is ever removed.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
@@ -84,6 +108,8 @@ def cut_lineage(df):
     # Grouped per application: the whole folder can go once the application has ended.
     path = job_path(spark, "_lineage", spark.sparkContext.applicationId, uuid.uuid4().hex)
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -79,3 +79,14 @@ def test_left_join_keeps_null_keys_out_of_the_shuffle(spark):
     right = spark.createDataFrame([("a", 10)], "k string, v int")
     got = sorted((r["n"], r["k"], r["v"]) for r in left_join(left, right, "k").collect())
     assert got == [(1, "a", 10), (2, None, None), (3, "b", None), (4, None, None)]
+
+
+def test_lineage_scope_removes_only_its_own_tables(spark, sf0001):
+    from mycoflow.session import cut_lineage, lineage_scope, path_exists
+    keep = cut_lineage(spark.range(3))
+    with lineage_scope(spark):
+        tmp = cut_lineage(spark.range(5))
+        assert tmp.count() == 5
+        inner = tmp.inputFiles()[0].rsplit("/", 1)[0]
+    assert not path_exists(spark, inner)
+    assert keep.count() == 3
