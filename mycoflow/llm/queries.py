@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mycoflow.llm import jaccard_join
+from mycoflow.llm import bpe, jaccard_join, language_id, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,30 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of near copies: five-word shingles, similarity of 0.8 or more."""
     return jaccard_join.jaccard_components(_table(spark, data_dir, "documents"))
+
+
+def encoded_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text they decode to."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(parts: int) -> Column:
+    """Which of ``parts`` folds a document belongs to, by its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them (``held_out``: the rest)."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(_fold(4) != 2))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document under a unigram vocabulary."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"))
