@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mycoflow.llm import bpe, jaccard_join, language_id, token_counts
+from mycoflow.llm import bpe, jaccard_join, language_id, quality_net, repetition, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document under a unigram vocabulary."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of every document, and whether the quality rules keep it."""
+    return repetition.repetition_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels (``held_out``: the rest)."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    net = quality_net.train(docs, labels.where(_fold(5) != 0))
+    return quality_net.score_texts(docs.select("doc_id", "text"), net).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
