@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mycoflow.llm import bpe, jaccard_join, language_id, quality_net, repetition, token_counts
+from mycoflow.llm import (bpe, decontamination, jaccard_join, language_id, quality_net, repetition, secret_scan,
+                          token_counts)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +57,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_net.score_texts(docs.select("doc_id", "text"), net).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and digest of those that stand alone, and all spans."""
+    found = secret_scan.scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    alone = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.STRONG))
+    return found.select("doc_id", *map(count, secret_scan.STRONG), F.sha2(_joined(alone), 256).alias("base_sha256"),
+                        _joined(F.col("secrets")).alias("spans"))
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that belong to passages of the benchmark, and from which items."""
+    found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
