@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mycoflow.llm import (bpe, decontamination, jaccard_join, language_id, quality_net, repetition, secret_scan,
-                          token_counts)
+                          token_counts, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,26 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+#: The url rules of the corpus: verdict, host with its subdomains, start of the path.
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    The number in a page's path is the document made from it, so the document's quality label is
+    the page's outcome.
+    """
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    number = F.expr(r"try_cast(regexp_extract(url, '://[^/?#]*/[^/?#]*/([0-9]+)', 1) as bigint)")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    outcomes = pages.withColumn("doc_id", number).join(labels, "doc_id").select("url", "good")
+    return url_filter.judge_pages(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "reputation")
