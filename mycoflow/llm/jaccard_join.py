@@ -33,6 +33,8 @@ from mycoflow.session import cut_lineage
 
 #: Share of the hash range whose n-grams are counted over all documents in step 2.
 SAMPLED_RANGE = 0.3
+#: Bits of the bitmap that says which texts to read again in step 3; 16 MB at every size.
+BITMAP_BITS = 1 << 27
 #: Rows of a block of the matrix product.
 BLOCK_ROWS = 1000
 
@@ -65,31 +67,58 @@ def ngram_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, dtype=np.uint64)
 
 
-def _lists(sets: list[np.ndarray]) -> pa.Array:
+def _lists(sets: list[np.ndarray | None]) -> pa.Array:
     offsets = np.zeros(len(sets) + 1, dtype=np.int32)
-    np.cumsum([len(s) for s in sets], out=offsets[1:])
-    values = np.concatenate(sets) if sets else np.zeros(0, dtype=np.uint64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+    np.cumsum([0 if s is None else len(s) for s in sets], out=offsets[1:])
+    values = np.concatenate([np.zeros(0, dtype=np.uint64), *(s for s in sets if s is not None)])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)),
+                                    mask=pa.array([s is None for s in sets], pa.bool_()))
 
 
-def _incidence(docs: DataFrame, words: int, share: float) -> DataFrame:
+def _incidence(docs: DataFrame, words: int, share: float, wanted: np.ndarray | None = None) -> DataFrame:
     """(doc_id, n, node, grams) per document: the size of its set, the set's hash, and the
-    n-grams in the lowest ``share`` of the hash range. ``node`` is null for an empty set."""
+    n-grams in the lowest ``share`` of the hash range.
+
+    ``node`` is null for an empty set, ``grams`` also where the same batch has an equal set
+    before. With ``wanted``, a bitmap of hashed ids, other documents are left out.
+    """
     limit = np.uint64(min(int(share * 2 ** 64), 2 ** 64 - 1))
+    bitmap = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches):
         for batch in batches:
-            size, node, kept = [], [], []
+            if bitmap is not None:
+                slot = batch.column("slot").to_numpy()
+                batch = batch.filter(pa.array((bitmap.value[slot >> 6] >> (slot & 63) & 1).astype(bool)))
+            size, node, kept, seen = [], [], [], {None}
             for grams in ngram_sets(batch.column("text").to_pylist(), words):
+                own = int(arrays.mix(grams + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None
                 size.append(len(grams))
-                node.append(int(arrays.mix(grams + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None)
-                kept.append(grams[:np.searchsorted(grams, limit, side="right")])
+                node.append(own)
+                kept.append(None if own in seen else grams[:np.searchsorted(grams, limit, side="right")])
+                seen.add(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), _lists(kept)],
                 names=["doc_id", "n", "node", "grams"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, node long, grams array<long>")
+    return (docs.select("doc_id", "text", _slot().alias("slot"))
+            .mapInArrow(run, f"doc_id {kind}, n long, node long, grams array<long>"))
+
+
+def _slot() -> Column:
+    """Place of a document in the bitmap."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+
+
+def _bitmap(docs: DataFrame) -> np.ndarray:
+    """The bitmap of the ids in ``docs``: at most BITMAP_BITS / 64 words reach the driver."""
+    words = (docs.select(_slot().alias("slot"))
+             .groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas())
+    bitmap = np.zeros(BITMAP_BITS // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    return bitmap
 
 
 def _spare(n: Column, percent: int) -> Column:
@@ -98,17 +127,21 @@ def _spare(n: Column, percent: int) -> Column:
 
 
 def _shared(grams: DataFrame) -> DataFrame:
-    """(gram, df) of the n-grams that more than one node holds; ``grams`` has (node, gram)."""
+    """(gram, df) of the n-grams that occur in more than one row of ``grams``."""
     return grams.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
 
 
-def _with_partners(nodes: DataFrame, percent: int) -> DataFrame:
-    """Nodes whose n-grams, as far as they are counted, may recur in a similar node."""
-    grams = nodes.select("node", F.explode("grams").alias("gram"))
-    found = grams.join(_shared(grams), "gram", "left_semi").groupBy("node").agg(F.count("*").alias("found"))
-    return (nodes.select("node", "n", "doc_id", F.size("grams").alias("counted")).join(found, "node", "left")
+def _with_partners(signed: DataFrame, percent: int) -> DataFrame:
+    """(node, doc_id) of nodes whose n-grams, as far as they are counted, may recur in another.
+
+    Copies in other batches only raise the counts, so no similar pair is lost.
+    """
+    rows = signed.where("grams is not null and doc_id is not null")
+    grams = rows.select("doc_id", F.explode("grams").alias("gram"))
+    found = grams.join(_shared(grams), "gram", "left_semi").groupBy("doc_id").agg(F.count("*").alias("found"))
+    return (rows.select("node", "n", "doc_id", F.size("grams").alias("counted")).join(found, "doc_id", "left")
             .where(F.coalesce("found", F.lit(0)) >= F.col("counted") - _spare(F.col("n"), percent))
-            .select("node", "n", "doc_id"))
+            .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
 
 
 def _row_groups(rows: DataFrame, percent: int) -> DataFrame:
@@ -186,17 +219,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     N-grams are compared by 64-bit hashes.
     """
     signed = cut_lineage(_incidence(docs, words, SAMPLED_RANGE))
-    nodes = (signed.where("node is not null and doc_id is not null")
-             .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
-    once = signed.join(nodes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node", "doc_id"])
-    partners = cut_lineage(_with_partners(once, percent))
-    texts = docs.select("doc_id", "text").join(partners.select("doc_id"), "doc_id", "left_semi")
-    rows = _incidence(texts, words, 1.0).where("node is not null").dropDuplicates(["node"]).select("node", "n", "grams")
+    partners = cut_lineage(_with_partners(signed, percent))
+    rows = (_incidence(docs, words, 1.0, _bitmap(partners)).where("grams is not null")
+            .join(partners.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "grams"))
     rows = cut_lineage(rows)
     groups = cut_lineage(_row_groups(rows, percent))
     links = cut_lineage(_links(rows, groups, percent))
     tied = connected_components(links)
-    names = (nodes.select("node", "doc_id").join(tied, "node", "left")
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    names = (nodes.join(tied, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     smallest = names.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = names.join(smallest, "component").select("node", "component_id")
