@@ -17,6 +17,7 @@ import uuid
 from collections import Counter
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,14 @@ from pyspark.sql import types as T
 
 from mycoflow.llm import arrays
 from mycoflow.llm.lexicon import Lexicon, compile_lexicon
-from mycoflow.session import job_path
+from mycoflow.session import cut_lineage, job_path
 
 #: Most frequent words that the transducer holds.
 LEXICON_WORDS = 50_000
 #: Words a task remembers between batches.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 500_000
+#: Words of up to these many bytes are merged together, longer ones alone.
+SHORT_WORDS = (8, 16, 32)
 #: Texts made of characters below this one are split here; the rest by the tokenizers library.
 PLAIN_LIMIT = 0x180
 
@@ -54,16 +57,23 @@ class WordBpe:
 
         spec = json.loads(content)
         self.vocab: dict[str, int] = spec["model"]["vocab"]
-        merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b]) for rank, (a, b) in enumerate(merges)}
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.merges = {(self.vocab[a], self.vocab[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.made = [self.vocab[a + b] for a, b in merges]
         self.suffix: str = spec["model"]["end_of_word_suffix"]
+        self.made_ids = np.array(self.made)
+        keys = np.array([a * 65536 + b for a, b in self.merges])
+        self.pair_ranks = np.argsort(keys)
+        self.pairs = keys[self.pair_ranks]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token = {i: t for t, i in chain(self.vocab.items(), self.special.items())}
         self.letters = byte_letters()
+        self.inner, self.last = (np.array([self.vocab[c + end] for c in self.letters]) for end in ("", self.suffix))
         self.library = Tokenizer.from_str(content)
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         letter, digit = _of_kind("L"), _of_kind("N")
         self.words = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{digit}]|[^\s{letter}{digit}]+")
+        self.control = re.compile(r"[\x1c-\x1f]")
         self.odd = re.compile(rf"[^\x00-\x1b\x20-{chr(PLAIN_LIMIT - 1)}]")
 
     def split(self, text: str) -> list[str]:
@@ -73,7 +83,7 @@ class WordBpe:
         return [w for part in self.cut.split(text) for w in ([part] if part in self.special else self._split(part))]
 
     def _split(self, text: str) -> list[str]:
-        if self.odd.search(text) is None:
+        if text.isascii() and not self.control.search(text) or self.odd.search(text) is None:
             return self.words.findall(text.lower())
         clean = self.library.normalizer.normalize_str(text)
         back = {c: b for b, c in enumerate(self.letters)}
@@ -90,21 +100,71 @@ class WordBpe:
         after = list(range(1, len(ids) + 1))
         ahead = list(range(-1, len(ids) - 1))
         merges = self.merges
-        heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        heap = [(merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapq.heapify(heap)
         while heap:
-            _, new, i, pair = heapq.heappop(heap)
+            rank, i, pair = heapq.heappop(heap)
             j = after[i] if ids[i] is not None else len(ids)
             if j >= len(ids) or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j], after[i] = new, None, after[j]
+            ids[i], ids[j], after[i] = self.made[rank], None, after[j]
             if after[i] < len(ids):
                 ahead[after[i]] = i
             for a, b in ((ahead[i], i), (i, after[i])):
                 if a >= 0 and b < len(ids) and (near := (ids[a], ids[b])) in merges:
-                    heapq.heappush(heap, (*merges[near], a, near))
+                    heapq.heappush(heap, (merges[near], a, near))
         return [i for i in ids if i is not None]
 
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """``merge`` of many words, all short ones advancing together, one merge a step."""
+        data = [w.encode("utf-8") for w in words]
+        size = np.array([len(d) for d in data], dtype=np.int64)
+        out: list[list[int]] = [[]] * len(words)
+        special = np.array([w in self.special for w in words], dtype=bool)
+        for low, high in zip((0, *SHORT_WORDS), SHORT_WORDS):
+            rows = np.flatnonzero((size > low) & (size <= high) & ~special)
+            if len(rows):
+                letters = np.array([data[i] for i in rows], dtype=f"S{high}").view(np.uint8).reshape(len(rows), high)
+                for row, ids in zip(rows.tolist(), self._merge_rows(letters, size[rows])):
+                    out[row] = ids
+        for row in np.flatnonzero((size > SHORT_WORDS[-1]) | special).tolist():
+            out[row] = self.merge(words[row])
+        return out
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of ids, or the number of merges if there is none."""
+        key = left * 65536 + right
+        found = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[found] == key) & (left >= 0) & (right >= 0), self.pair_ranks[found], len(self.made))
+
+    def _merge_rows(self, letters: np.ndarray, size: np.ndarray) -> list[list[int]]:
+        n, width = letters.shape
+        column = np.arange(width)
+        ids = np.where(column < size[:, None], self.inner[letters], -1)
+        ids[np.arange(n), size - 1] = self.last[letters[np.arange(n), size - 1]]
+        ranks = np.full((n, width), len(self.made))
+        ranks[:, :-1] = self._ranks(ids[:, :-1], ids[:, 1:])
+        live = np.arange(n)
+        while len(live):
+            own_ids, own_ranks = ids[live], ranks[live]
+            row, at = np.arange(len(live)), own_ranks.argmin(axis=1)
+            rank = own_ranks[row, at]
+            going = rank < len(self.made)
+            live, own_ids, own_ranks, at, rank = live[going], own_ids[going], own_ranks[going], at[going], rank[going]
+            row = np.arange(len(live))
+            own_ids[row, at] = self.made_ids[rank]
+            # What follows the merged pair moves one place to the left.
+            source = np.minimum(column + (column > at[:, None]), width - 1)
+            own_ids = np.take_along_axis(own_ids, source, axis=1)
+            own_ids[:, -1] = -1
+            own_ranks = np.take_along_axis(own_ranks, np.minimum(column + (column >= at[:, None]), width - 1), axis=1)
+            own_ranks[:, -1] = len(self.made)
+            for side in (at - 1, at):
+                ok = (side >= 0) & (side < width - 1)
+                own_ranks[row[ok], side[ok]] = self._ranks(own_ids[row[ok], side[ok]], own_ids[row[ok], side[ok] + 1])
+            ids[live], ranks[live] = own_ids, own_ranks
+        return [[i for i in word if i >= 0] for word in ids.tolist()]
+
     def decode(self, ids: list[int]) -> str:
         """The tokens of these ids, with a space between; special tokens stay."""
         return " ".join(map(self.token.__getitem__, ids))
@@ -148,22 +208,56 @@ def _share_file(spark: SparkSession, data: bytes) -> str:
     return name
 
 
+def _frequent(counts: DataFrame) -> list[str]:
+    """The most frequent words, as many as reach a count that LEXICON_WORDS at most reach."""
+    counts = cut_lineage(counts.where("count > 1"))
+    least, total = None, 0
+    for row in counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).toLocalIterator():
+        total += row["words"]
+        if total > LEXICON_WORDS:
+            break
+        least = row["count"]
+    return [] if least is None else [r["word"] for r in counts.where(F.col("count") >= least).select("word").collect()]
+
+
 class _Encoder:
     """Encodes the words of a batch: known ones from the transducer, the others by merging."""
 
     def __init__(self, bpe: WordBpe, path: str):
         self.bpe, self.lexicon = bpe, Lexicon(path)
-        self.ids: dict[str, list[int]] = {}
-        self.tokens: dict[str, str] = {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.ids) > MEMO_WORDS:
-            self.ids, self.tokens = {}, {}
-        new = [w for w in words if w not in self.ids]
-        for word, rank in zip(new, self.lexicon.ranks([w.encode("utf-8") for w in new]).tolist()):
-            ids = self.lexicon.lookup(rank) if rank >= 0 else self.bpe.merge(word)
-            self.ids[word] = ids
-            self.tokens[word] = self.bpe.decode(ids)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.tokens: list[str] = []
+        self.ids = np.zeros(0, dtype=np.int32)
+        self.offset = np.zeros(1, dtype=np.int64)
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.place) > MEMO_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.place]
+        ranks = self.lexicon.ranks([w.encode("utf-8") for w in new]).tolist()
+        merged = iter(self.bpe.merge_all([word for word, rank in zip(new, ranks) if rank < 0]))
+        ids = [self.lexicon.lookup(rank) if rank >= 0 else next(merged) for rank in ranks]
+        self.place.update(zip(new, range(len(self.tokens), len(self.tokens) + len(new))))
+        self.tokens += map(self.bpe.decode, ids)
+        ends = self.offset[-1] + np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        self.offset = np.concatenate([self.offset, ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.int32)])
+
+    def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """Ids and decoded text of each text."""
+        words = [self.bpe.split(t) for t in texts]
+        self._learn(set(chain.from_iterable(words)))
+        places = [list(map(self.place.__getitem__, w)) for w in words]
+        decoded = [" ".join(map(self.tokens.__getitem__, p)) for p in places]
+        flat = np.fromiter(chain.from_iterable(places), dtype=np.int64)
+        size = self.offset[flat + 1] - self.offset[flat]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.offset[flat] - ends[:-1], size)]
+        cuts = ends[np.concatenate([[0], np.cumsum([len(p) for p in places])]).astype(np.int64)]
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids)), pa.array(decoded, pa.string())
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -182,9 +276,9 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         text = file.read()
     content, key = spark.sparkContext.broadcast(text), uuid.uuid4().hex
-    frequent = _word_counts(docs, content, key).orderBy(F.desc("count"), "word").limit(LEXICON_WORDS).collect()
+    frequent = _frequent(_word_counts(docs, content, key))
     bpe = WordBpe(text)
-    name = _share_file(spark, compile_lexicon({r.word.encode("utf-8"): bpe.merge(r.word) for r in frequent}))
+    name = _share_file(spark, compile_lexicon({w.encode("utf-8"): bpe.merge(w) for w in frequent}))
     kept = [c for c in docs.columns if c.lower() not in ("text", "ids", "decoded")]
 
     def run(batches):
@@ -192,14 +286,9 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         encoder = _once(f"encoder:{name}", lambda: _Encoder(bpe, SparkFiles.get(name)))
         for batch in batches:
             for first, texts in arrays.slices(batch.column("text").to_pylist()):
-                words = [bpe.split(t) for t in texts]
-                encoder.learn(set(chain.from_iterable(words)))
-                lists = [list(chain.from_iterable(map(encoder.ids.__getitem__, w))) for w in words]
-                decoded = [" ".join(map(encoder.tokens.__getitem__, w)) for w in words]
                 rows = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in kept), pa.array(lists, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
-                    names=[*kept, "ids", "decoded"])
+                    [*(rows.column(c) for c in kept), *encoder.encode(texts)], names=[*kept, "ids", "decoded"])
 
     schema = T.StructType(docs.select(*kept).schema.fields + T.StructType.fromDDL("ids array<int>, decoded string").fields)
     return docs.select(*kept, "text").mapInArrow(run, schema)

@@ -74,7 +74,7 @@ class Lexicon:
         size = np.array([len(w) for w in words], dtype=np.int64)
         at = np.flatnonzero((size > 0) & (size <= self.longest)) if len(self.arc) else np.zeros(0, dtype=np.int64)
         padded = np.array([words[i] for i in at], dtype=f"S{max(self.longest, 1)}")
-        letters = padded.view(np.uint8).reshape(len(at), -1)
+        letters = padded.view(np.uint8).reshape(len(at), padded.itemsize)
         state, total = np.full(len(at), self.root), np.zeros(len(at), dtype=np.int64)
         for step in range(self.longest if len(at) else 0):
             done = size[at] == step
