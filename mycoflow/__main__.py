@@ -45,8 +45,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.data_dir:
         ap.error(f"unknown job {args.job!r} or missing DATA_DIR; see --list")
-    from .session import build_session
+    from .session import apply_scale_settings, build_session
     spark = build_session(args.master)
+    apply_scale_settings(spark, args.data_dir)
     df = table[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -15,8 +15,11 @@ from pyspark.sql import types as T
 
 MALFORMED_FIELD = "__malformed_text"
 
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # A JSON string that holds a plain decimal number, such as "3.57" or "-2" or "1e3".
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_fields(text: Column, keys: list[str]) -> Column:
@@ -27,12 +30,19 @@ def parse_fields(text: Column, keys: list[str]) -> Column:
     """
     schema = T.StructType([T.StructField(k, T.VariantType()) for k in keys]
                           + [T.StructField(MALFORMED_FIELD, T.StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": MALFORMED_FIELD, "mode": "PERMISSIVE"})
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": MALFORMED_FIELD, "mode": "PERMISSIVE", **STRICT})
+
 
+def parsed_ok(parsed: Column, text: Column) -> Column:
+    """True when ``text``, parsed by ``parse_fields``, is one JSON object and nothing else.
 
-def parsed_ok(parsed: Column) -> Column:
-    """True when the text parsed as one JSON object."""
-    return parsed.isNotNull() & parsed.getField(MALFORMED_FIELD).isNull()
+    The parser stops after the first complete value. What follows it shows once the text stands
+    inside a list and inside an object: only a single value fits both.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_:string>>", STRICT)
+    inside = F.from_json(F.concat(F.lit('{"b":'), text, F.lit("}")), "struct<b:struct<_:string>>", STRICT)
+    return (parsed.isNotNull() & parsed.getField(MALFORMED_FIELD).isNull()
+            & (F.size(alone) == 1) & F.get(alone, 0).isNotNull() & inside["b"].isNotNull())
 
 
 def json_type(v: Column) -> Column:
@@ -86,8 +96,14 @@ def last_entries(text: Column) -> Column:
 
 
 def json_number_field(text: Column, key: str) -> Column:
-    """Top-level ``key`` of a JSON object text as a double (see ``json_number``)."""
-    return json_number(parse_fields(text, [key]).getField(key), key)
+    """Top-level ``key`` of a JSON object text as a double (see ``json_number``).
+
+    NULL text gives NULL; text that is not one JSON object raises an error.
+    """
+    parsed = parse_fields(text, [key])
+    bad = F.raise_error(F.concat(F.lit("not a JSON object: "), text)).cast("double")
+    return (F.when(text.isNull(), F.lit(None).cast("double"))
+            .when(F.coalesce(parsed_ok(parsed, text), F.lit(False)), json_number(parsed.getField(key), key)).otherwise(bad))
 
 
 def json_string_field(text: Column, key: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import stable_uuid
+from ..session import cut_lineage
 
 USER_COLUMNS = ["id", "user_name", "email", "password"]
 
@@ -23,18 +24,16 @@ def signup_outcomes(decoded: DataFrame, users: DataFrame) -> DataFrame:
     """``request_id, ts, valid, user_name, email, password, outcome`` per sign-up request.
 
     Among valid requests for one email (exact text) the earliest by ``(ts, request_id)``
-    is inserted unless an existing user holds the email. The earliest request per email
-    is a grouped ``min`` (partially aggregated, so one very popular email is no hot spot),
-    joined back on email together with the taken emails.
+    is inserted unless an existing user holds the email. A small table with the earliest
+    request per email, left out if the email is taken, is written once; the requests join
+    to it in a stage of their own, where Spark can split those of a very popular email.
     """
     valid = decoded.where(F.col("valid"))
-    firsts = valid.groupBy("email").agg(F.min(_order_key()).alias("first"))
-    taken = users.select("email").distinct().withColumn("taken", F.lit(True))
-    decided = (valid.join(firsts, "email", "left").join(taken, "email", "left")
-              .withColumn("outcome", F.when(F.col("taken"), "duplicate_email")
-                          .when(_order_key() == F.col("first"), "inserted")
-                          .otherwise("duplicate_email"))
-              .drop("first", "taken"))
+    firsts = cut_lineage(valid.groupBy("email").agg(F.min(_order_key()).alias("first"))
+                         .join(users.select("email"), "email", "left_anti"))
+    decided = (valid.join(firsts, "email", "left")
+               .withColumn("outcome", F.when(_order_key() == F.col("first"), "inserted").otherwise("duplicate_email"))
+               .drop("first"))
     bad = decoded.where(~F.col("valid")).withColumn("outcome", F.lit("bad_request"))
     return decided.unionByName(bad)
 

@@ -60,8 +60,11 @@ def train_and_score(raw: DataFrame, features=FEATURES) -> DataFrame:
     """Fit on labelled rows that are not held out; score the labelled held-out rows."""
     lab = labelled(raw)
     train = lab.where(~is_held_out(F.col("id")))
-    if not train.take(1):
-        # Nothing to learn from: no predictions rather than a guess.
-        return raw.sparkSession.createDataFrame([], "id string, predicted string, p_poisonous double")
+    labels = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(labels) < 2:
+        # One class is all there is to predict; without any, both are equally likely.
+        p = F.lit(labels[0] if labels else 0.5)
+        return lab.where(is_held_out(F.col("id"))).select(
+            "id", F.when(p >= 0.5, "poisonous").otherwise("edible").alias("predicted"), p.alias("p_poisonous"))
     model = fit(train, features)
     return score(model, lab.where(is_held_out(F.col("id"))), features)

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 
 def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` that keeps NULL-key rows out of the shuffle.
+    """``left LEFT JOIN right USING (key)`` for text keys that are often missing in ``left``.
 
-    A NULL key matches nothing, yet a plain outer join still hashes every NULL-key row to
-    one partition: when most rows lack the key (unauthenticated calls, malformed bodies)
-    that partition is a hot spot. Those rows skip the join and get NULL right columns.
+    A NULL key matches nothing, yet an outer join would send all rows without one to the same
+    task. Each gets a key of its own here, which no real key equals, so that they spread.
     """
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    rest = left.where(F.col(key).isNull())
-    fill = {f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields if f.name != key}
-    return matched.unionByName(rest.withColumns(fill) if fill else rest)
+    own = F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
+    return (left.withColumn("_key", F.coalesce(F.col(key), own))
+            .join(right.withColumnRenamed(key, "_key"), "_key", "left").drop("_key"))

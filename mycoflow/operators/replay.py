@@ -11,10 +11,10 @@ previous hit that is legal from the previous hit's status:
              WHERE pos > prev_pos AND next_status(prev_status, event) IS NOT NULL
              GROUP BY recommendation_id  ->  min((ts, request_id, new_status, actor))
 
-Every step is a join plus a grouped ``min`` with map-side partial aggregation: a
-recommendation that draws a tenth of all commands never lands in one task as a list,
-and adaptive execution splits the skewed side of each join. No window, no
-``collect_list``, no Python. With the (at most three) hits per recommendation known,
+The first pass needs no join, since every command carries its recommendation's stored
+state: it is a grouped ``min`` with partial aggregation. The later passes join on the id
+and a salt, with the small state table repeated per salt, and take the ``min`` per salt and
+then per id, so the commands of one busy recommendation are spread over tasks. With the (at most three) hits per recommendation known,
 one more join assigns every command the status it saw and hence its outcome.
 
 The optional ``deaths`` table (``user_id, death``) replays commands interleaved with user
@@ -33,6 +33,8 @@ from ..functions.statuses import STATUSES, TERMINAL, TRANSITIONS, is_event, long
 from ..session import cut_lineage
 from .joins import left_join
 
+#: Tasks that one recommendation's commands are spread over in the later passes.
+SALTS = 8
 OUTCOME_COLUMNS = ["request_id", "recommendation_id", "outcome", "status_after"]
 
 
@@ -87,7 +89,9 @@ def _candidates(c: DataFrame) -> DataFrame:
     ok = (F.col("actor_id").isNotNull() & F.col("valid") & F.col("found") & is_event(F.col("event"))
           & ~_is_sender() & F.col("known")
           & _before(F.col("pos"), F.col("actor_death")))
-    return c.where(ok).select("recommendation_id", "pos", "event", "actor_id")
+    return c.where(ok).select("recommendation_id", "pos", "event", "actor_id", "status0",
+                              F.least("from_death", "to0_death").alias("dead0"),
+                              F.pmod(F.xxhash64("request_id"), F.lit(SALTS)).cast("int").alias("salt"))
 
 
 def replay_hits(c: DataFrame, r: DataFrame, deaths: DataFrame | None = None, transitions: dict | None = None,
@@ -98,17 +102,19 @@ def replay_hits(c: DataFrame, r: DataFrame, deaths: DataFrame | None = None, tra
     passes = longest_path(transitions)
     # A filter over the (already materialised) enriched commands; cheap to re-read.
     cands = _candidates(c)
-    start = r.select("recommendation_id", "from_death", F.col("status0").alias("status"),
-                     F.least("from_death", "to0_death").alias("dead_at"), F.lit(None).cast(_POS).alias("after"))
+    start = r.select("recommendation_id", "from_death")
     hits = []
-    state = start.drop("from_death")
+    waiting = cands.withColumns({"status": F.col("status0"), "dead_at": F.col("dead0"), "after": F.lit(None).cast(_POS)})
     for i in range(passes):
         legal = next_status(F.col("status"), F.col("event"), transitions)
         eligible = (legal.isNotNull() & (F.col("after").isNull() | (F.col("pos") > F.col("after")))
                     & _before(F.col("pos"), F.col("dead_at")))
         hit = F.struct(F.col("pos"), legal.alias("status"), F.col("actor_id").alias("to_user"))
-        found = (cands.join(state, "recommendation_id").where(eligible)
-                 .groupBy("recommendation_id").agg(F.min(hit).alias("hit")))
+        waiting = waiting.where(eligible)
+        if i:
+            waiting = (waiting.groupBy("recommendation_id", "salt").agg(F.min(hit).alias("hit")))
+            hit = F.col("hit")
+        found = waiting.groupBy("recommendation_id").agg(F.min(hit).alias("hit"))
         if checkpoint:
             found = cut_lineage(found)
         hits.append(found.withColumnRenamed("hit", f"hit{i + 1}"))
@@ -120,7 +126,9 @@ def replay_hits(c: DataFrame, r: DataFrame, deaths: DataFrame | None = None, tra
         nxt = nxt.withColumn("_to", F.col("hit.to_user"))
         nxt = _with_death(nxt, deaths, "_to", "_to_death")
         state = nxt.select("recommendation_id", F.col("hit.status").alias("status"),
-                           F.least("from_death", "_to_death").alias("dead_at"), F.col("hit.pos").alias("after"))
+                           F.least("from_death", "_to_death").alias("dead_at"), F.col("hit.pos").alias("after"),
+                           F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+        waiting = cands.join(state, ["recommendation_id", "salt"])
     out = hits[0]
     for h in hits[1:]:
         out = out.join(h, "recommendation_id", "left")

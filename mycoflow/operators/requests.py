@@ -38,7 +38,7 @@ def decode_signups(signups: DataFrame, keep_raw: bool = False) -> DataFrame:
     the stored body, with ``keep_raw``)."""
     keys = ["userName", "email", "password"]
     p = parse_fields(F.col("body"), keys)
-    valid = parsed_ok(p)
+    valid = parsed_ok(p, F.col("body"))
     for k in keys:
         valid = valid & is_json_string(p.getField(k))
     valid = F.coalesce(valid, F.lit(False))
@@ -52,7 +52,7 @@ def decode_proposals(proposals: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``request_id, ts, actor_id, valid, from_user_id, mushroom_id, note`` per request."""
     p = parse_fields(F.col("body"), ["fromUserId", "mushroomId", "note"])
     frm, mush, note = p.getField("fromUserId"), p.getField("mushroomId"), p.getField("note")
-    valid = F.coalesce(parsed_ok(p) & is_json_string(frm) & is_uuid(json_string(frm))
+    valid = F.coalesce(parsed_ok(p, F.col("body")) & is_json_string(frm) & is_uuid(json_string(frm))
                        & is_json_string(mush) & is_uuid(json_string(mush)) & _optional_string(note),
                        F.lit(False))
     return dedupe_requests(proposals).select(
@@ -66,7 +66,7 @@ def decode_commands(commands: DataFrame, keep_raw: bool = False) -> DataFrame:
     """``request_id, ts, actor_id, valid, recommendation_id, event`` per request."""
     p = parse_fields(F.col("body"), ["recommendationId", "event"])
     rec, event = p.getField("recommendationId"), p.getField("event")
-    valid = F.coalesce(parsed_ok(p) & is_json_string(rec) & is_uuid(json_string(rec)) & is_json_string(event),
+    valid = F.coalesce(parsed_ok(p, F.col("body")) & is_json_string(rec) & is_uuid(json_string(rec)) & is_json_string(event),
                        F.lit(False))
     return dedupe_requests(commands).select(
         "request_id", "ts", "actor_id", valid.alias("valid"),

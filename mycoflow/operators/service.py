@@ -40,8 +40,11 @@ def deaths_of(deletion_outcomes: DataFrame) -> DataFrame:
 def signups_with_deaths(decoded: DataFrame, users: DataFrame, deaths: DataFrame) -> DataFrame:
     """Sign-up outcomes when accounts deleted earlier free their email."""
     pos = rp.position()
+    # Several users may hold one email; it is free only after the last of them is deleted.
     holder = (users.select("id", "email").join(deaths.withColumnRenamed("user_id", "id"), "id", "left")
-              .select("email", F.lit(True).alias("held"), F.col("death").alias("freed_at")))
+              .groupBy("email").agg(F.lit(True).alias("held"), F.count(F.when(F.col("death").isNull(), 1)).alias("alive"),
+                                    F.max("death").alias("last"))
+              .select("email", "held", F.when(F.col("alive") == 0, F.col("last")).alias("freed_at")))
     valid = decoded.where(F.col("valid")).join(holder, "email", "left")
     open_ = F.col("held").isNull() | (F.col("freed_at").isNotNull() & (pos > F.col("freed_at")))
     firsts = (valid.where(open_).groupBy("email").agg(F.min(pos).alias("first")))

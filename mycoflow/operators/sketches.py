@@ -1,9 +1,7 @@
-"""Approximate aggregates: distinct counts per day and heavy hitters from mergeable summaries."""
+"""Distinct callers per day from mergeable sketches, and the most frequent keys."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,43 +21,12 @@ def daily_distinct(df: DataFrame, ts: str, key: str, name: str, rsd: float = 0.0
             .agg(F.approx_count_distinct(key, rsd).cast("double").alias(name)))
 
 
-def _summarise(counters: int):
-    def run(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        total = int(counts.sum())
-        # Keep the top counters and subtract the first dropped count from each: every
-        # estimate is then at most the true count and short by at most total/(counters+1).
-        cut = int(counts.iloc[counters]) if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"key": kept.index.astype(object), "n": kept.values.astype(np.int64),
-                            "total": np.int64(0)})
-        yield pd.DataFrame({"key": [None], "n": [np.int64(0)], "total": [np.int64(total)]})
-    return run
+def heavy_hitters(df: DataFrame, key: str, name: str, threshold: float = 0.0075) -> DataFrame:
+    """Keys holding at least ``threshold`` of all rows, with their share.
 
-
-def heavy_hitters(df: DataFrame, key: str, name: str, counters: int = 2000, threshold: float = 0.0075) -> DataFrame:
-    """Keys holding at least about ``threshold`` of all rows, with their estimated share.
-
-    Each partition reduces its rows to a bounded summary (its top ``counters`` keys, with
-    counts lowered by the first count left out), the summaries are summed per key, and
-    the grand total rides along in the same pass. An estimate undershoots the true share
-    by at most ``1/(counters+1)``; keys whose estimate reaches ``threshold`` are reported.
+    A grouped count with partial aggregation: a very frequent key costs one row per task.
     """
-    summary = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _summarise(counters), "key string, n long, total long")
-    # The merged summaries are bounded (at most ``counters`` keys per partition); they are
-    # materialised once, the grand total is read as one number, and the shares follow.
-    merged = cut_lineage(summary.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    grand = merged.where(F.col("key").isNull()).agg(F.sum("total")).first()[0] or 0
-    if grand == 0:
-        return merged.where(F.lit(False)).select(F.col("key").alias(key), F.lit(0.0).alias(name))
-    return (merged.where(F.col("key").isNotNull())
-            .select(F.col("key").alias(key), (F.col("n") / F.lit(float(grand))).alias(name))
+    counts = cut_lineage(df.groupBy(key).agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    return (counts.where(F.col(key).isNotNull()).select(key, (F.col("n") / F.lit(float(total))).alias(name))
             .where(F.col(name) >= threshold))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import seconds_between, utc_date
 from ..functions.ids import stable_uuid
 from ..functions.statuses import status_kind
+from ..session import cut_lineage
 from .joins import left_join
 
 REC_COLUMNS = ["id", "from_user_id", "to_user_id", "mushroom_id", "status", "note", "created_at", "updated_at"]
@@ -31,11 +32,11 @@ def proposal_outcomes(decoded: DataFrame, users: DataFrame) -> DataFrame:
 
 def created_recommendations(outcomes: DataFrame) -> DataFrame:
     """One pending recommendation per created proposal, with a stable generated id."""
-    return (outcomes.where(F.col("outcome") == "created")
-            .select(stable_uuid("recommendation", F.col("request_id")).alias("id"),
-                    F.col("actor_id").alias("from_user_id"), F.lit(None).cast("string").alias("to_user_id"),
-                    "mushroom_id", F.lit("pending").alias("status"), "note",
-                    F.col("ts").alias("created_at"), F.col("ts").alias("updated_at")))
+    asked = outcomes.where(F.col("outcome") == "created").select(
+        "request_id", F.col("actor_id").alias("from_user_id"), "mushroom_id", "note", "ts")
+    return fill_defaults(asked, {
+        "id": "generated_id", "to_user_id": F.lit(None).cast("string"), "status": "pending",
+        "created_at": F.col("ts"), "updated_at": F.col("ts")}, kind="recommendation").select(*REC_COLUMNS)
 
 
 def creation_history(created: DataFrame) -> DataFrame:
@@ -158,27 +159,42 @@ def compare_and_set(recs: DataFrame, updates: DataFrame) -> tuple[DataFrame, Dat
     """Apply ``updates`` (``id, expected_status, status, to_user_id``) where the id and the
     expected status both match; return ``(new_snapshot, update_results)``.
 
-    At most one update per id is taken (the first by ``(ts, request_id)`` when present,
-    else by ``status``); ``update_results`` has ``applied`` or ``stale`` per update row.
+    One update per id is taken: the first by ``(ts, request_id)`` as far as present, then by its
+    other values. ``update_results`` has ``applied`` or ``stale`` per update row; of rows equal in
+    all these values one is applied.
     """
-    order = [c for c in ("ts", "request_id") if c in updates.columns] or ["status"]
-    first = (updates.groupBy("id").agg(F.min(F.struct(*order, "expected_status", "status", "to_user_id")).alias("u"))
-             .select("id", F.col("u.expected_status").alias("expected_status"),
-                     F.col("u.status").alias("_new_status"), F.col("u.to_user_id").alias("_new_to")))
-    j = recs.join(first, "id", "left")
-    hit = F.coalesce(F.col("status") == F.col("expected_status"), F.lit(False))
-    snap = j.select(*[F.when(hit, F.col("_new_status")).otherwise(F.col("status")).alias("status") if c == "status"
-                      else F.when(hit, F.col("_new_to")).otherwise(F.col("to_user_id")).alias("to_user_id")
-                      if c == "to_user_id" else F.col(c) for c in recs.columns])
-    taken = (first.join(recs.select("id", F.col("status").alias("_cur")), "id", "left")
-             .select("id", "expected_status", F.coalesce(F.col("_cur") == F.col("expected_status"), F.lit(False))
-                     .alias("_ok")))
-    results = (updates.join(taken, ["id", "expected_status"], "left")
-               .withColumn("result", F.when(F.coalesce(F.col("_ok"), F.lit(False)), "applied").otherwise("stale"))
-               .drop("_ok"))
+    order = [c for c in ("ts", "request_id") if c in updates.columns]
+    key = F.struct(*order, "expected_status", "status", "to_user_id")
+    numbered = updates.withColumn("_row", F.monotonically_increasing_id()).withColumn("_key", key)
+    numbered = cut_lineage(numbered)  # the row numbers must stay the same for both results
+    first = numbered.groupBy("id").agg(F.min(F.struct("_key", "_row")).alias("_u"))
+    taken = (first.join(recs.select("id", F.col("status").alias("_now")), "id")
+             .where(F.col("_now") == F.col("_u._key.expected_status")).select("id", "_u"))
+    taken = cut_lineage(taken)
+    hit = F.col("_u").isNotNull()
+    changed = {c: F.when(hit, F.col(f"_u._key.{c}")).otherwise(F.col(c)) for c in ("status", "to_user_id")}
+    snap = recs.join(taken, "id", "left").select(*(changed[c].alias(c) if c in changed else F.col(c) for c in recs.columns))
+    results = (numbered.join(taken.select(F.col("_u._row").alias("_row"), F.lit("applied").alias("result")), "_row", "left")
+               .withColumn("result", F.coalesce("result", F.lit("stale"))).select(*updates.columns, "result"))
     return snap, results
 
 
+def expiry_updates(recs: DataFrame, history: DataFrame, days: int) -> DataFrame:
+    """Guarded updates that expire what has been pending without activity for ``days`` days.
+
+    ``ts`` is the latest time in the history, from which idle time is measured. The recipient
+    stays, since no user acts. An empty history gives no update.
+    """
+    now = history.agg(F.max("created_at")).first()[0]
+    if now is None:
+        now_idle = recs.where(F.lit(False)).select("id")
+    else:
+        now_idle = stale_pending(recs, history, days, now).select("id")
+    return (recs.join(now_idle, "id", "left_semi")
+            .select("id", F.lit("pending").alias("expected_status"), F.lit("expired").alias("status"), "to_user_id",
+                    F.lit(now).cast("timestamp").alias("ts")))
+
+
 def stale_pending(recs: DataFrame, history: DataFrame, days: int, now) -> DataFrame:
     """Pending recommendations whose last history entry (or creation, without history) is
     at least ``days`` days before ``now``: candidates for a bulk ``expire``."""

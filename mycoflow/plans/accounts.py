@@ -11,7 +11,7 @@ from ..operators.constraints import audit
 from ..operators.paging import page
 from ..operators.records import user_docs
 from ..operators.workflow import REC_COLUMNS, HISTORY_COLUMNS
-from ..session import fresh_path, job_path
+from ..session import fresh_path
 from ..sources import read_table, write_new_snapshot, write_text_records
 
 
@@ -23,7 +23,7 @@ def user_page(spark: SparkSession, data_dir: str, limit: int = 10, offset: int =
 def user_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user in the public JSON shape, written as text records."""
     docs = user_docs(read_table(spark, data_dir, "users"))
-    back = write_text_records(docs, "doc", job_path(spark, "exports", "user_json"))
+    back = write_text_records(docs, "doc", fresh_path(spark, "exports", "user_json"))
     return back.select(F.get_json_object("doc", "$.id").alias("id"), "doc")
 
 

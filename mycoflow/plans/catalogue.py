@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..operators import catalogue as cat
 from ..operators.paging import page
 from ..operators.records import mushroom_docs
-from ..session import job_path
+from ..session import fresh_path, input_key, job_path
 from ..sources import (preview_table, publish_table, read_jdbc, read_snapshot, read_table, write_snapshot,
                        write_text_records)
 
@@ -98,13 +98,13 @@ def refresh_from_config(spark: SparkSession, config: PipelineConfig) -> DataFram
 def bronze_ingest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Land the whole raw catalogue as a date-partitioned Parquet folder."""
     return load_bronze(read_table(spark, data_dir, "mushroom", declared=False),
-                       job_path(spark, "catalogue", "bronze"), as_of)
+                       job_path(spark, "catalogue", "bronze", input_key(data_dir)), as_of)
 
 
 def catalogue_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Bronze then silver, one run date, one bronze location; safe to rerun."""
     return run_pipeline(spark, read_table(spark, data_dir, "mushroom", declared=False),
-                        job_path(spark, "catalogue", "bronze"), SILVER_TABLE, as_of,
+                        job_path(spark, "catalogue", "bronze", input_key(data_dir)), SILVER_TABLE, as_of,
                         location=job_path(spark, "warehouse"))
 
 
@@ -155,7 +155,7 @@ def mushroom_page(spark: SparkSession, data_dir: str, limit: int = 10, offset: i
 def mushroom_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue row in its public JSON shape, written as text records."""
     docs = mushroom_docs(read_table(spark, data_dir, "mushroom"))
-    back = write_text_records(docs, "doc", job_path(spark, "exports", "mushroom_json"))
+    back = write_text_records(docs, "doc", fresh_path(spark, "exports", "mushroom_json"))
     return back.select(F.get_json_object("doc", "$.id").alias("id"), "doc")
 
 

@@ -11,8 +11,8 @@ from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import sketches
 from ..operators.workflow import HISTORY_COLUMNS, REC_COLUMNS
-from ..session import cut_lineage, fresh_path, input_key, job_path, lineage_scope
-from ..sources import append_new_rows, read_table, write_new_snapshot, write_snapshot
+from ..session import cut_lineage, fresh_path, lineage_scope
+from ..sources import extend_table, read_table, write_new_snapshot, write_snapshot
 
 
 def _replay_commands(spark: SparkSession, data_dir: str):
@@ -43,13 +43,12 @@ def command_replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def command_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History plus one row per applied command, appended to a history table kept per
-    input; ids are stable, so a rerun appends no second copy."""
+    """History plus one row per applied command, written to a new location; ids are stable,
+    so a rerun on the result adds no second copy."""
     with lineage_scope(spark):
         new = rp.applied_history(replay_outcome_table(spark, data_dir))
-        path = job_path(spark, "history", "commands", input_key(data_dir))
-        return append_new_rows(new, path, "id", read_table(spark, data_dir, "events_recommendation")) \
-            .select(*HISTORY_COLUMNS)
+        history = read_table(spark, data_dir, "events_recommendation").select(*HISTORY_COLUMNS)
+        return extend_table(history, new, fresh_path(spark, "history"))
 
 
 def daily_command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def busiest_recommendations(spark: SparkSession, data_dir: str, n: int = 20) ->
 
 
 def approx_heavy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations drawing an outsized share of valid commands, from mergeable summaries."""
+    """Recommendations drawing an outsized share of valid commands."""
     decoded = rq.decode_commands(read_table(spark, data_dir, "commands")).where(F.col("valid"))
     return sketches.heavy_hitters(decoded, "recommendation_id", "estimated_share")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import requests as rq
-from ..session import cut_lineage, job_path
+from ..session import cut_lineage, fresh_path
 from ..sources import read_table, write_snapshot
 
 
@@ -16,7 +16,7 @@ def _read_logs(spark: SparkSession, data_dir: str, names=rq.LOGS) -> dict[str, D
 def _decode_with_quarantine(spark, data_dir, name) -> DataFrame:
     # Decode once (keeping the stored text), set the malformed rows aside, return the rest.
     decoded = cut_lineage(rq.DECODERS[name](read_table(spark, data_dir, name), keep_raw=True))
-    write_snapshot(rq.quarantined(name, decoded), job_path(spark, "quarantine", name))
+    write_snapshot(rq.quarantined(name, decoded), fresh_path(spark, "quarantine", name))
     return decoded.drop("raw")
 
 
@@ -37,7 +37,7 @@ def command_requests_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed request across all four logs, written to its own folder."""
-    path = job_path(spark, "quarantine", "all")
+    path = fresh_path(spark, "quarantine", "all")
     rows = rq.quarantine(_read_logs(spark, data_dir))
     write_snapshot(rows, path, "log_name")
     return spark.read.schema(rows.schema).parquet(path).select("log_name", "request_id", "ts", "raw")
@@ -50,7 +50,7 @@ def duplicate_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def command_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw command log, one copy per request, partitioned by UTC day."""
-    path = job_path(spark, "landing", "commands")
+    path = fresh_path(spark, "landing", "commands")
     landed = rq.land_log(read_table(spark, data_dir, "commands"))
     write_snapshot(landed, path, "ts_date")
     return spark.read.schema(landed.schema).parquet(path).select("request_id", "ts", "actor_id", "body", "ts_date")

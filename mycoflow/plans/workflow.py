@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.codes import decode
+from ..functions.ids import stable_uuid
 from ..operators import records as rc
 from ..operators import requests as rq
 from ..operators import workflow as wf
-from ..session import fresh_path, input_key, job_path
-from ..sources import append_new_rows, read_table, write_new_snapshot
+from ..session import fresh_path
+from ..sources import extend_table, read_table, write_new_snapshot
 
 
 def _proposals(spark, data_dir):
@@ -32,12 +33,11 @@ def recommendations_after_proposals(spark: SparkSession, data_dir: str) -> DataF
 
 
 def history_after_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History plus the first pending row of each new recommendation, appended to a
-    history table kept per input (stable ids: a rerun appends nothing)."""
+    """History plus the first pending row of each new recommendation, written to a new
+    location; ids are stable, so a rerun on the result adds no second copy."""
     new = wf.creation_history(wf.created_recommendations(_proposals(spark, data_dir)))
-    path = job_path(spark, "history", "proposals", input_key(data_dir))
-    return append_new_rows(new, path, "id", read_table(spark, data_dir, "events_recommendation")) \
-        .select(*wf.HISTORY_COLUMNS)
+    history = read_table(spark, data_dir, "events_recommendation").select(*wf.HISTORY_COLUMNS)
+    return extend_table(history, new, fresh_path(spark, "history"))
 
 
 def recommendation_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +139,24 @@ def mushroom_class_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("acceptance_rate", F.when(total > 0, F.col("accepted") / total).cast("double"))
 
 
+def stale_recommendation_expiry(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Nightly maintenance: expire what has been pending without activity for ``days`` days.
+
+    Writes the new snapshot (returned) and the history with one row per expired recommendation
+    side by side to a new location. A recommendation changes only if it is still pending, and its
+    history id is stable, so running the job on its own results changes nothing.
+    """
+    recs = read_table(spark, data_dir, "recommendations").select(*wf.REC_COLUMNS)
+    history = read_table(spark, data_dir, "events_recommendation").select(*wf.HISTORY_COLUMNS)
+    snapshot, results = wf.compare_and_set(recs, wf.expiry_updates(recs, history, days))
+    expired = results.where("result = 'applied'").select(
+        stable_uuid("history:expiry", F.col("id")).alias("id"), F.col("id").alias("recommendation_id"),
+        F.lit("expired").alias("status"), F.col("ts").alias("created_at"))
+    root = fresh_path(spark, "expiry")
+    extend_table(history, expired, f"{root}/events_recommendation.parquet")
+    return write_new_snapshot(snapshot, f"{root}/recommendations.parquet")
+
+
 def recommendation_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation week: recommendations created and how many reached each later status."""
     return wf.weekly_funnel(read_table(spark, data_dir, "recommendations"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -61,8 +62,8 @@ def job_path(spark: SparkSession, *parts: str) -> str:
 
 
 def input_key(path: str) -> str:
-    """Short stable key of an input location and of this library's version, so state kept
-    per input (stream checkpoints, appended history) never mixes inputs or versions."""
+    """Short stable key of an input location and of this library's version, so tables kept
+    per input never mix inputs or versions."""
     import hashlib
 
     from . import __version__
@@ -74,7 +75,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_path(spark, *parts, uuid.uuid4().hex)
 
 
-_SCOPES: list[list[str]] = []
+class _Scopes(threading.local):
+    """The clean-up lists of the open scopes, for each thread its own."""
+
+    def __init__(self):
+        self.open: list[list[str]] = []
+
+
+_SCOPES = _Scopes()
 
 
 @contextmanager
@@ -85,11 +93,11 @@ def lineage_scope(spark: SparkSession):
     Nothing else is ever removed.
     """
     made: list[str] = []
-    _SCOPES.append(made)
+    _SCOPES.open.append(made)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _SCOPES.open.pop()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
@@ -108,8 +116,8 @@ def cut_lineage(df):
     # Grouped per application: the whole folder can go once the application has ended.
     path = job_path(spark, "_lineage", spark.sparkContext.applicationId, uuid.uuid4().hex)
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    if _SCOPES.open:
+        _SCOPES.open[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

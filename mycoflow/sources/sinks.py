@@ -1,4 +1,4 @@
-"""Writers: partitioned snapshots, catalog tables, text records and append-only tables."""
+"""Writers: partitioned snapshots, catalog tables, text records and growing tables."""
 
 from __future__ import annotations
 
@@ -25,25 +25,14 @@ def write_new_snapshot(df: DataFrame, path: str, partition_by: str | list[str] |
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table (the history tables only ever grow)."""
-    df.write.mode("append").parquet(path)
+def extend_table(current: DataFrame, new: DataFrame, path: str, key: str = "id") -> DataFrame:
+    """``current`` plus the rows of ``new`` whose ``key`` it lacks, written to a fresh ``path``.
 
-
-def append_new_rows(df: DataFrame, path: str, key: str = "id", base: DataFrame | None = None) -> DataFrame:
-    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks; return the table.
-
-    When the table does not exist yet it starts as ``base``. Rows carry stable ids, so a
-    rerun finds them present and appends nothing.
+    Nothing but the two tables decides the result. New rows carry stable ids, so extending the
+    result again with the same rows adds no second copy.
     """
-    from ..session import path_exists
-    spark = df.sparkSession
-    if not path_exists(spark, path):
-        (base if base is not None else df.limit(0)).select(*df.columns).write.mode("overwrite").parquet(path)
-    current = spark.read.schema(df.schema).parquet(path)
-    fresh = df.join(current.select(key), key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    added = new.join(current.select(key), key, "left_anti").select(*current.columns)
+    return write_new_snapshot(current.unionByName(added), path)
 
 
 def _quote(name: str) -> str:

@@ -9,6 +9,11 @@ from pyspark.sql import types as T
 from ..session import path_exists
 from ..sources.tables import SCHEMAS
 
+#: Request ids seen so far are kept on the executors' disks, not in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                     glob: str | None = None) -> DataFrame:
@@ -49,9 +54,40 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, before: in
     return df.where(F.col("epoch") < before) if before is not None else df
 
 
+#: After so many micro-batches the rows of all earlier ones are merged.
+COMPACT_EVERY = 20
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[str], before: int) -> DataFrame:
+    """The latest row per ``key`` of all epochs before ``before``, with ``epoch``.
+
+    Latest is by epoch, then ``order``. Every COMPACT_EVERY epochs the result is written beside
+    the epochs, so that a late micro-batch reads that table and a few epochs, not all of them.
+    """
+    done = before // COMPACT_EVERY * COMPACT_EVERY
+    merged = f"{root}_merged/before={done}"
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    names = [f.name for f in full.fields if f.name != key]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        row = F.struct("epoch", *order, *(n for n in names if n != "epoch" and n not in order))
+        return rows.groupBy(key).agg(F.max(row).alias("r")).select(key, "r.*").select(*full.names)
+
+    recent = read_epochs(spark, root, schema, before)
+    if not done:
+        return latest(recent)
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        latest(read_latest(spark, root, schema, key, order, done - 1).unionByName(
+            read_epochs(spark, root, schema, done).where(F.col("epoch") == done - 1))).write.mode("overwrite").parquet(merged)
+    return latest(spark.read.schema(full).parquet(merged).unionByName(recent.where(F.col("epoch") >= done)))
+
+
 def run_stream(df: DataFrame, handler, checkpoint: str, output_mode: str = "append",
                trigger: dict | None = None):
     """Run ``handler(batch, epoch)`` per micro-batch; by default until the input is drained."""
+    conf = df.sparkSession.conf
+    if conf.get(STATE_STORE, None) in (None, HEAP_STORE):
+        conf.set(STATE_STORE, DISK_STORE)
     w = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(**(trigger or {"availableNow": True}))

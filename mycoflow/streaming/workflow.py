@@ -11,7 +11,7 @@ from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import workflow as wf
 from ..session import cut_lineage
-from .common import read_epochs, run_stream, write_epoch
+from .common import read_epochs, read_latest, run_stream, write_epoch
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -28,14 +28,8 @@ HISTORY_SCHEMA = T.StructType([
 
 
 def current_recommendations(recs: DataFrame, applied: DataFrame) -> DataFrame:
-    """The snapshot with each recommendation's latest applied state laid over it.
-
-    Latest means latest to arrive: a later micro-batch wins over an earlier one, and
-    within a batch the ``(ts, request_id)`` order decides.
-    """
-    last = (applied.groupBy("recommendation_id")
-            .agg(F.max(F.struct("epoch", "ts", "request_id", "status", "to_user_id")).alias("last"))
-            .withColumnRenamed("recommendation_id", "id"))
+    """The snapshot with each recommendation's latest applied state (one row each) laid over it."""
+    last = applied.select(F.col("recommendation_id").alias("id"), F.struct("status", "to_user_id").alias("last"))
     j = recs.join(last, "id", "left")
     return j.select("id", "from_user_id",
                     F.when(F.col("last").isNotNull(), F.col("last.to_user_id")).otherwise(F.col("to_user_id")).alias("to_user_id"),
@@ -59,11 +53,12 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
         # current state is materialised once, so the replay joins against a small table.
         touched = decoded.where(F.col("recommendation_id").isNotNull()).select(
             F.col("recommendation_id").alias("id")).distinct()
-        applied = read_epochs(spark, f"{root}/applied", APPLIED_SCHEMA, before=epoch).join(
+        # A later micro-batch wins over an earlier one; within one, (ts, request_id) decides.
+        applied = read_latest(spark, f"{root}/applied", APPLIED_SCHEMA, "recommendation_id", ["ts", "request_id"], epoch).join(
             touched.withColumnRenamed("id", "recommendation_id"), "recommendation_id", "left_semi")
         state = cut_lineage(current_recommendations(recs.join(touched, "id", "left_semi"), applied))
         actors = decoded.where(F.col("actor_id").isNotNull()).select(F.col("actor_id").alias("id")).distinct()
-        out, _, _ = rp.replay(decoded, state, users.join(actors, "id", "left_semi"), checkpoint=False)
+        out, _, _ = rp.replay(decoded, state, users.join(actors, "id", "left_semi"))
         write_epoch(out, f"{root}/outcomes", epoch)
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{root}/outcomes/epoch={epoch}")
         hits = done.where(F.col("outcome") == "applied")

@@ -31,18 +31,6 @@ def _numpy_pca(rows, features, k):
     return cols, np.array(comps), vals[order] / vals.clip(min=0).sum(), xc @ np.array(comps).T
 
 
-def test_pca_line(spark):
-    df = spark.createDataFrame([("a", 1.0, 2.0), ("b", 2.0, 4.0), ("c", 3.0, 6.0)], "id string, x double, y double")
-    # Numeric inputs: centre and decompose by hand to check the sign and ratio rules.
-    x = np.array([[1, 2], [2, 4], [3, 6]], dtype=float)
-    xc = x - x.mean(axis=0)
-    vals, vecs = np.linalg.eigh(xc.T @ xc / 2)
-    v = vecs[:, -1] * np.sign(vecs[np.argmax(np.abs(vecs[:, -1])), -1])
-    assert np.allclose(v, np.array([1, 2]) / np.sqrt(5))
-    assert np.allclose(xc @ v, [-np.sqrt(5), 0, np.sqrt(5)])
-    assert df.count() == 3
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_pca_matches_numpy(spark, data_root, folder):
     d = str(data_root / folder)
@@ -80,14 +68,11 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert exact[k] >= 0.005 and abs(est - exact[k]) <= 0.005
 
 
-def test_heavy_hitters_small_summaries(spark):
-    # Forty partitions and a summary of only 5 counters each: estimates still within bounds.
-    rows = [("hot",)] * 3000 + [(f"k{i % 300}",) for i in range(6000)] + [("warm",)] * 600
+def test_heavy_hitters_are_exact(spark):
+    rows = [("hot",)] * 3000 + [(f"k{i % 300}",) for i in range(6000)] + [("warm",)] * 600 + [(None,)] * 400
     df = spark.createDataFrame(rows, "k string").repartition(40)
-    got = {r["k"]: r["s"] for r in sketches.heavy_hitters(df, "k", "s", counters=200, threshold=0.0075).collect()}
-    total = len(rows)
-    assert abs(got["hot"] - 3000 / total) <= 0.005 and abs(got["warm"] - 600 / total) <= 0.005
-    assert all(k in ("hot", "warm") for k in got)
+    got = {r["k"]: r["s"] for r in sketches.heavy_hitters(df, "k", "s").collect()}
+    assert got == {"hot": 0.3, "warm": 0.06}
 
 
 def test_daily_active_actors_within_five_percent(spark, sf001):
