@@ -42,6 +42,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "deletions": _schema("request_id bigint, ts timestamp, user_id string"),
     "proposals": _schema("request_id bigint, ts timestamp, actor_id string, body string"),
     "commands": _schema("request_id bigint, ts timestamp, actor_id string, body string"),
+    "specimen_identifications": _schema("specimen_id string, mushroom_id string"),
+    "command_attempts": _schema("attempt_id bigint, request_id bigint, client_id bigint, sent_at timestamp"),
 }
 
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ("mushroom", "specimens", "users", "recommendations", "events_recommendation",
-          "signups", "deletions", "proposals", "commands")
+          "signups", "deletions", "proposals", "commands", "specimen_identifications", "command_attempts")
 
 
 def duck(data_dir: str):
