@@ -65,7 +65,7 @@ def _filter(shingles: DataFrame) -> tuple[Column, int]:
     filled = (distinct.select(F.explode(F.array(*_slots(F.col("shingle"), bits))).alias("slot"))
               .groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")))
     table = [0] * (bits // 64)
-    for row in filled.toLocalIterator():
+    for row in filled.collect():
         table[row["word"]] = row["bits"]
     return F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "array<long>"), bits
 
