@@ -1,7 +1,7 @@
 """Constraint audit: rows of the operational tables that break a declared rule.
 
-Each rule is a filter, a grouped count or an anti-join; their results are unioned.
-Foreign keys are checked with ``left_anti`` equi-joins (NULL passes), never row by row.
+The rules that concern one row are all checked in one pass over its table; each key takes a
+grouped count and each reference an anti-join. Their results are unioned. Foreign keys are checked with ``left_anti`` equi-joins (NULL passes), never row by row.
 """
 
 from __future__ import annotations
@@ -43,16 +43,25 @@ def _hit(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
+def _row_rules(df: DataFrame, table: str, r: TableRules) -> DataFrame:
+    """Violations that show in a single row, found in one scan."""
+    broken = [(F.col(c).isNull(), "not_null", c) for c in r.not_null]
+    broken += [(F.char_length(F.col(c)) > n, "length", c) for c, n in r.max_length.items()]
+    broken += [(F.col(a) == F.col(b), "check", a) for a, b in r.different]
+    found = F.array_compact(F.array(*(F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                                      for bad, rule, c in broken)))
+    return df.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                     F.explode(found).alias("v")).select("table_name", "row_id", "v.rule", "v.column_name")
+
+
 def audit(tables: dict[str, DataFrame], rules: dict[str, TableRules] | None = None) -> DataFrame:
     """``table_name, row_id, rule, column_name`` for every violation, each listed once."""
     rules = rules or DEFAULT_RULES
     parts = []
     for name, r in rules.items():
         df = tables[name]
-        for c in r.not_null:
-            parts.append(_hit(df.where(F.col(c).isNull()), name, "not_null", c))
-        for c, n in r.max_length.items():
-            parts.append(_hit(df.where(F.char_length(F.col(c)) > n), name, "length", c))
+        if r.not_null or r.max_length or r.different:
+            parts.append(_row_rules(df, name, r))
         if r.primary_key:
             k = r.primary_key
             dup = df.groupBy(k).count().where(F.col("count") >= 2).select(k)
@@ -64,6 +73,4 @@ def audit(tables: dict[str, DataFrame], rules: dict[str, TableRules] | None = No
             keys = tables[parent].select(F.col(pc).alias(c)).where(F.col(c).isNotNull()).distinct()
             orphans = df.where(F.col(c).isNotNull()).join(keys, c, "left_anti")
             parts.append(_hit(orphans, name, "foreign_key", c))
-        for a, b in r.different:
-            parts.append(_hit(df.where(F.col(a) == F.col(b)), name, "check", a))
     return reduce(DataFrame.unionByName, parts).distinct()

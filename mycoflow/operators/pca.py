@@ -56,24 +56,22 @@ def fit(rows: DataFrame, features=DEFAULT_FEATURES, k: int = 2) -> TraitPCA:
     """Fit the components from the used rows (see ``trait_rows``)."""
     features = list(features)
     ind = rows.select(_indicator(features).alias("ind"))
-    levels = (rows.select(F.explode(F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("f"),
-                                                  F.array(*[F.col(f) for f in features]).alias("v"))).alias("p"))
-              .select("p.f", "p.v").distinct().collect())
-    order = {f: i for i, f in enumerate(features)}
-    levels = sorted(((r["f"], r["v"]) for r in levels), key=lambda fv: (order[fv[0]], fv[1].encode("utf-8")))
-    columns = [f"{f}={v}" for f, v in levels]
-    index = {c: i for i, c in enumerate(columns)}
-    d = len(columns)
     pairs = (ind.select(F.explode(F.col("ind")).alias("a"), F.col("ind"))
              .select("a", F.explode("ind").alias("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).collect())
+    # Every level that occurs is paired with itself, so one pass gives levels and counts.
+    levels = {r["a"].partition("=")[::2] for r in pairs}
+    columns = [f"{f}={v}" for f, v in sorted(levels, key=lambda fv: (features.index(fv[0]), fv[1].encode("utf-8")))]
+    index = {c: i for i, c in enumerate(columns)}
+    d = len(columns)
     co = np.zeros((d, d))
     for r in pairs:
         co[index[r["a"]], index[r["b"]]] = r["n"]
     n = float(np.trace(co) / max(len(features), 1)) if d else 0.0
     if n < 2:
-        # Fewer than two used rows: no variance to decompose.
-        return TraitPCA(features, columns, np.zeros(d), np.zeros((0, d)), np.zeros(0), int(n))
+        # Fewer than two used rows: no variance to decompose, so all loadings are zero.
+        size = min(k, d)
+        return TraitPCA(features, columns, np.diag(co), np.zeros((size, d)), np.zeros(size), int(n))
     mean = np.diag(co) / n
     cov = (co - n * np.outer(mean, mean)) / max(n - 1.0, 1.0)
     vals, vecs = np.linalg.eigh(cov)
