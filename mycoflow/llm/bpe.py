@@ -15,7 +15,7 @@ import re
 import unicodedata
 import uuid
 from collections import Counter
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ MEMO_WORDS = 500_000
 SHORT_WORDS = (8, 16, 32)
 #: Texts made of characters below this one are split here; the rest by the tokenizers library.
 PLAIN_LIMIT = 0x180
+#: White space to Python, but not to the tokenizer.
+ODD_SPACES = "\x1c\x1d\x1e\x1f"
 
 
 def byte_letters() -> list[str]:
@@ -72,8 +74,7 @@ class WordBpe:
         self.library = Tokenizer.from_str(content)
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         letter, digit = _of_kind("L"), _of_kind("N")
-        self.words = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{digit}]|[^\s{letter}{digit}]+")
-        self.control = re.compile(r"[\x1c-\x1f]")
+        self.words = re.compile(rf"[{letter}]+|[{digit}]|'s|'t|'re|'ve|'m|'ll|'d|[^\s{letter}{digit}]+")
         self.odd = re.compile(rf"[^\x00-\x1b\x20-{chr(PLAIN_LIMIT - 1)}]")
 
     def split(self, text: str) -> list[str]:
@@ -83,7 +84,7 @@ class WordBpe:
         return [w for part in self.cut.split(text) for w in ([part] if part in self.special else self._split(part))]
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() and not self.control.search(text) or self.odd.search(text) is None:
+        if text.isascii() and not any(c in text for c in ODD_SPACES) or self.odd.search(text) is None:
             return self.words.findall(text.lower())
         clean = self.library.normalizer.normalize_str(text)
         back = {c: b for b, c in enumerate(self.letters)}
@@ -212,7 +213,7 @@ def _frequent(counts: DataFrame) -> list[str]:
     """The most frequent words, as many as reach a count that LEXICON_WORDS at most reach."""
     counts = cut_lineage(counts.where("count > 1"))
     least, total = None, 0
-    for row in counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).toLocalIterator():
+    for row in counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect():
         total += row["words"]
         if total > LEXICON_WORDS:
             break
@@ -220,6 +221,14 @@ def _frequent(counts: DataFrame) -> list[str]:
     return [] if least is None else [r["word"] for r in counts.where(F.col("count") >= least).select("word").collect()]
 
 
+class _Places(dict):
+    """A number for each word, given when it is first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class _Encoder:
     """Encodes the words of a batch: known ones from the transducer, the others by merging."""
 
@@ -228,19 +237,17 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = _Places()
         self.tokens: list[str] = []
         self.ids = np.zeros(0, dtype=np.int32)
         self.offset = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.place) > MEMO_WORDS:
-            self._forget()
-        new = [w for w in words if w not in self.place]
+    def _learn(self) -> None:
+        """Encode the words that have a place but no ids yet."""
+        new = list(islice(self.place, len(self.tokens), None))
         ranks = self.lexicon.ranks([w.encode("utf-8") for w in new]).tolist()
         merged = iter(self.bpe.merge_all([word for word, rank in zip(new, ranks) if rank < 0]))
         ids = [self.lexicon.lookup(rank) if rank >= 0 else next(merged) for rank in ranks]
-        self.place.update(zip(new, range(len(self.tokens), len(self.tokens) + len(new))))
         self.tokens += map(self.bpe.decode, ids)
         ends = self.offset[-1] + np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
         self.offset = np.concatenate([self.offset, ends])
@@ -249,8 +256,10 @@ class _Encoder:
     def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
         """Ids and decoded text of each text."""
         words = [self.bpe.split(t) for t in texts]
-        self._learn(set(chain.from_iterable(words)))
+        if len(self.place) > MEMO_WORDS:
+            self._forget()
         places = [list(map(self.place.__getitem__, w)) for w in words]
+        self._learn()
         decoded = [" ".join(map(self.tokens.__getitem__, p)) for p in places]
         flat = np.fromiter(chain.from_iterable(places), dtype=np.int64)
         size = self.offset[flat + 1] - self.offset[flat]
