@@ -2,10 +2,10 @@
 
 The covariance of indicator columns is computed from co-occurrence counts: each used
 specimen emits the pairs of its active indicators (features squared, e.g. 9 pairs for 3
-features), and a grouped count with map-side partial aggregation sums them. Only the
-d x d matrix (d = number of indicator columns) reaches the driver, where a symmetric
-eigen-decomposition of that small matrix gives the components. Scores are then a pure
-projection: each specimen adds up the loadings of its active indicators.
+features), and a grouped count with map-side partial aggregation sums them. A small matrix of
+these counts is decomposed on the driver; with very many levels it stays on the cluster (see
+``mixed_pca``) and only the loadings come back. Scores are then a pure projection: each
+specimen adds up the loadings of its active indicators.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonfields import is_json_string, json_string, parse_fields
+from . import mixed_pca
 
 DEFAULT_FEATURES = ("cap_color", "cap_shape", "gill_color")
 
@@ -58,7 +59,9 @@ def fit(rows: DataFrame, features=DEFAULT_FEATURES, k: int = 2) -> TraitPCA:
     ind = rows.select(_indicator(features).alias("ind"))
     pairs = (ind.select(F.explode(F.col("ind")).alias("a"), F.col("ind"))
              .select("a", F.explode("ind").alias("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).collect())
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).limit(mixed_pca.DENSE_PAIRS + 1).collect())
+    if len(pairs) > mixed_pca.DENSE_PAIRS:
+        return _fit_many_levels(rows, ind, features, k)
     # Every level that occurs is paired with itself, so one pass gives levels and counts.
     levels = {r["a"].partition("=")[::2] for r in pairs}
     columns = [f"{f}={v}" for f, v in sorted(levels, key=lambda fv: (features.index(fv[0]), fv[1].encode("utf-8")))]
@@ -82,6 +85,19 @@ def fit(rows: DataFrame, features=DEFAULT_FEATURES, k: int = 2) -> TraitPCA:
     return TraitPCA(features, columns, mean, comps, explained, int(n))
 
 
+def _fit_many_levels(rows: DataFrame, ind: DataFrame, features: list[str], k: int) -> TraitPCA:
+    """The same model from the distributed solver; the driver holds a few numbers per level."""
+    used = rows.count()
+    share = {r["c"]: r["n"] / used for r in ind.select(F.explode("ind").alias("c")).groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    columns = sorted(share, key=lambda c: (features.index(c.partition("=")[0]), c.encode("utf-8")))
+    index = {c: i for i, c in enumerate(columns)}
+    components, ratios = np.zeros((k, len(columns))), np.zeros(k)
+    for r in mixed_pca.principal_components(rows.select(*features), features, k).toLocalIterator():
+        components[r["component"] - 1, index[r["feature"]]] = r["loading"]
+        ratios[r["component"] - 1] = r["explained_ratio"]
+    return TraitPCA(features, columns, np.array([share[c] for c in columns]), components, ratios, used)
+
+
 def loadings(spark, model: TraitPCA) -> DataFrame:
     rows = [(j + 1, c, float(model.components[j, i]))
             for j in range(len(model.components)) for i, c in enumerate(model.columns)]
