@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,9 +40,44 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, root: str, epoch: int, by: str | None = None) -> None:
     """Write one micro-batch's rows as ``root/epoch=N``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(f"{root}/epoch={epoch}")
+
+
+#: Rows of a snapshot in one slot, about, and the range of slots.
+SLOT_ROWS, MIN_SLOTS, MAX_SLOTS = 500_000, 8, 4096
+
+
+class KeyedTable:
+    """A snapshot laid out in slots of its key's hash range, so that few keys read few files.
+
+    It is written once under ``root``, when a stream first starts; a restart reads the same copy.
+    """
+
+    def __init__(self, df: DataFrame, key: str, root: str):
+        self.spark, self.key, self.path = df.sparkSession, key, f"{root}/rows"
+        self.schema = T.StructType([*df.schema.fields, T.StructField("slot", T.IntegerType())])
+        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
+            slots = min(MAX_SLOTS, max(MIN_SLOTS, df.count() // SLOT_ROWS))
+            self.spark.range(1).select(F.lit(slots).alias("slots")).coalesce(1).write.mode("overwrite").parquet(f"{root}/slots")
+            slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+            df.withColumn("slot", slot).repartition("slot").write.mode("overwrite").partitionBy("slot").parquet(self.path)
+        self.slots = self.spark.read.parquet(f"{root}/slots").first()["slots"]
+
+    def slot(self, column: str) -> Column:
+        """The slot of a key."""
+        return F.pmod(F.xxhash64(column), F.lit(self.slots)).cast("int")
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """The slots that hold ``keys`` (one column named like the key)."""
+        return [r["slot"] for r in keys.select(self.slot(self.key).alias("slot")).distinct().collect()]
+
+    def read(self, keys: DataFrame, touched: list[int]) -> DataFrame:
+        """The rows of ``keys``, from their slots only."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.where(F.col("slot").isin(touched)).drop("slot").join(keys, self.key, "left_semi")
 
 
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -58,30 +93,37 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, before: in
 COMPACT_EVERY = 20
 
 
-def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[str], before: int) -> DataFrame:
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[str], before: int,
+                slots: list[int] | None = None) -> DataFrame:
     """The latest row per ``key`` of all epochs before ``before``, with ``epoch``.
 
+    The epochs are partitioned by ``slot``, a function of the key; only those in ``slots`` are read.
+
     Latest is by epoch, then ``order``. Every COMPACT_EVERY epochs the result is written beside
     the epochs, so that a late micro-batch reads that table and a few epochs, not all of them.
     """
     done = before // COMPACT_EVERY * COMPACT_EVERY
     merged = f"{root}_merged/before={done}"
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    names = [f.name for f in full.fields if f.name != key]
 
     def latest(rows: DataFrame) -> DataFrame:
-        row = F.struct("epoch", *order, *(n for n in names if n != "epoch" and n not in order))
-        return rows.groupBy(key).agg(F.max(row).alias("r")).select(key, "r.*").select(*full.names)
+        return _last_rows(rows if slots is None else rows.where(F.col("slot").isin(slots)), key, order, full)
 
     recent = read_epochs(spark, root, schema, before)
     if not done:
         return latest(recent)
     if not path_exists(spark, f"{merged}/_SUCCESS"):
-        latest(read_latest(spark, root, schema, key, order, done - 1).unionByName(
-            read_epochs(spark, root, schema, done).where(F.col("epoch") == done - 1))).write.mode("overwrite").parquet(merged)
+        read_latest(spark, root, schema, key, order, done - 1).unionByName(
+            read_epochs(spark, root, schema, done).where(F.col("epoch") == done - 1)).transform(
+            lambda rows: _last_rows(rows, key, order, full)).repartition("slot").write.mode("overwrite").partitionBy("slot").parquet(merged)
     return latest(spark.read.schema(full).parquet(merged).unionByName(recent.where(F.col("epoch") >= done)))
 
 
+def _last_rows(rows: DataFrame, key: str, order: list[str], schema: T.StructType) -> DataFrame:
+    row = F.struct("epoch", *order, *(n for n in schema.names if n not in (key, "epoch", *order)))
+    return rows.groupBy(key).agg(F.max(row).alias("r")).select(key, "r.*").select(*schema.names)
+
+
 def run_stream(df: DataFrame, handler, checkpoint: str, output_mode: str = "append",
                trigger: dict | None = None):
     """Run ``handler(batch, epoch)`` per micro-batch; by default until the input is drained."""

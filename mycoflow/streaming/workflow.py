@@ -11,7 +11,7 @@ from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import workflow as wf
 from ..session import cut_lineage
-from .common import read_epochs, read_latest, run_stream, write_epoch
+from .common import KeyedTable, read_epochs, read_latest, run_stream, write_epoch
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -21,7 +21,7 @@ OUTCOME_SCHEMA = T.StructType([
 APPLIED_SCHEMA = T.StructType([
     T.StructField("recommendation_id", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("to_user_id", T.StringType())])
+    T.StructField("to_user_id", T.StringType()), T.StructField("slot", T.IntegerType())])
 HISTORY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("recommendation_id", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("created_at", T.TimestampType())])
@@ -43,9 +43,12 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
     """Apply a stream of raw commands; outputs land under ``root``.
 
     ``root/outcomes``: one row per request; ``root/applied``: state carried between
-    micro-batches; ``root/history``: history rows appended for applied commands.
+    micro-batches; ``root/history``: history rows appended for applied commands. Both snapshots are
+    copied under ``root`` when the stream first starts. They and the state are laid out by key, so a
+    micro-batch reads what its own keys need.
     """
     spark = commands.sparkSession
+    recs, users = KeyedTable(recs, "id", f"{root}/start/recommendations"), KeyedTable(users, "id", f"{root}/start/users")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         decoded = cut_lineage(rq.decode_commands(batch))
@@ -54,16 +57,18 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
         touched = decoded.where(F.col("recommendation_id").isNotNull()).select(
             F.col("recommendation_id").alias("id")).distinct()
         # A later micro-batch wins over an earlier one; within one, (ts, request_id) decides.
-        applied = read_latest(spark, f"{root}/applied", APPLIED_SCHEMA, "recommendation_id", ["ts", "request_id"], epoch).join(
+        slots = recs.touched(touched)
+        applied = read_latest(spark, f"{root}/applied", APPLIED_SCHEMA, "recommendation_id", ["ts", "request_id"], epoch, slots).join(
             touched.withColumnRenamed("id", "recommendation_id"), "recommendation_id", "left_semi")
-        state = cut_lineage(current_recommendations(recs.join(touched, "id", "left_semi"), applied))
+        state = cut_lineage(current_recommendations(recs.read(touched, slots), applied))
         actors = decoded.where(F.col("actor_id").isNotNull()).select(F.col("actor_id").alias("id")).distinct()
-        out, _, _ = rp.replay(decoded, state, users.join(actors, "id", "left_semi"))
+        out, _, _ = rp.replay(decoded, state, users.read(actors, users.touched(actors)))
         write_epoch(out, f"{root}/outcomes", epoch)
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{root}/outcomes/epoch={epoch}")
         hits = done.where(F.col("outcome") == "applied")
         write_epoch(hits.select("recommendation_id", "ts", "request_id", F.col("status_after").alias("status"),
-                                F.col("actor_id").alias("to_user_id")), f"{root}/applied", epoch)
+                                F.col("actor_id").alias("to_user_id"), recs.slot("recommendation_id").alias("slot")),
+                    f"{root}/applied", epoch, by="slot")
         write_epoch(rp.applied_history(done), f"{root}/history", epoch)
 
     stream = commands.dropDuplicates(["request_id"])

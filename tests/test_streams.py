@@ -39,3 +39,16 @@ def test_micro_batches_and_merged_state(spark, sf0001, scratch, monkeypatch):
     assert before == rows(commands.command_replay_outcomes(spark, scratch).select(*found.columns))
     # Resuming finds nothing new: no request is repeated or lost.
     assert rows(streams.command_stream_replay(spark, scratch, max_files_per_trigger=1, root=root)) == before
+
+
+def test_few_keys_read_few_files(spark, scratch):
+    from mycoflow.streaming.common import KeyedTable
+    df = spark.range(200).selectExpr("concat('k', id) as id", "id as n")
+    table = KeyedTable(df, "id", scratch)
+    keys = spark.createDataFrame([("k7",), ("none",)], "id string")
+    touched = table.touched(keys)
+    # Made unreadable for the test: every slot but those of the keys.
+    for slot in set(range(table.slots)) - set(touched):
+        spark.createDataFrame([("not parquet",)], "x string").write.mode("overwrite").text(f"{scratch}/rows/slot={slot}")
+    assert [tuple(r) for r in table.read(keys, touched).collect()] == [("k7", 7)]
+    assert KeyedTable(df.limit(0), "id", scratch).slots == table.slots
