@@ -109,6 +109,17 @@ def test_paging(spark):
         page(df, offset=-1)
 
 
+def test_deep_pages_equal_a_full_sort(spark, monkeypatch):
+    from mycoflow.operators import paging
+    keys = [None, None, "", "é", "ab", "AB", "Ab"] + [f"{i * 7919 % 1000:03x}-x" for i in range(1000)] + ["same"] * 40 + ["same2"]
+    df = spark.createDataFrame([(k,) for k in keys], "id string").repartition(5)
+    expected = [r[0] for r in df.orderBy(F.lower("id"), "id").collect()]
+    monkeypatch.setattr(paging, "RANGE_ROWS", 20)
+    for offset in (21, 400, 555, 1020, 1040, 1046, 1047, 5000):
+        assert [r[0] for r in paging.page(df, offset=offset).collect()] == expected[offset:offset + 10]
+    assert [r[0] for r in paging.page(df, offset=30, limit=900).collect()] == expected[30:930]
+
+
 def test_signup_emails_case_sensitive(spark):
     users = spark.createDataFrame([("u1", "a", "a@x", "h")], "id string, user_name string, email string, password string")
     t = dt.datetime(2026, 1, 1)
