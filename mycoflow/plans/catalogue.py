@@ -13,7 +13,7 @@ from ..operators import catalogue as cat
 from ..operators.paging import page
 from ..operators.records import mushroom_docs
 from ..session import fresh_path, input_key, job_path
-from ..sources import (preview_table, publish_table, read_jdbc, read_snapshot, read_table, write_snapshot,
+from ..sources import (plan_key_ranges, preview_table, publish_table, read_jdbc, read_snapshot, read_table, write_snapshot,
                        write_text_records)
 
 SILVER_TABLE = "silver.mushrooms"
@@ -67,8 +67,9 @@ class PipelineConfig:
     """Where a catalogue refresh reads from and writes to.
 
     The source is a JDBC table (``jdbc_url``, ``source_table``, ``jdbc_properties`` with
-    the caller's credentials, optional ``jdbc_predicates`` to read in parallel) or a
-    Parquet path (``source_path``).
+    the caller's credentials) or a Parquet path (``source_path``). A JDBC table is read over
+    ``jdbc_connections`` connections, by ranges of ``jdbc_key`` (SQL of the database) that are
+    planned from the table; ``jdbc_predicates`` gives the ranges by hand.
     """
     bronze_path: str
     silver_table: str = SILVER_TABLE
@@ -78,6 +79,8 @@ class PipelineConfig:
     source_table: str = "mushroom"
     jdbc_properties: dict = field(default_factory=dict)
     jdbc_predicates: list | None = None
+    jdbc_key: str | None = '"id"'
+    jdbc_connections: int = 8
     table_format: str = "parquet"
     as_of: object = None
 
@@ -85,8 +88,9 @@ class PipelineConfig:
 def refresh_from_config(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     """Full refresh driven by a config: read the source, land bronze, publish silver."""
     if config.jdbc_url:
-        source = read_jdbc(spark, config.jdbc_url, config.source_table, config.jdbc_properties,
-                           predicates=config.jdbc_predicates)
+        ranges = config.jdbc_predicates or config.jdbc_key and plan_key_ranges(
+            spark, config.jdbc_url, config.source_table, config.jdbc_key, config.jdbc_connections, config.jdbc_properties)
+        source = read_jdbc(spark, config.jdbc_url, config.source_table, config.jdbc_properties, predicates=ranges)
     elif config.source_path:
         source = spark.read.parquet(config.source_path)
     else:

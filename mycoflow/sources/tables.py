@@ -83,6 +83,37 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return spark.read.jdbc(url, table, properties=props)
 
 
+def plan_key_ranges(spark: SparkSession, url: str, table: str, key: str, parts: int,
+                    properties: dict | None = None, longest: int = 16) -> list[str]:
+    """Predicates that cut a relational table into about ``parts`` ranges of a text key.
+
+    ``key`` is SQL of the database, such as ``"id"`` or ``CAST(id AS VARCHAR(36))``. The database
+    counts its rows by the beginning of the key, by more characters until no beginning holds much more
+    than one part, and sorts the beginnings in its own order. Each row, also one without a key,
+    meets exactly one predicate.
+    """
+    if parts < 2:
+        return ["1 = 1"]
+    for length in range(1, longest + 1):
+        head = f"SUBSTR({key}, 1, {length})"
+        query = f"(SELECT {head} AS h, COUNT(*) AS n FROM {table} WHERE {key} IS NOT NULL GROUP BY {head} ORDER BY 1) counts"
+        counts = [tuple(r) for r in spark.read.jdbc(url, query, properties=dict(properties or {})).collect()]
+        total = sum(n for _, n in counts)
+        if len(counts) >= 20 * parts or all(n * parts <= 1.5 * total for _, n in counts):
+            break
+    bounds, held = [], 0
+    for head, n in counts:
+        if held and (held + n / 2) * parts > total:
+            bounds.append("'" + head.replace("'", "''") + "'")
+            held = 0
+        held += n
+    if not bounds:
+        return ["1 = 1"]
+    return ([f"{key} < {bounds[0]} OR {key} IS NULL"]
+            + [f"{key} >= {low} AND {key} < {high}" for low, high in zip(bounds, bounds[1:])]
+            + [f"{key} >= {bounds[-1]}"])
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a (possibly partitioned) Parquet folder, recovering partition columns.
 

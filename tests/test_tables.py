@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 import sequential_model as model
 from mycoflow.operators import workflow as wf
 from mycoflow.plans import accounts, workflow
-from mycoflow.sources import read_jdbc, read_table
+from mycoflow.sources import plan_key_ranges, publish_table, read_jdbc, read_table
 
 
 def test_fill_defaults_keeps_explicit_nulls(spark):
@@ -71,8 +73,35 @@ def test_refresh_from_jdbc_source(spark, sf0001, scratch):
     raw.write.jdbc(url, "MUSHROOM_SRC", mode="overwrite")
     cfg = PipelineConfig(bronze_path=f"{scratch}/bronze", silver_table="silver_jdbc.mushrooms",
                          warehouse=f"{scratch}/warehouse", jdbc_url=url, source_table="MUSHROOM_SRC",
-                         as_of="2026-02-01")
+                         jdbc_key='CAST("id" AS VARCHAR(64))', jdbc_connections=4, as_of="2026-02-01")
     out = refresh_from_config(spark, cfg)
     expected = silver_rows(spark, sf0001, "2026-02-01")
     assert out.count() == expected.count()
     assert out.exceptAll(expected.select(*out.columns)).count() == 0
+
+
+def test_planned_ranges_give_each_row_once(spark):
+    # Made up for the test: a common beginning, a quote, missing and repeated keys.
+    keys = [f"019b-{i:04d}" for i in range(300)] + ["it's"] * 50 + ["", "Z", None, None]
+    url = "jdbc:derby:memory:mycoflow_ranges;create=true"
+    spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "id string, n long").write.jdbc(url, "KEYS", mode="overwrite")
+    ranges = plan_key_ranges(spark, url, "KEYS", 'CAST("id" AS VARCHAR(64))', 5)
+    parts = read_jdbc(spark, url, "KEYS", predicates=ranges)
+    assert sorted(r["n"] for r in parts.collect()) == list(range(len(keys)))
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 150
+
+
+def test_a_stopped_publish_leaves_the_old_table(spark, scratch):
+    name = "versions_test.items"
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "n long, day string")
+    publish_table(old, name, "day", location=scratch)
+    broken = old.withColumn("n", F.when(F.col("n") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("n")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(broken, name, "day", location=scratch)
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, "a"), (2, "b")]
+    new = publish_table(spark.createDataFrame([(3, "b"), (4, "c")], "n long, day string"), name, "day", location=scratch)
+    assert sorted(map(tuple, new.collect())) == [(3, "b"), (4, "c")]
+    assert spark.table(name).where("day = 'a'").count() == 0
+    wider = publish_table(spark.createDataFrame([(5, "x", "d")], "n long, more string, day string"), name, "day", location=scratch)
+    assert wider.columns == ["n", "more", "day"] and wider.count() == 1
