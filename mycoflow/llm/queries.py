@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mycoflow.llm import (bpe, decontamination, jaccard_join, language_id, quality_net, repetition, secret_scan,
-                          token_counts, url_filter)
+                          token_counts, url_filter, whitening)
+from mycoflow.session import cut_lineage
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,28 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
     outcomes = pages.withColumn("doc_id", number).join(labels, "doc_id").select("url", "good")
     return url_filter.judge_pages(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "reputation")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, one row each.
+
+    Entries are whole 64ths; repeated vectors count once for the covariance. ``deviation`` is the
+    vector's squared distance from the mean times the squared number of vectors, exactly (null if
+    that is no long).
+    """
+    entries = F.transform("embedding", lambda v: (F.floor(v.cast("double") * 64) + 1_000_000).cast("long"))
+    rows = whitening.clean_vectors(_table(spark, data_dir, "embeddings")).select("vec_id", entries.alias("x"))
+    distinct = cut_lineage(rows.select("x").distinct())
+    model = whitening.fit_whitening(distinct, "x")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    n = model.count
+    sums = F.lit([int(s) + n * int(o) for s, o in zip(model.sums, model.origin)])
+    squares = F.transform(F.zip_with("x", sums, lambda x, s: (x * n - s).cast("decimal(19,0)")), lambda d: d * d)
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))
+    ratio = F.lit([float(e / model.trace) if model.trace else 0.0 for e in model.eigenvalues[:16]])
+    return (whitening.transform(rows.withColumn("deviation", deviation.try_cast("long")), model, "x", 16)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("j", "whitened"))
+            .select("vec_id", (F.col("j") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(ratio, F.col("j")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
