@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mycoflow.llm import (bpe, decontamination, jaccard_join, language_id, quality_net, repetition, secret_scan,
+from mycoflow.llm import (bpe, decontamination, jaccard_join, language_id, neighbours, quality_net, repetition, secret_scan,
                           token_counts, url_filter, whitening)
 from mycoflow.session import cut_lineage
 
@@ -129,3 +129,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("vec_id", "deviation", F.posexplode("whitened").alias("j", "whitened"))
             .select("vec_id", (F.col("j") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(ratio, F.col("j")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one (by id), with their distance."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
