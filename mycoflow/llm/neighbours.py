@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mycoflow.llm import arrays
+from mycoflow.llm.pieces import PIECES, paired_pieces
 from mycoflow.llm.whitening import clean_vectors
 from mycoflow.session import cut_lineage
 
@@ -251,21 +252,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, colu
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, probes = _dealt(points, hashing, False), _dealt(asked, hashing, True)
 
-    def pieces(dealt: DataFrame, name: str) -> DataFrame:
-        return dealt.groupBy("place").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias(name)).where(f"{name} > 1")
-
-    # Most places are one piece. Where there are more, each piece of rows meets each piece of queries.
-    many = cut_lineage(pieces(rows, "r").join(pieces(probes, "q"), "place", "full"))
-
-    def piece(dealt: DataFrame, own: str, other: str) -> DataFrame:
-        one = F.coalesce(F.col(own), F.lit(1))
-        every = F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)).cast("int") - 1)
-        return (dealt.join(many, "place", "left").withColumn(f"{own}_piece", F.pmod(F.xxhash64("id"), one).cast("int"))
-                .withColumn(f"{other}_piece", F.explode(every)).select("place", "r_piece", "q_piece", "id", "v", "keys"))
-
-    by = ["place", "r_piece", "q_piece"]
-    found = (piece(rows, "r", "q").groupBy(*by).cogroup(piece(probes, "q", "r").groupBy(*by))
-             .applyInArrow(lambda a, b: _search(a, b, k), FOUND))
+    rows, probes = paired_pieces(rows, probes, "id", 2 * CELL_ROWS)
+    found = rows.groupBy(*PIECES).cogroup(probes.groupBy(*PIECES)).applyInArrow(lambda a, b: _search(a, b, k), FOUND)
     top = cut_lineage(_top(found, k))
     full = top.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= k)
     short = cut_lineage(asked.join(full, asked["vec_id"] == full["query_id"], "left_anti"))
