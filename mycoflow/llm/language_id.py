@@ -42,14 +42,15 @@ SCRIPTS = ["Latin", *sorted({name for _, name in SCRIPT_RANGES} - {"Latin"})]
 
 
 @cache
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per code point: whether it belongs to a word (letters and their marks), its lower case, its script."""
-    chars = [chr(c) for c in range(0x30000)]
-    inside = np.array([unicodedata.category(c)[0] in "LM" for c in chars])
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per code point: whether it may stand in a word (letters and marks), whether it is a letter, its
+    lower case, its script. No letter lies beyond plane 3."""
+    chars = [chr(c) for c in range(0x40000)]
+    kind = np.array([unicodedata.category(c)[0] for c in chars])
     lower = np.array([ord(low) if len(low := c.lower()) == 1 else ord(c) for c in chars], dtype=np.uint32)
     begins = np.array([0, *(first for first, _ in SCRIPT_RANGES)])
     names = np.array([0, *(SCRIPTS.index(name) for _, name in SCRIPT_RANGES)], dtype=np.int64)
-    return inside, lower, names[np.searchsorted(begins, np.arange(len(chars)), side="right") - 1]
+    return np.isin(kind, ["L", "M"]), kind == "L", lower, names[np.searchsorted(begins, np.arange(len(chars)), side="right") - 1]
 
 
 class _Words(NamedTuple):
@@ -65,11 +66,16 @@ class _Words(NamedTuple):
 
 
 def _words(texts: list[str]) -> _Words:
-    inside, lower, script = _tables()
+    inside, letters, lower, script = _tables()
     points, origin = arrays.code_points(texts)
     known = np.minimum(points, len(inside) - 1)
-    word = inside[known]
-    start, end = arrays.runs(word)
+    start, end = arrays.runs(inside[known])
+    before = np.concatenate([[0], np.cumsum(letters[known])])
+    real = before[end] > before[start]  # marks alone, as on digits or emoji, are no word
+    start, end = start[real], end[real]
+    edges = np.zeros(len(points) + 1, dtype=np.int8)
+    edges[start], edges[end] = 1, -1
+    word = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
     shaped = np.where(word, lower[known], 0).astype(np.uint32)
     padded = np.concatenate([[0], shaped, [0]]).astype(np.uint32)
     hashed = padded[:-2] * np.uint32(0x9E3779B1) + padded[1:-1] * np.uint32(0x85EBCA77) + padded[2:] * np.uint32(0xC2B2AE3D)

@@ -118,3 +118,10 @@ def test_quality_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     net = quality_net.train(documents(spark, [(1, "a")]), labels)
     assert quality_net.score_texts(documents(spark, [(1, "a"), (2, None)]), net).first().quality_score == 0.5
+
+
+def test_only_letters_make_a_language():
+    nothing = ["\u2764\ufe0f", "123\u20e3", "\u0301", "1 2 3", "\U000e0101", None]
+    learned = language_id.Model(["en"], np.zeros((1 << language_id.TABLE_BITS, 1), dtype=np.float32), np.ones((len(language_id.SCRIPTS), 1), dtype=bool))
+    assert language_id._label([t or "" for t in nothing], learned)[0] == ["und"] * len(nothing)
+    assert language_id._label(["\U00030001", "e\u0301", "\u0301 a"], learned)[0] == ["en"] * 3
