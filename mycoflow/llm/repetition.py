@@ -24,10 +24,10 @@ MIN_WORDS = 50
 WINDOW = 3
 #: Repeated substrings of at least this many words count for the two limits below.
 LONG_REPEAT = 10
-#: Largest share of the words that long repeats may cover.
-MAX_COVERED = 0.5
+#: Largest share of the words that long repeats may cover, below what the windows may.
+MAX_COVERED = 0.3
 #: Longest repeat, as a share of the words.
-MAX_LONGEST = 0.4
+MAX_LONGEST = 0.2
 
 COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_long_repeat_words", "longest_repeat"]
 
@@ -129,8 +129,8 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with its repetition measures and two verdicts.
 
     ``base_failed``: fewer than 50 words, or repeated three-word windows cover over half of
-    them. ``kept``: not failed, and repeats of ten words or more neither cover over half of the
-    words nor reach a length of 40 % of them. Words are runs of anything but white space.
+    them. ``kept``: not failed, and repeats of ten words or more neither cover over 30 % of the
+    words nor are longer than 20 % of them. Words are runs of anything but white space.
 
     A null, empty or blank text has no words and fails. Columns other than ``text`` stay, as do
     repeated rows; columns named like a result are replaced. An empty table gives an empty result.

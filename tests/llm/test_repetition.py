@@ -35,10 +35,12 @@ def test_equals_brute_force():
 def test_verdicts(spark):
     clean = " ".join(f"w{i}" for i in range(80))
     rows = [(0, clean), (1, " ".join(["same"] * 80)), (2, "too short"), (3, clean + " " + clean), (4, clean), (4, clean)]
+    # Made up: a passage that comes twice covers 40 % of a text, which the windows allow.
+    rows += [(5, clean + " " + " ".join(clean.split()[:20]))]
     rows += [(10 + i, t) for i, t in enumerate(odd_texts())]
     found = repetition_rules(documents(spark, rows)).collect()
     kept = [(r.doc_id, r.base_failed, r.kept) for r in found if r.doc_id < 10]
-    assert sorted(kept) == [(0, False, True), (1, True, False), (2, True, False), (3, True, False), (4, False, True), (4, False, True)]
+    assert sorted(kept) == [(0, False, True), (1, True, False), (2, True, False), (3, True, False), (4, False, True), (4, False, True), (5, False, False)]
     assert all(r.base_failed and not r.kept for r in found if r.doc_id >= 10)
     assert found[0].asDict().keys() == {"doc_id", *COLUMNS, "base_failed", "kept"}
 
