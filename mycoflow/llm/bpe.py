@@ -30,6 +30,8 @@ from mycoflow.session import cut_lineage, job_path
 
 #: Most frequent words that the transducer holds.
 LEXICON_WORDS = 50_000
+#: Longer words, in bytes, are always merged: separator lines would fill the driver and the look-up.
+LEXICON_BYTES = 64
 #: Words a task remembers between batches.
 MEMO_WORDS = 500_000
 #: Words of up to these many bytes are merged together, longer ones alone.
@@ -211,7 +213,7 @@ def _share_file(spark: SparkSession, data: bytes) -> str:
 
 def _frequent(counts: DataFrame) -> list[str]:
     """The most frequent words, as many as reach a count that LEXICON_WORDS at most reach."""
-    counts = cut_lineage(counts.where("count > 1"))
+    counts = cut_lineage(counts.where((F.col("count") > 1) & (F.octet_length("word") <= LEXICON_BYTES)))
     least, total = None, 0
     for row in counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect():
         total += row["words"]
