@@ -32,6 +32,39 @@ ROLES = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "ide
 #: Parts further apart than this many characters do not belong together.
 SCOPE = 300
 KINDS = [*STRONG, *WEAK]
+#: Characters of a text that are rebuilt at a time.
+CHUNK = 16_384
+
+
+def _running(values: Column, combine, zero) -> Column:
+    """What ``combine`` makes of each value and all before it.
+
+    The array is cut into pieces of about the square root of its length, so that building the
+    results never copies a long array again and again.
+    """
+    def within(part: Column, first: Column) -> Column:
+        """``first``, then one result per value."""
+        return F.aggregate(part, F.array(first), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    start = F.lit(zero).cast("long")
+
+    def all_parts(parts: Column) -> Column:
+        firsts = within(F.transform(parts, lambda part: F.aggregate(part, start, combine)), start)
+        return F.flatten(F.zip_with(parts, F.slice(firsts, F.lit(1), F.size(parts)),
+                                    lambda part, first: F.slice(within(part, first), F.lit(2), F.size(part))))
+
+    def cut(own: Column) -> Column:
+        size = F.size(own["values"])
+        last = F.greatest(F.ceil(size / own["width"]) - 1, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(own["values"], i * own["width"] + 1, own["width"]))
+
+    width = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+    return _let(_let(F.struct(values.alias("values"), width.alias("width")), cut), all_parts)
+
+
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, also where ``body`` uses it inside other functions."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _find(text: Column, kind: str, pattern: str) -> Column:
@@ -39,20 +72,15 @@ def _find(text: Column, kind: str, pattern: str) -> Column:
 
     The pieces between the matches give their places: each starts where the text before it ends.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches,
-                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    empty = F.array().cast("array<struct<start:long,rank:int,end:long,kind:string,value:string>>")
-
-    def place(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def place(matches: Column) -> Column:
+        sizes = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches,
+                           lambda gap, value: (F.length(gap) + F.length(value)).cast("long"))
+        return F.zip_with(_let(sizes, lambda x: _running(x, lambda a, b: a + b, 0)), matches, lambda end, value: F.struct(
+            (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+            F.lit(kind).alias("kind"), value.alias("value")))
 
-    placed = F.aggregate(pieces, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), place)["spans"]
-    return F.when(text.rlike(pattern), placed).otherwise(empty)
+    empty = F.array().cast("array<struct<start:long,rank:int,end:long,kind:string,value:string>>")
+    return F.when(text.rlike(pattern), _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)).otherwise(empty)
 
 
 def _strong(text: Column) -> Column:
@@ -113,21 +141,63 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return found.join(_linked(some), "row", "left").select("doc_id", "row", spans.alias("secrets"))
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans as (start, end), with those that overlap made one."""
+    def merge(ends: Column) -> Column:
+        before = F.concat(F.array(F.lit(0).cast("long")), F.slice(ends, F.lit(1), F.size(ends) - 1))
+        firsts = F.filter(F.zip_with(spans, before, lambda s, b: F.struct(s["start"].alias("start"), b.alias("before"))),
+                          lambda s: s["start"] >= s["before"])
+        return _let(firsts, lambda own: F.zip_with(
+            own, F.concat(F.slice(F.transform(own, lambda s: s["before"]), F.lit(2), F.size(own)), F.slice(ends, -1, 1)),
+            lambda s, end: F.struct(s["start"].alias("start"), end.alias("end"))))
+
+    return _let(_running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b), 0), merge)
+
+
+def _cut_out(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each span.
+
+    It is rebuilt in stretches of CHUNK characters, since finding a place takes time in proportion
+    to what lies before it.
+    """
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def rebuilt(chunk: Column, i: Column) -> Column:
+        low = i.cast("long") * CHUNK
+        inside = F.transform(F.filter(spans, lambda s: (s["end"] > low) & (s["start"] < low + CHUNK)), lambda s: F.struct(
+            F.greatest(s["start"] - low, F.lit(0)).cast("int").alias("start"), F.least(s["end"] - low, F.lit(CHUNK)).cast("int").alias("end"),
+            F.when(s["start"] >= low, mark).otherwise("").alias("mark")))
+
+        def join(own: Column) -> Column:
+            edges = F.zip_with(F.concat(F.array(F.lit(0)), F.transform(own, lambda s: s["end"])),
+                               F.concat(F.transform(own, lambda s: s["start"]), F.array(F.lit(CHUNK))),
+                               lambda a, b: F.substr(chunk, a + 1, b - a))
+            marks = F.concat(F.transform(own, lambda s: s["mark"]), F.array(F.lit("")))
+            return F.array_join(F.zip_with(edges, marks, lambda gap, m: F.concat(gap, m)), "")
+
+        return _let(inside, join)
+
+    return F.array_join(F.transform(chunks, rebuilt), "")
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans become one.
 
-    All rows and columns stay; texts without secrets are unchanged, null ones included.
+    All rows and columns stay, whatever their names; texts without secrets are unchanged, null ones
+    included.
     """
-    spans = (scan_secrets(docs).where(F.size("secrets") > 0).dropDuplicates(["row"])
-             .select(F.col("row").alias("_secret_row"), F.col("secrets").alias("_secret_spans")))
-
-    def cut(done: Column, s: Column) -> Column:
-        piece = F.when(s["start"] >= done["at"], F.concat(
-            F.substr(F.col("text"), (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], piece).alias("text"))
-
-    done = F.aggregate("_secret_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), cut)
-    clean = F.concat(done["text"], F.substr(F.col("text"), (done["at"] + 1).cast("int")))
-    joined = docs.join(spans, F.xxhash64("doc_id", "text") == F.col("_secret_row"), "left")
-    return joined.select(*(F.when(F.col("_secret_row").isNull(), F.col("text")).otherwise(clean).alias("text")
+    row, spans = (free_name(docs, name) for name in ("secret_row", "secret_spans"))
+    found = (scan_secrets(docs).where(F.size("secrets") > 0).dropDuplicates(["row"])
+             .select(F.col("row").alias(row), _merged(F.col("secrets")).alias(spans)))
+    clean = _cut_out(F.col("text"), F.col(spans), mark)
+    joined = docs.join(found, F.xxhash64("doc_id", "text") == F.col(row), "left")
+    return joined.select(*(F.when(F.col(row).isNull(), F.col("text")).otherwise(clean).alias("text")
                            if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
