@@ -20,3 +20,34 @@ def test_decisions_take_effect(spark, scratch):
     assert sorted(found) == [1, 5]
     assert found[5].n_chars == len("Only here: [SECRET]")
     assert "secret</w>" in found[5].decoded and "abcdef" not in found[5].decoded
+
+
+CLASHES = ("row", "lang_pred", "lang_score", "place", "secret_row", "secret_spans", "leaked_id", "node", "grams", "n", "component_id", "items")
+
+
+@pytest.mark.parametrize("name", ["language", "near_duplicates", "decontamination", "secrets"])
+def test_stages_keep_columns_of_any_name(spark, scratch, name):
+    import corpus_pipeline
+
+    # Made up for the test: missing and repeated ids, missing texts, copies, a leaked passage and a secret.
+    words = " ".join(f"house{i} water" for i in range(40))
+    passage = "this passage belongs to a benchmark item of more than ten words"
+    texts = [(1, words), (1, words), (2, words + " end"), (3, "b other text"), (3, "a other text"), (4, None), (5, ""), (None, words),
+             (6, passage), (7, "token=0123456789abcdef")]
+    base = "doc_id long, text string, lang string, source string, n_chars int"
+    rows = [(i, t, "en", None, 1, *range(len(CLASHES))) for i, t in texts]
+    docs = spark.createDataFrame(rows, base + "".join(f", {c} int" for c in CLASHES))
+    spark.createDataFrame([(1, passage), (None, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    out = stage(spark, docs, scratch)
+    assert out.columns == docs.columns
+    found = out.collect()
+    assert all([r[c] for c in CLASHES] == list(range(len(CLASHES))) for r in found)
+    kept = sorted(((r.doc_id or 0, r.text) for r in found), key=str)
+    all_of = sorted(((i or 0, t) for i, t in texts), key=str)
+    expected = {"language": [x for x in all_of if x[1]],
+                "near_duplicates": [x for x in sorted({*all_of}, key=str) if x not in [(2, words + " end"), (3, "b other text")]],
+                "decontamination": [x for x in all_of if x[1] != passage],
+                "secrets": sorted([x for x in all_of if x[0] != 7] + [(7, "[SECRET]")], key=str)}
+    assert kept == expected[name]
+    assert stage(spark, docs.limit(0), scratch).count() == 0
