@@ -11,10 +11,10 @@ threshold:
    with more n-grams than that which no other node holds has no partner. Most documents
    end here.
 3. The rest order their n-grams by rarity. Two similar nodes share one of the first
-   ``n - ceil(threshold * n) + 1``; nodes tied by such n-grams form a *row group*.
-4. Within a row group, blocks of rows are multiplied with the group, overlaps are
-   accumulated and pairs below the bound dropped. Only links that join two parts are
-   emitted, never all pairs. Larger groups are cut into blocks, one task per pair of blocks.
+   ``n - ceil(threshold * n) + 1``, so only these columns of the matrix are multiplied.
+4. The product runs in blocks: first every n-gram's documents with one of them, its centre,
+   then what these links leave apart. Overlaps are accumulated, pairs that their sizes rule
+   out are dropped, and each pair left is verified once on its whole sets.
 5. Connected components of the links give each document its component.
 """
 
@@ -35,8 +35,8 @@ from mycoflow.session import cut_lineage
 SAMPLED_RANGE = 0.3
 #: Bits of the bitmap that says which texts to read again in step 3; 16 MB at every size.
 BITMAP_BITS = 1 << 27
-#: Rows of a block of the matrix product.
-BLOCK_ROWS = 1000
+#: Documents of one n-gram that a round of the product compares with all others, after the first.
+BLOCK = 8
 
 _ODD = [np.uint64(k) for k in (0x8CB92BA72F3D8DD7, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x589965CC75374CC3,
                                0x1D8E4E27C47D124F, 0xEB44ACCAB455D165, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93)]
@@ -144,64 +144,91 @@ def _with_partners(signed: DataFrame, percent: int) -> DataFrame:
             .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
 
 
-def _row_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the nodes tied by a shared n-gram among their rarest ones."""
+def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
+    """(node, n, gram): the rarest n-grams of each node, of which similar nodes share at least one.
+
+    N-grams that no other node holds come first in the order of rarity and tie nothing.
+    """
     grams = rows.select("node", "n", F.explode("grams").alias("gram"))
-    counted = grams.join(_shared(grams), "gram")
-    # N-grams that no other node holds come first in the order of rarity and tie nothing.
-    first = (counted.groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("g"))
-             .withColumn("keep", _spare(F.col("n"), percent) + 1 - (F.col("n") - F.size("g")))
-             .where("keep > 0")
-             .select("node", F.explode(F.slice("g", F.lit(1), F.col("keep").cast("int"))).alias("g"))
-             .select("node", "g.gram"))
-    first = cut_lineage(first)
-    centre = first.groupBy("gram").agg(F.min("node").alias("b"), F.count("*").alias("c")).where("c > 1")
-    return connected_components(first.join(centre, "gram").select(F.col("node").alias("a"), "b"))
-
-
-def _product_links(group: pa.Table, percent: int) -> pa.Table:
-    """Links that tie the rows of one block pair together: a spanning forest of all its links.
-
-    Rows found similar become the next block to multiply; the others are left for later
-    blocks, so that rows already tied are never compared again.
+    return (grams.join(_shared(grams), "gram").groupBy("node")
+            .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("g"))
+            .withColumn("keep", _spare(F.col("n"), percent) + 1 - (F.col("n") - F.size("g")))
+            .where("keep > 0")
+            .select("node", "n", F.explode(F.slice("g", F.lit(1), F.col("keep").cast("int"))).alias("g"))
+            .select("node", "n", "g.gram"))
+
+
+def _product(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs of nodes from both sides that share an n-gram and may reach the threshold.
+
+    The sparse product of two incidence matrices (node, n, part, gram): entries of one n-gram
+    meet, a pair's overlaps are accumulated, and pairs are dropped whose sizes rule them out or
+    which earlier links have put into one part.
     """
-    lists = group.column("grams").combine_chunks()
-    node = group.column("node").to_numpy()
-    values, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    size = np.diff(lists.offsets.to_numpy())
-    rows = [column[a:b] for a, b in zip(np.cumsum(size) - size, np.cumsum(size))]
-    left = np.argsort(size, kind="stable")
-    found_a, found_b, queue = [], [], []
-    while len(left):
-        if not queue:
-            queue, left = [left[0]], left[1:]
-        block, queue = queue[:8], queue[8:]
-        if not len(left):
+    a, b = left.alias("a"), right.alias("b")
+    fits = (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent) & (F.col("a.part") != F.col("b.part"))
+    return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & fits)
+            .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+            .agg(F.count("*").alias("overlap")).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar. One pair is one row, so memory follows the largest set."""
+    def side(name: str) -> DataFrame:
+        return rows.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("grams").alias(f"grams_{name}"))
+
+    both = F.size(F.array_intersect("grams_a", "grams_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
+
+
+def _parts(rows: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all nodes with a link.
+
+    An n-gram held by many nodes would tie them in very many pairs. So each round multiplies
+    the incidence matrix with a small block only: one node of every n-gram, later up to BLOCK.
+    Nodes that this links are in one part from then on, and a part needs no links inside. What
+    is left to compare are nodes of different parts that share an n-gram, without those of the
+    block, which have met all others. Once these pairs are no more than the entries of the
+    matrix, or blocks no longer make them clearly fewer, they are all compared.
+    """
+    open_ = cut_lineage(_prefixes(rows, percent).withColumn("part", F.col("node")))
+    entries, before, links, parts, turn = None, None, None, None, 0
+    while True:
+        held = open_.groupBy("gram", "part").agg(F.count("*").alias("c"))
+        counted = held.groupBy("gram").agg(F.sum("c").alias("all"), F.sum(F.col("c") * F.col("c")).alias("inside"))
+        size, pairs = counted.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()
+        if not pairs:
+            break
+        entries = entries or size
+        last = pairs <= entries or turn > 1 and pairs > 0.8 * before
+        if last:
+            found = _product(open_, open_, percent)
+        else:
+            block = _block(open_, turn)
+            found = _product(open_, block, percent)
+        new = cut_lineage(_verified(found, rows, percent))
+        links = new if links is None else links.unionByName(new)
+        parts = cut_lineage(connected_components(links))
+        if last:
             break
-        incidence = np.zeros((len(values), len(block)), dtype=np.int32)
-        for k, row in enumerate(block):
-            incidence[rows[row], k] = 1
-        at = np.concatenate([[0], np.cumsum(size[left])[:-1]])
-        overlap = np.add.reduceat(incidence[np.concatenate([rows[r] for r in left])], at, axis=0)
-        union = size[left][:, None] + size[block][None, :] - overlap
-        similar = 100 * overlap.astype(np.int64) >= percent * union
-        tied = similar.any(axis=1)
-        found_a += node[left[tied]].tolist()
-        found_b += node[np.array(block)[similar[tied].argmax(axis=1)]].tolist()
-        queue += left[tied].tolist()
-        left = left[~tied]
-    return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
-
-
-def _links(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links between similar nodes of each row group, by blocks of bounded size."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    pairs = (rows.join(groups.join(blocks, "component"), "node")
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "grams", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    return (pairs.groupBy("component", "i", "j")
-            .applyInArrow(lambda table: _product_links(table, percent), "a long, b long"))
+        rest = open_.join(block.select("gram", "node"), ["gram", "node"], "left_anti").drop("part")
+        rest = rest.join(parts, "node", "left").select("node", "n", "gram", F.coalesce("component", "node").alias("part"))
+        mixed = rest.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
+        open_, before, turn = cut_lineage(rest.join(mixed, "gram", "left_semi")), pairs, turn + 1
+    return rows.select("node", F.col("node").alias("component")).limit(0) if parts is None else parts
+
+
+def _block(entries: DataFrame, turn: int) -> DataFrame:
+    """The entries of one node of every n-gram, or of up to BLOCK nodes from the second round on.
+
+    Each is the first in an order of all nodes, so nodes that share many n-grams meet the same ones.
+    """
+    orders = [F.min(F.struct(F.xxhash64("node", F.lit(turn * BLOCK + k)).alias("order"), "node", "n", "part")).alias(f"o{k}")
+              for k in range(BLOCK if turn else 1)]
+    first = entries.groupBy("gram").agg(*orders)
+    return first.select("gram", F.explode(F.array(*(f"o{k}" for k in range(len(orders))))).alias("c")).select(
+        "gram", "c.node", "c.n", "c.part").distinct()
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,9 +250,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     rows = (_incidence(docs, words, 1.0, _bitmap(partners)).where("grams is not null")
             .join(partners.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "grams"))
     rows = cut_lineage(rows)
-    groups = cut_lineage(_row_groups(rows, percent))
-    links = cut_lineage(_links(rows, groups, percent))
-    tied = connected_components(links)
+    tied = _parts(rows, percent)
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     names = (nodes.join(tied, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))

@@ -58,13 +58,33 @@ def test_equals_brute_force(spark):
     assert found == brute_force(rows)
 
 
-def test_small_blocks_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr("mycoflow.llm.jaccard_join.BLOCK_ROWS", 5)
-    rows = list(enumerate(near_copies(2, 120)))
+def test_groups_of_edited_copies_lose_no_link(spark):
+    # Made up: copies so far apart that no single one is similar to all others.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for _ in range(rng.choice([1, 1, 2])):
+            words[rng.choice([3, 20, 21, 22, 40, 57])] = f"x{i}"
+        rows.append((i, " ".join(words)))
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(documents(spark, rows)).collect()}
     assert found == brute_force(rows)
 
 
+def test_many_unrelated_texts_with_shared_passages(spark):
+    # Made up: long texts put together from passages that many others hold too.
+    rng = random.Random(6)
+    passages = [" ".join(f"p{k}_{i}" for i in range(400)) for k in range(40)]
+    rows = [(i, " ".join(rng.sample(passages, 5))) for i in range(400)]
+    found = {r.doc_id: r.component_id for r in jaccard_components(documents(spark, rows)).collect()}
+    sets = {d: frozenset(t.split()) for d, t in rows}
+    first = {}
+    for d in sorted(sets):
+        first.setdefault(sets[d], d)
+    assert found == {d: first[sets[d]] for d in sets}
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "one two three four five six", 1), (5, "one two three four five six", 1), (2, "ONE two three four five six", 2),
             (None, "one two three four five six", 3), (9, None, 4)]
