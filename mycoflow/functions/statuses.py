@@ -73,6 +73,13 @@ def longest_path(transitions: dict | None = None) -> int:
     return max((depth(s) for s in graph), default=0)
 
 
+def paths(start: str = "pending", transitions: dict | None = None) -> list[tuple[str, ...]]:
+    """Every run of statuses from ``start`` to one that no transition leaves."""
+    transitions = transitions or TRANSITIONS
+    onward = sorted({n for (s, _), n in transitions.items() if s == start})
+    return [(start, *rest) for n in onward for rest in paths(n, transitions)] or [(start,)]
+
+
 def status_tag(col: Column) -> Column:
     """Tagged status object of the response shape; unrecognised text shows as Active/Pending."""
     tag = F.when(col.isin(*TERMINAL), "Terminal").otherwise("Active")
