@@ -30,7 +30,7 @@ TRAINING_CHARS = 50_000
 EPOCHS = 14
 BATCH = 64
 RATE = 4e-3
-#: Bytes scored at a time (one text is never cut).
+#: Bytes scored at a time; longer texts are scored piece by piece.
 SLICE_BYTES = 1 << 20
 
 
@@ -85,11 +85,33 @@ def _responses(net: Net, part: Cells, inputs: np.ndarray) -> np.ndarray:
     return response
 
 
+def _probability(net: Net, top: np.ndarray) -> np.ndarray:
+    """Probability of good quality from the filters' largest responses, one row a text."""
+    return 1 / (1 + np.exp(-np.clip(np.maximum(top, 0) @ net.out + net.out_bias[0], -30, 30)))
+
+
 def score(net: Net, part: Cells) -> np.ndarray:
     """Probability of good quality of each text."""
     response = _responses(net, part, _inputs(net, part))
-    pooled = np.maximum(np.maximum.reduceat(response, part.first[:-1] // STRIDE, axis=0), 0)
-    return 1 / (1 + np.exp(-np.clip(pooled @ net.out + net.out_bias[0], -30, 30)))
+    return _probability(net, np.maximum.reduceat(response, part.first[:-1] // STRIDE, axis=0))
+
+
+def score_long(net: Net, text: bytes, piece: int = SLICE_BYTES) -> np.ndarray:
+    """What ``score`` gives for one text, in memory for ``piece`` bytes (a multiple of a chunk's length).
+
+    Pieces overlap by one chunk. Chunks at a cut, which lack the bytes before or after it, are left
+    to the neighbouring piece.
+    """
+    top = np.full((1, FILTERS), -np.inf, dtype=np.float32)
+    start, end = 0, 0
+    while end < len(text) or not end:
+        end = start + piece
+        part = cells([text[start:end]])
+        response = _responses(net, part, _inputs(net, part))
+        inner = response[1 if start else 0:-2 if end < len(text) else None]
+        top = np.maximum(top, inner.max(axis=0))
+        start = end - CHUNK * CELL
+    return _probability(net, top)
 
 
 def _gradients(net: Net, part: Cells, label: np.ndarray) -> list[np.ndarray]:
@@ -176,7 +198,8 @@ def score_texts(docs: DataFrame, net: Net) -> DataFrame:
     def run(batches):
         own = Net(*shared.value)
         for batch in batches:
-            parts = [score(own, cells(texts)) for texts in _slices(batch.column("text").to_pylist())]
+            parts = [score(own, cells(texts)) if len(texts[0]) <= SLICE_BYTES else score_long(own, texts[0])
+                     for texts in _slices(batch.column("text").to_pylist())]
             scores = np.concatenate([np.zeros(0), *parts])
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), pa.array(scores, pa.float64())],
                                              names=[*(f.name for f in others), "quality_score"])

@@ -1,6 +1,7 @@
 """Held-out accuracy of the language and quality models on small made-up corpora."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from cases import documents, odd_texts
@@ -125,3 +126,25 @@ def test_only_letters_make_a_language():
     learned = language_id.Model(["en"], np.zeros((1 << language_id.TABLE_BITS, 1), dtype=np.float32), np.ones((len(language_id.SCRIPTS), 1), dtype=bool))
     assert language_id._label([t or "" for t in nothing], learned)[0] == ["und"] * len(nothing)
     assert language_id._label(["\U00030001", "e\u0301", "\u0301 a"], learned)[0] == ["en"] * 3
+
+
+def test_long_texts_score_alike_in_pieces():
+    rng = np.random.default_rng(5)
+    words = [b"the ", b"spores ", b"aaaaaaaa", b"7f3a9c", b"\0\0"]
+    texts = [b"".join(words[i] for i in rng.integers(0, len(words), n)) for n in (1, 60, 200, 900)]
+    texts += [(texts[-1] * 2)[:n] for n in (256, 257, 448, 449, 480, 512)]
+    net = quality_net.fit([b"some text", b"other text!"], np.array([1.0, 0.0], dtype=np.float32))
+    for text in texts:
+        whole = quality_net.score(net, quality_net.cells([text]))
+        for piece in (128, 256, 1024):
+            assert np.allclose(quality_net.score_long(net, text, piece), whole, atol=1e-6)
+
+
+def test_memory_of_a_very_long_text():
+    net = quality_net.fit([b"some text", b"other text!"], np.array([1.0, 0.0], dtype=np.float32))
+    text = b"the spores fall. " * 2_000_000
+    tracemalloc.start()
+    quality_net.score_long(net, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
