@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import (CLASS_CODES, DICTIONARIES, FALSE_WORDS, TRUE_WORDS, decode,
-                               decode_columns, parse_boolean)
+                               decode_columns, map_values, parse_boolean)
+from ..functions.jsonfields import json_string, parse_fields, parsed_ok
 from ..functions.names import sanitize_columns
 
 SILVER_COLUMNS = ["id", "class", "cap_shape", "cap_surface", "cap_color", "bruises", "ingestion_date"]
@@ -97,3 +98,28 @@ def column_names(raw: DataFrame) -> list[tuple[int, str, str]]:
     """(position, source name, clean name) for each column; raises on a collision."""
     from ..functions.names import sanitized_names
     return list(zip(range(1, len(raw.columns) + 1), raw.columns, sanitized_names(raw.columns)))
+
+
+def fill_gaps(mushrooms: DataFrame, identified: DataFrame, specimens: DataFrame) -> DataFrame:
+    """Decoded cap shape and colour of every mushroom, with gaps filled from its specimens, and their sources.
+
+    A gap is a value that is no known code. It takes the word that most of the mushroom's specimens
+    have (on a tie the alphabetically first), else ``unknown``. A known code is never overridden.
+    ``identified`` has (specimen_id, mushroom_id).
+    """
+    traits = {"cap_shape": "shape_source", "cap_color": "color_source"}
+    fields = parse_fields(F.col("phenotype_data"), list(traits))
+    said = (specimens.select(F.col("id").alias("specimen_id"), fields.alias("fields"), "phenotype_data")
+            .where(parsed_ok(F.col("fields"), F.col("phenotype_data")))
+            .select("specimen_id", *(F.lower(F.trim(json_string(F.col("fields")[t]))).alias(t) for t in traits)))
+    words = said.join(identified.select("specimen_id", "mushroom_id"), "specimen_id").select(
+        "mushroom_id", F.inline(F.array(*(F.struct(F.lit(t).alias("trait"), F.when(F.col(t).isin(*DICTIONARIES[t].values()), F.col(t)).alias("word"))
+                                          for t in traits))))
+    counts = words.where("word is not null").groupBy("mushroom_id", "trait", "word").agg((-F.count("*")).alias("fewer"))
+    best = counts.groupBy(F.col("mushroom_id").alias("id")).agg(
+        *(F.min(F.when(F.col("trait") == t, F.struct("fewer", "word")))["word"].alias(f"{t}_seen") for t in traits))
+    known = {t: map_values(t, DICTIONARIES[t], None) for t in traits}
+    return mushrooms.select("id", *traits).join(best, "id", "left").select(
+        "id", *(F.coalesce(known[t], F.col(f"{t}_seen"), F.lit("unknown")).alias(t) for t in traits),
+        *(F.when(known[t].isNotNull(), "catalogue").when(F.col(f"{t}_seen").isNotNull(), "specimens").otherwise("none").alias(source)
+          for t, source in traits.items()))

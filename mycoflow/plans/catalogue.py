@@ -17,6 +17,7 @@ from ..sources import (plan_key_ranges, preview_table, publish_table, read_jdbc,
                        write_text_records)
 
 SILVER_TABLE = "silver.mushrooms"
+FILLED_TABLE = "silver.mushroom_caps"
 
 
 def run_date(as_of=None) -> _dt.date:
@@ -123,6 +124,12 @@ def silver_preview(spark: SparkSession, data_dir: str, n: int = 100, as_of=None)
     return preview_table(spark, SILVER_TABLE, n).select(*cat.SILVER_COLUMNS)
 
 
+def catalogue_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cap shapes and colours with the catalogue's gaps filled from identified specimens."""
+    filled = cat.fill_gaps(*(read_table(spark, data_dir, t) for t in ("mushroom", "specimen_identifications", "specimens")))
+    return publish_table(filled, FILLED_TABLE, location=job_path(spark, "warehouse"))
+
+
 def column_name_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw catalogue column with its clean silver name (fails on a collision)."""
     rows = cat.column_names(read_table(spark, data_dir, "mushroom", declared=False))
