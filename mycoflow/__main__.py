@@ -16,9 +16,9 @@ import sys
 def jobs() -> dict:
     """Every job in ``mycoflow.plans``: public functions whose first two parameters are
     ``(spark, data_dir)``."""
-    from .plans import accounts, catalogue, commands, requests, specimens, streams, workflow
+    from .plans import accounts, catalogue, commands, community, reports, requests, specimens, streams, workflow
     found = {}
-    for mod in (catalogue, specimens, requests, accounts, workflow, commands, streams):
+    for mod in (catalogue, specimens, requests, accounts, workflow, reports, community, commands, streams):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
