@@ -11,7 +11,7 @@ from ..session import cut_lineage
 
 #: Share of a user's trust that comes from votes, and the largest relative error of a trust score.
 DAMPING = 0.85
-TOLERANCE = 5e-4
+TOLERANCE = 1e-7
 #: Steps of the trust iteration between two written tables.
 STEPS = 4
 
@@ -47,31 +47,31 @@ def trust_scores(users: DataFrame, recs: DataFrame, tolerance: float = TOLERANCE
 
     A voter's trust is shared among the votes they cast; the trust of those who cast none goes to all
     users alike. That even part only scales the scores, so the iteration leaves it out and the result
-    is scaled to a mean of 1. The scores only grow and their total tells how much is still missing, so
-    the iteration ends once no score can be off by more than ``tolerance``.
+    is scaled to a mean of 1. The scores only grow, and once none grows by more than ``tolerance``, what
+    all later steps would add is at most that share of each score. Users are numbered for the iteration,
+    since numbers take much less room than ids.
     """
-    people = cut_lineage(users.select(F.col("id").alias("user_id")).distinct())
+    people = cut_lineage(users.select(F.col("id").alias("name")).distinct().withColumn("user_id", F.monotonically_increasing_id()))
     votes = (recs.where("status = 'accepted' and from_user_id <> to_user_id")
-             .groupBy(F.col("from_user_id").alias("user_id"), F.col("to_user_id").alias("voter")).agg(F.count("*").alias("votes"))
-             .join(people, "user_id", "left_semi")
-             .join(people.withColumnRenamed("user_id", "voter"), "voter", "left_semi"))
+             .groupBy("from_user_id", "to_user_id").agg(F.count("*").alias("votes"))
+             .join(people.toDF("from_user_id", "user_id"), "from_user_id")
+             .join(people.toDF("to_user_id", "voter"), "to_user_id").select("voter", "user_id", "votes"))
     votes = cut_lineage(votes)
     cast = votes.groupBy("voter").agg(F.sum("votes").alias("cast"))
     shares = cut_lineage(votes.join(cast, "voter").select("voter", "user_id", (DAMPING * F.col("votes") / F.col("cast")).alias("share")))
-    score = people.withColumn("score", F.lit(1.0))
+    scores = people.select("user_id", F.lit(1.0).alias("score"))
     count = total = people.count()
-    left = DAMPING ** STEPS
     while count:
+        before, score = scores.select("user_id", F.col("score").alias("before")), scores.select("user_id", "score")
         for _ in range(STEPS):
             given = (shares.join(score.withColumnRenamed("user_id", "voter"), "voter")
                      .groupBy("user_id").agg(F.sum(F.col("share") * F.col("score")).alias("given")))
-            score = people.join(given, "user_id", "left").select("user_id", (1 + F.coalesce("given", F.lit(0.0))).alias("score"))
-        score = cut_lineage(score)
-        before, total = total, score.agg(F.sum("score")).first()[0]
-        # Every score is at least 1, so what the total still lacks bounds each relative error.
-        if (total - before) * left / (1 - left) <= tolerance:
+            score = before.join(given, "user_id", "left").select("user_id", (1 + F.coalesce("given", F.lit(0.0))).alias("score"), "before")
+        scores = cut_lineage(score)
+        total, grown = scores.agg(F.sum("score"), F.max(F.col("score") - F.col("before"))).first()
+        if grown <= tolerance:
             break
-    return score.select("user_id", (F.col("score") * (count / total if count else 1.0)).alias("trust"))
+    return people.join(scores, "user_id").select(F.col("name").alias("user_id"), (F.col("score") * (count / total if count else 1.0)).alias("trust"))
 
 
 def _counts_before(rows: DataFrame, key: str, name: str) -> DataFrame:

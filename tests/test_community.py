@@ -8,6 +8,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mycoflow.functions.statuses import TRANSITIONS
 from mycoflow.operators import community, restore
@@ -66,6 +67,20 @@ def test_trust_scores(spark, ring):
     assert {r.user_id: r.trust for r in found} == pytest.approx(_trust(users, recs), rel=1e-3)
 
 
+def test_trust_takes_no_more_steps_for_more_users(spark, monkeypatch):
+    written, write = [], community.cut_lineage
+    monkeypatch.setattr(community, "cut_lineage", lambda df: written.append(1) or write(df))
+    tables = []
+    for copies in (1, 500):
+        users = spark.range(copies * 2).select(F.col("id").cast("string").alias("id"))
+        recs = spark.range(copies * 2).select(F.col("id").cast("string").alias("from_user_id"), F.lit("accepted").alias("status"),
+                                              F.col("id").bitwiseXOR(F.lit(1)).cast("string").alias("to_user_id"))
+        written.clear()
+        assert {round(r.trust, 6) for r in community.trust_scores(users, recs, tolerance=0.01).collect()} == {1.0}
+        tables.append(len(written))
+    assert tables[0] == tables[1]
+
+
 def test_trust_without_votes_or_users(spark):
     users, recs = spark.createDataFrame([("a",), ("b",)], "id string"), spark.createDataFrame([], "from_user_id string, to_user_id string, status string")
     assert {tuple(r) for r in community.trust_scores(users, recs).collect()} == {("a", 1.0), ("b", 1.0)}
