@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import write_new_snapshot
+from .joins import left_join
 
 #: Longest stored values, in characters.
 PASSWORD_LENGTH, STATUS_LENGTH = 255, 20
@@ -28,7 +29,7 @@ def _dangling(rows: DataFrame, column: str, loaded: DataFrame) -> tuple[DataFram
     """``rows`` joined with the loaded ids, and whether ``column`` names none of them (NULL names nothing)."""
     mark = f"{column}_loaded"
     ids = loaded.select(F.col("id").alias(column)).distinct().withColumn(mark, F.lit(True))
-    return rows.join(ids, column, "left"), F.col(column).isNotNull() & F.col(mark).isNull()
+    return left_join(rows, ids, column), F.col(column).isNotNull() & F.col(mark).isNull()
 
 
 def judged_recommendations(recs: DataFrame, users: DataFrame) -> DataFrame:

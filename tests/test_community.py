@@ -87,6 +87,20 @@ def test_trust_without_votes_or_users(spark):
     assert community.trust_scores(users.limit(0), recs).collect() == []
 
 
+def test_recommendations_without_recipient_spread_in_a_restore(spark):
+    users = spark.createDataFrame([("a",)], "id string")
+    recs = spark.createDataFrame([(str(i), "a", None, "pending") for i in range(200)], "id string, from_user_id string, to_user_id string, status string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        tasks = restore.judged_recommendations(recs, users).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 100
+
+
 def test_restore_sets_faulty_rows_aside_and_repeats(spark, scratch):
     users = spark.createDataFrame([("a", "x@y", "p"), ("b", "x@y", "p"), ("c", "z@y", "p" * 256), ("d", "z@y", "p" * 255)],
                                   "id string, email string, password string")
