@@ -11,11 +11,11 @@ previous hit that is legal from the previous hit's status:
              WHERE pos > prev_pos AND next_status(prev_status, event) IS NOT NULL
              GROUP BY recommendation_id  ->  min((ts, request_id, new_status, actor))
 
-The first pass needs no join, since every command carries its recommendation's stored
-state: it is a grouped ``min`` with partial aggregation. The later passes join on the id
-and a salt, with the small state table repeated per salt, and take the ``min`` per salt and
-then per id, so the commands of one busy recommendation are spread over tasks. With the (at most three) hits per recommendation known,
-one more join assigns every command the status it saw and hence its outcome.
+The passes form one query, so that the candidates are shuffled by recommendation once for all
+of them. Only the commands of busy recommendations are spread over several tasks by a salt: they
+take the ``min`` per salt and then per id. With the (at most three) hits per recommendation known,
+one more join assigns every command the status it saw and hence its outcome. Ids are packed to
+half their length on the way.
 
 The optional ``deaths`` table (``user_id, death``) replays commands interleaved with user
 deletions: a deleted actor is unknown from its deletion on, and a recommendation whose
@@ -28,13 +28,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import stable_uuid
+from ..functions.ids import packed_id, stable_uuid, unpacked_id
 from ..functions.statuses import STATUSES, TERMINAL, TRANSITIONS, is_event, longest_path, next_status
 from ..session import cut_lineage
 from .joins import left_join
 
-#: Tasks that one recommendation's commands are spread over in the later passes.
-SALTS = 8
+#: Commands are counted in so many slots of recommendations. A slot with more than BUSY of them
+#: holds a busy recommendation, whose commands are spread over SALTS tasks.
+SLOTS, BUSY, SALTS = 1 << 16, 250_000, 32
 OUTCOME_COLUMNS = ["request_id", "recommendation_id", "outcome", "status_after"]
 
 
@@ -63,20 +64,19 @@ def _with_death(df: DataFrame, deaths: DataFrame | None, key: str, name: str) ->
 
 
 def enrich(commands: DataFrame, recs: DataFrame, users: DataFrame, deaths: DataFrame | None = None):
-    """Decoded commands joined to their recommendation and to whether the actor exists.
+    """Decoded commands with whether (and until when) their actor exists, and the recommendations' state.
 
     Returns ``(commands, recommendations)``; the second is the per-recommendation
-    starting state (status, sender, recipient and when sender or recipient is deleted).
+    starting state (status, sender, and when sender or recipient is deleted). Ids are packed.
     """
-    r = recs.select(F.col("id").alias("recommendation_id"), F.col("status").alias("status0"),
-                    "from_user_id", F.col("to_user_id").alias("to0"), F.lit(True).alias("found"))
+    r = recs.select("id", F.col("status").alias("status0"), "from_user_id", F.col("to_user_id").alias("to0"))
     r = _with_death(_with_death(r, deaths, "from_user_id", "from_death"), deaths, "to0", "to0_death")
-    a = _with_death(users.select(F.col("id").alias("actor_id"), F.lit(True).alias("known")),
-                    deaths, "actor_id", "actor_death")
-    c = commands.withColumn("pos", position())
-    c = left_join(left_join(c, r, "recommendation_id"), a, "actor_id")
-    c = c.withColumns({"found": F.coalesce("found", F.lit(False)), "known": F.coalesce("known", F.lit(False))})
-    return c, r
+    r = r.select(packed_id(F.col("id")).alias("recommendation_id"), "status0", packed_id(F.col("from_user_id")).alias("from_user_id"),
+                 "from_death", "to0_death", F.lit(True).alias("found"))
+    a = _with_death(users.select("id"), deaths, "id", "actor_death").select(
+        packed_id(F.col("id")).alias("actor_id"), F.lit(True).alias("known"), "actor_death")
+    c = commands.select("request_id", "ts", "valid", "event", *(packed_id(F.col(k)).alias(k) for k in ("actor_id", "recommendation_id")))
+    return left_join(c, a, "actor_id").withColumn("known", F.coalesce("known", F.lit(False))), r
 
 
 def _is_sender() -> Column:
@@ -85,62 +85,56 @@ def _is_sender() -> Column:
 
 
 def _candidates(c: DataFrame) -> DataFrame:
-    """Commands that pass every rule that does not depend on the current status."""
-    ok = (F.col("actor_id").isNotNull() & F.col("valid") & F.col("found") & is_event(F.col("event"))
-          & ~_is_sender() & F.col("known")
-          & _before(F.col("pos"), F.col("actor_death")))
-    return c.where(ok).select("recommendation_id", "pos", "event", "actor_id", "status0",
-                              F.least("from_death", "to0_death").alias("dead0"),
-                              F.pmod(F.xxhash64("request_id"), F.lit(SALTS)).cast("int").alias("salt"))
-
-
-def replay_hits(c: DataFrame, r: DataFrame, deaths: DataFrame | None = None, transitions: dict | None = None,
-                checkpoint: bool = True):
-    """Per recommendation: ``hit1 .. hitN`` structs ``(pos, status, to_user)`` of its applied
+    """Commands that pass every rule that does not depend on their recommendation."""
+    ok = (F.col("actor_id").isNotNull() & F.col("valid") & is_event(F.col("event")) & F.col("known")
+          & F.col("recommendation_id").isNotNull() & _before(position(), F.col("actor_death")))
+    return c.where(ok).select("recommendation_id", "ts", "request_id", "event", "actor_id", "actor_death")
+
+
+def _slot() -> Column:
+    """The slot of a recommendation, for counting commands without a row per recommendation."""
+    return F.pmod(F.xxhash64("recommendation_id"), F.lit(SLOTS))
+
+
+def replay_hits(c: DataFrame, r: DataFrame, transitions: dict | None = None, checkpoint: bool = True, busy: int = BUSY):
+    """Per recommendation: ``hit1 .. hitN`` structs ``(pos, status, to_user, death)`` of its applied
     commands in order (NULL when fewer applied). Returns ``(hits, passes)``."""
     transitions = transitions or TRANSITIONS
     passes = longest_path(transitions)
-    # A filter over the (already materialised) enriched commands; cheap to re-read.
-    cands = _candidates(c)
-    start = r.select("recommendation_id", "from_death")
-    hits = []
-    waiting = cands.withColumns({"status": F.col("status0"), "dead_at": F.col("dead0"), "after": F.lit(None).cast(_POS)})
+    cands, key = _candidates(c), ["recommendation_id"]
+    crowded = [row["slot"] for row in cands.groupBy(_slot().alias("slot")).count().where(F.col("count") > busy).collect()]
+    start = r.select("recommendation_id", "from_user_id", "from_death", F.col("status0").alias("status"),
+                     F.least("from_death", "to0_death").alias("dead_at"), F.lit(None).cast(_POS).alias("after"))
+    if crowded:
+        key = [*key, "salt"]
+        spread = _slot().isin(crowded)
+        cands = cands.withColumn("salt", F.when(spread, F.pmod(F.xxhash64("request_id"), F.lit(SALTS)).cast("int")).otherwise(0))
+        start = start.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(spread, SALTS - 1).otherwise(0))))
+    found, state, hits = None, start, []
     for i in range(passes):
-        legal = next_status(F.col("status"), F.col("event"), transitions)
-        eligible = (legal.isNotNull() & (F.col("after").isNull() | (F.col("pos") > F.col("after")))
-                    & _before(F.col("pos"), F.col("dead_at")))
-        hit = F.struct(F.col("pos"), legal.alias("status"), F.col("actor_id").alias("to_user"))
-        waiting = waiting.where(eligible)
-        if i:
-            waiting = (waiting.groupBy("recommendation_id", "salt").agg(F.min(hit).alias("hit")))
-            hit = F.col("hit")
-        found = waiting.groupBy("recommendation_id").agg(F.min(hit).alias("hit"))
-        if checkpoint:
-            found = cut_lineage(found)
-        hits.append(found.withColumnRenamed("hit", f"hit{i + 1}"))
-        if i + 1 == passes:
-            break
+        pos, legal = position(), next_status(F.col("status"), F.col("event"), transitions)
+        eligible = (legal.isNotNull() & ~_is_sender() & (F.col("after").isNull() | (pos > F.col("after")))
+                    & _before(pos, F.col("dead_at")))
+        hit = F.struct(pos.alias("pos"), legal.alias("status"), F.col("actor_id").alias("to_user"), F.col("actor_death").alias("death"))
+        name, earlier = f"hit{i + 1}", [F.first(h).alias(h) for h in hits]
+        found = state.join(cands, key, "left" if i else "inner").groupBy(*key).agg(*earlier, F.min(F.when(eligible, hit)).alias(name))
+        if crowded:
+            found = found.groupBy("recommendation_id").agg(*earlier, F.min(name).alias(name))
+        found = found.where(F.col("hit1").isNotNull())
+        hits.append(name)
         # The next pass starts after this hit; the recommendation now disappears with its
         # sender or with the new recipient.
-        nxt = found.join(start.select("recommendation_id", "from_death"), "recommendation_id")
-        nxt = nxt.withColumn("_to", F.col("hit.to_user"))
-        nxt = _with_death(nxt, deaths, "_to", "_to_death")
-        state = nxt.select("recommendation_id", F.col("hit.status").alias("status"),
-                           F.least("from_death", "_to_death").alias("dead_at"), F.col("hit.pos").alias("after"),
-                           F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-        waiting = cands.join(state, ["recommendation_id", "salt"])
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.join(h, "recommendation_id", "left")
-    return out, passes
-
-
-def outcomes(c: DataFrame, hits: DataFrame, passes: int, transitions: dict | None = None,
-             deaths: DataFrame | None = None) -> DataFrame:
+        state = start.drop("status", "dead_at", "after").join(found, "recommendation_id").select(
+            *key, "from_user_id", "from_death", *hits, F.col(f"{name}.status").alias("status"),
+            F.least("from_death", f"{name}.death").alias("dead_at"), F.col(f"{name}.pos").alias("after"))
+    return (cut_lineage(found) if checkpoint else found), passes
+
+
+def outcomes(c: DataFrame, r: DataFrame, hits: DataFrame, passes: int, transitions: dict | None = None) -> DataFrame:
     """Every command's outcome and the status after it."""
     transitions = transitions or TRANSITIONS
-    j = left_join(c, hits, "recommendation_id")
-    pos = F.col("pos")
+    j = left_join(c, r.join(hits, "recommendation_id", "left"), "recommendation_id")
+    pos = position()
     hs = [F.col(f"hit{k}") for k in range(1, passes + 1)]
     # A command after hit k (and not after hit k+1) saw hit k's status.
     before = F.col("status0")
@@ -153,17 +147,11 @@ def outcomes(c: DataFrame, hits: DataFrame, passes: int, transitions: dict | Non
         applied = applied | hit
         new = F.when(hit, h["status"]).otherwise(new)
     last_hit = F.coalesce(*reversed(hs))
-    j = j.withColumns({"_before": before, "_applied": applied, "_new": new, "_last_pos": last_hit["pos"],
-                       "_last_to": F.coalesce(last_hit["to_user"], F.col("to0"))})
     # A recommendation can only disappear after its last applied command.
-    if deaths is not None:
-        j = _with_death(j, deaths, "_last_to", "_last_to_death")
-        dead_at = F.least(F.col("from_death"), F.col("_last_to_death"))
-        dead = ((F.col("_last_pos").isNull() | (pos > F.col("_last_pos")))
-                & F.coalesce(pos > dead_at, F.lit(False)))
-    else:
-        dead = F.lit(False)
-    b = F.col("_before")
+    dead_at = F.least(F.col("from_death"), F.when(last_hit.isNotNull(), last_hit["death"]).otherwise(F.col("to0_death")))
+    dead = (last_hit.isNull() | (pos > last_hit["pos"])) & F.coalesce(pos > dead_at, F.lit(False))
+    j = j.withColumns({"found": F.coalesce("found", F.lit(False)), "_before": before, "_applied": applied, "_new": new, "_dead": dead})
+    b, dead = F.col("_before"), F.col("_dead")
     legal = next_status(b, F.col("event"), transitions)
     outcome = (F.when(F.col("actor_id").isNull(), "unauthenticated")
                .when(~F.col("valid"), "bad_request")
@@ -177,18 +165,23 @@ def outcomes(c: DataFrame, hits: DataFrame, passes: int, transitions: dict | Non
                .otherwise("applied"))
     status_after = F.when(F.col("valid") & F.col("found") & ~dead,
                           F.when(F.col("_applied"), F.col("_new")).otherwise(b))
-    return j.select("request_id", "ts", "actor_id", "recommendation_id", "event",
+    return j.select("request_id", "ts", *(unpacked_id(F.col(k)).alias(k) for k in ("actor_id", "recommendation_id")), "event",
                     outcome.alias("outcome"), status_after.alias("status_after"))
 
 
 def replay(commands: DataFrame, recs: DataFrame, users: DataFrame, deaths: DataFrame | None = None,
-           transitions: dict | None = None, checkpoint: bool = True):
-    """Replay decoded commands; returns ``(outcomes, hits, passes)``."""
+           transitions: dict | None = None, checkpoint: bool = True, busy: int = BUSY):
+    """Replay decoded commands; returns ``(outcomes, hits, passes)``.
+
+    Recommendations that share a slot with more than ``busy`` commands have theirs spread over tasks.
+    """
     c, r = enrich(commands, recs, users, deaths)
     if checkpoint:
         c = cut_lineage(c)
-    hits, passes = replay_hits(c, r, deaths, transitions, checkpoint)
-    return outcomes(c, hits, passes, transitions, deaths), hits, passes
+    hits, passes = replay_hits(c, r, transitions, checkpoint, busy)
+    applied = hits.select(unpacked_id(F.col("recommendation_id")).alias("recommendation_id"), *(
+        F.col(h).withField("to_user", unpacked_id(F.col(h)["to_user"])).alias(h) for h in hits.columns[1:]))
+    return outcomes(c, r, hits, passes, transitions), applied, passes
 
 
 def snapshot_after(recs: DataFrame, hits: DataFrame, passes: int) -> DataFrame:

@@ -213,3 +213,21 @@ def test_stream_reads_a_folder_table(spark, sf0001, scratch):
     streamed = {r["request_id"]: r["outcome"] for r in streams.command_stream_replay(spark, d).collect()}
     batch = {r["request_id"]: r["outcome"] for r in cmd.command_replay_outcomes(spark, sf0001).collect()}
     assert streamed == batch
+
+
+def test_busy_recommendations_replay_like_others(spark, sf0001):
+    log, recs, users = (read_table(spark, sf0001, t) for t in ("commands", "recommendations", "users"))
+    decoded = rq.decode_commands(log)
+    quiet, busy = (rp.replay(decoded, recs, users, busy=n)[0] for n in (10 ** 9, 3))
+    assert quiet.count() and sorted(map(str, busy.collect())) == sorted(map(str, quiet.collect()))
+
+
+def test_packed_ids_take_half_the_room_and_come_back(spark):
+    from mycoflow.functions.ids import packed_id, unpacked_id
+    ids = [_uuid(7), _uuid(7).upper().replace("0000-4", "000A-4"), "", "a" * 16, _uuid(8) + "\n", "\u00e9", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(ids)], "n int, id string").withColumn("p", packed_id(F.col("id")))
+    rows = df.select("id", F.length("p").alias("size"), unpacked_id(F.col("p")).alias("back")).orderBy("n").collect()
+    assert [r.back for r in rows] == ids and [r["size"] == 16 for r in rows] == [True] + [False] * 6
+    dec = rq.decode_commands(spark.createDataFrame([], "request_id long, ts timestamp, actor_id string, body string"))
+    none = spark.createDataFrame([], "id string, from_user_id string, to_user_id string, status string")
+    assert dict(rp.enrich(dec, none, none)[0].dtypes)["recommendation_id"] == "binary"
