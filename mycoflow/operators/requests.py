@@ -68,10 +68,12 @@ def decode_commands(commands: DataFrame, keep_raw: bool = False) -> DataFrame:
     rec, event = p.getField("recommendationId"), p.getField("event")
     valid = F.coalesce(parsed_ok(p, F.col("body")) & is_json_string(rec) & is_uuid(json_string(rec)) & is_json_string(event),
                        F.lit(False))
-    return dedupe_requests(commands).select(
+    decoded = commands.select(
         "request_id", "ts", "actor_id", valid.alias("valid"),
         F.when(valid, F.lower(json_string(rec))).alias("recommendation_id"),
         F.when(valid, json_string(event)).alias("event"), *_raw(keep_raw))
+    # The decoded columns are smaller than the body, so they are what the deduplication moves.
+    return dedupe_requests(decoded)
 
 
 def decode_deletions(deletions: DataFrame, keep_raw: bool = False) -> DataFrame:
