@@ -30,12 +30,8 @@ HISTORY_SCHEMA = T.StructType([
 def current_recommendations(recs: DataFrame, applied: DataFrame) -> DataFrame:
     """The snapshot with each recommendation's latest applied state (one row each) laid over it."""
     last = applied.select(F.col("recommendation_id").alias("id"), F.struct("status", "to_user_id").alias("last"))
-    j = recs.join(last, "id", "left")
-    return j.select("id", "from_user_id",
-                    F.when(F.col("last").isNotNull(), F.col("last.to_user_id")).otherwise(F.col("to_user_id")).alias("to_user_id"),
-                    "mushroom_id",
-                    F.when(F.col("last").isNotNull(), F.col("last.status")).otherwise(F.col("status")).alias("status"),
-                    "note", "created_at", "updated_at")
+    now = {c: F.when(F.col("last").isNotNull(), F.col(f"last.{c}")).otherwise(F.col(c)).alias(c) for c in ("status", "to_user_id")}
+    return recs.join(last, "id", "left").select(*(now.get(c, F.col(c)) for c in recs.columns))
 
 
 def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame, root: str,
@@ -43,15 +39,16 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
     """Apply a stream of raw commands; outputs land under ``root``.
 
     ``root/outcomes``: one row per request; ``root/applied``: state carried between
-    micro-batches; ``root/history``: history rows appended for applied commands. Both snapshots are
-    copied under ``root`` when the stream first starts. They and the state are laid out by key, so a
+    micro-batches; ``root/history``: history rows appended for applied commands. What the replay needs of
+    both snapshots is copied under ``root`` when the stream first starts. They and the state are laid out by key, so a
     micro-batch reads what its own keys need.
     """
     spark = commands.sparkSession
-    recs, users = KeyedTable(recs, "id", f"{root}/start/recommendations"), KeyedTable(users, "id", f"{root}/start/users")
+    recs = KeyedTable(recs.select("id", "from_user_id", "to_user_id", "status"), "id", f"{root}/start/recommendations")
+    users = KeyedTable(users.select("id"), "id", f"{root}/start/users")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        decoded = cut_lineage(rq.decode_commands(batch))
+        decoded = cut_lineage(batch)
         # Only the recommendations this micro-batch names are read into the replay; their
         # current state is materialised once, so the replay joins against a small table.
         touched = decoded.where(F.col("recommendation_id").isNotNull()).select(
@@ -71,8 +68,7 @@ def apply_command_stream(commands: DataFrame, recs: DataFrame, users: DataFrame,
                     f"{root}/applied", epoch, by="slot")
         write_epoch(rp.applied_history(done), f"{root}/history", epoch)
 
-    stream = commands.dropDuplicates(["request_id"])
-    return run_stream(stream, handle, f"{root}/checkpoint", trigger=trigger)
+    return run_stream(rq.decode_commands(commands), handle, f"{root}/checkpoint", trigger=trigger)
 
 
 def apply_signup_stream(signups: DataFrame, users: DataFrame, root: str, trigger: dict | None = None):
