@@ -12,9 +12,10 @@ threshold:
    end here.
 3. The rest order their n-grams by rarity. Two similar nodes share one of the first
    ``n - ceil(threshold * n) + 1``, so only these columns of the matrix are multiplied.
-4. The product runs in blocks: first every n-gram's documents with one of them, its centre,
-   then what these links leave apart. Overlaps are accumulated, pairs that their sizes rule
-   out are dropped, and each pair left is verified once on its whole sets.
+4. The product runs in two steps: first every n-gram's documents with one of them, its centre,
+   then what these links leave apart, by the n-grams that set a document apart from the group
+   around its centre. Overlaps are accumulated, pairs that their sizes rule out are dropped,
+   and each pair left is verified once on its whole sets.
 5. Connected components of the links give each document its component.
 """
 
@@ -35,8 +36,6 @@ from mycoflow.session import cut_lineage
 SAMPLED_RANGE = 0.3
 #: Bits of the bitmap that says which texts to read again in step 3; 16 MB at every size.
 BITMAP_BITS = 1 << 27
-#: Documents of one n-gram that a round of the product compares with all others, after the first.
-BLOCK = 8
 
 _ODD = [np.uint64(k) for k in (0x8CB92BA72F3D8DD7, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x589965CC75374CC3,
                                0x1D8E4E27C47D124F, 0xEB44ACCAB455D165, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93)]
@@ -158,15 +157,17 @@ def _prefixes(rows: DataFrame, percent: int) -> DataFrame:
             .select("node", "n", "g.gram"))
 
 
-def _product(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+def _product(left: DataFrame, right: DataFrame, percent: int, able: Column | None = None) -> DataFrame:
     """(a, b): pairs of nodes from both sides that share an n-gram and may reach the threshold.
 
     The sparse product of two incidence matrices (node, n, part, gram): entries of one n-gram
     meet, a pair's overlaps are accumulated, and pairs are dropped whose sizes rule them out or
-    which earlier links have put into one part.
+    which earlier links have put into one part. ``able`` is a further condition on entries a and b
+    that the first n-gram shared by a similar pair meets.
     """
     a, b = left.alias("a"), right.alias("b")
     fits = (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent) & (F.col("a.part") != F.col("b.part"))
+    fits = fits if able is None else fits & able
     return (a.join(b, (F.col("a.gram") == F.col("b.gram")) & fits)
             .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
             .agg(F.count("*").alias("overlap")).select("a", "b"))
@@ -185,50 +186,85 @@ def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 def _parts(rows: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all nodes with a link.
 
-    An n-gram held by many nodes would tie them in very many pairs. So each round multiplies
-    the incidence matrix with a small block only: one node of every n-gram, later up to BLOCK.
-    Nodes that this links are in one part from then on, and a part needs no links inside. What
-    is left to compare are nodes of different parts that share an n-gram, without those of the
-    block, which have met all others. Once these pairs are no more than the entries of the
-    matrix, or blocks no longer make them clearly fewer, they are all compared.
+    An n-gram held by many nodes would tie them in very many pairs. So the incidence matrix is
+    multiplied with one node of every n-gram first, its centre. Nodes that this links are in one
+    part from then on, and a part needs no links inside. What is left are nodes of different
+    parts that share an n-gram; they are compared by what sets them apart.
     """
     open_ = cut_lineage(_prefixes(rows, percent).withColumn("part", F.col("node")))
-    entries, before, links, parts, turn = None, None, None, None, 0
-    while True:
-        held = open_.groupBy("gram", "part").agg(F.count("*").alias("c"))
-        counted = held.groupBy("gram").agg(F.sum("c").alias("all"), F.sum(F.col("c") * F.col("c")).alias("inside"))
-        size, pairs = counted.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first()
-        if not pairs:
-            break
-        entries = entries or size
-        last = pairs <= entries or turn > 1 and pairs > 0.8 * before
-        if last:
-            found = _product(open_, open_, percent)
-        else:
-            block = _block(open_, turn)
-            found = _product(open_, block, percent)
-        new = cut_lineage(_verified(found, rows, percent))
-        links = new if links is None else links.unionByName(new)
-        parts = cut_lineage(connected_components(links))
-        if last:
-            break
-        rest = open_.join(block.select("gram", "node"), ["gram", "node"], "left_anti").drop("part")
-        rest = rest.join(parts, "node", "left").select("node", "n", "gram", F.coalesce("component", "node").alias("part"))
-        mixed = rest.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
-        open_, before, turn = cut_lineage(rest.join(mixed, "gram", "left_semi")), pairs, turn + 1
-    return rows.select("node", F.col("node").alias("component")).limit(0) if parts is None else parts
-
-
-def _block(entries: DataFrame, turn: int) -> DataFrame:
-    """The entries of one node of every n-gram, or of up to BLOCK nodes from the second round on.
-
-    Each is the first in an order of all nodes, so nodes that share many n-grams meet the same ones.
+    centres = _centres(open_)
+    links = cut_lineage(_verified(_product(open_, centres, percent), rows, percent))
+    parts = cut_lineage(connected_components(links))
+    rest = (open_.join(centres.select("gram", "node"), ["gram", "node"], "left_anti").drop("part").join(parts, "node", "left")
+            .select("node", "n", "gram", F.coalesce("component", "node").alias("part")))
+    mixed = rest.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("gram")
+    rest = cut_lineage(rest.join(mixed, "gram", "left_semi"))
+    groups = cut_lineage(rest.join(_centres(rest).select("gram", F.col("node").alias("centre")), "gram")
+                         .select("centre", "node", "n", "part").distinct())
+    if groups.isEmpty():
+        return parts
+    return connected_components(links.unionByName(_group_links(groups, rows, percent)))
+
+
+def _centres(entries: DataFrame) -> DataFrame:
+    """The entry of one node of every n-gram.
+
+    It is the first in an order of all nodes, so nodes that share many n-grams meet the same one.
     """
-    orders = [F.min(F.struct(F.xxhash64("node", F.lit(turn * BLOCK + k)).alias("order"), "node", "n", "part")).alias(f"o{k}")
-              for k in range(BLOCK if turn else 1)]
-    first = entries.groupBy("gram").agg(*orders)
-    return first.select("gram", F.explode(F.array(*(f"o{k}" for k in range(len(orders))))).alias("c")).select(
-        "gram", "c.node", "c.n", "c.part").distinct()
+    first = F.min(F.struct(F.xxhash64("node").alias("order"), "node", "n", "part")).alias("c")
+    return entries.groupBy("gram").agg(first).select("gram", "c.node", "c.n", "c.part")
+
+
+def _group_links(groups: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that tie all similar nodes of each group (centre, node, n, part).
+
+    Nodes of a group have much in common, such as a text that all were edited from or a passage
+    that all quote, so n-grams that they hold say little. Each set is replaced by its difference
+    from the group's usual n-grams, those that more than half of its nodes hold. That keeps the
+    distance of any two sets, the number of n-grams that only one of them has, and sets of n and m
+    n-grams are similar when it is at most (n + m) * (100 - percent) / (100 + percent).
+
+    * A node's ``excess`` is the size of its difference above its share of that limit (times
+      100 + percent). Two nodes whose excesses add up to 0 or less are similar whatever they
+      hold, and so is each of them to the node of least excess: one link each ties them all.
+    * In any other pair the differences must share half the sum of the excesses, so they meet in
+      the rarest n-grams of both differences. Most edits are a node's own, which leaves few.
+    """
+    apart, both = 100 - percent, 100 + percent
+    sets = groups.join(rows.select("node", "grams"), "node")
+    usual = (sets.select("centre", F.explode("grams").alias("gram")).groupBy("centre", "gram").agg(F.count("*").alias("held"))
+             .join(groups.groupBy("centre").agg(F.count("*").alias("nodes")), "centre").where("2 * held > nodes")
+             .groupBy("centre").agg(F.collect_list("gram").alias("usual")))
+    other = F.coalesce("usual", F.array().cast("array<long>"))
+    odd = (sets.join(usual, "centre", "left")
+           .withColumn("odd", F.concat(F.array_except("grams", other), F.array_except(other, "grams")))
+           .select("centre", "node", "n", "part", "odd", (both * F.size("odd") - apart * F.col("n")).alias("excess")))
+    odd = cut_lineage(odd)
+    least = odd.groupBy("centre").agg(F.min(F.struct("excess", "node")).alias("least"))
+    odd = odd.join(least, "centre")
+    near = odd.where("excess + least.excess <= 0 and node <> least.node").select(F.col("least.node").alias("a"), F.col("node").alias("b"))
+
+    entries = odd.select("centre", "node", "n", "part", "excess", F.col("least.excess").alias("least"), F.explode("odd").alias("gram"))
+    shared = entries.groupBy("centre", "gram").agg(F.count("*").alias("df")).where("df > 1")
+    held = (entries.join(shared, ["centre", "gram"]).groupBy("centre", "node")
+            .agg(*(F.first(c).alias(c) for c in ("n", "part", "excess", "least")),
+                 F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("g")))
+    # Of a pair, one node at least is not similar to the node of least excess. The one of larger
+    # excess is such a node; how much the differences must share follows for either side.
+    excess, beyond = F.col("excess"), 1 - F.col("least")
+    inner = F.ceil((excess + F.greatest(excess, beyond)) / (2 * both))
+    outer = F.greatest(F.ceil((excess + F.col("least")) / (2 * both)),
+                       F.ceil((percent * excess - 100 * apart * F.col("n")) / (percent * both)))
+
+    def side(needed: Column) -> DataFrame:
+        rarest = F.slice("g", F.lit(1), F.greatest(F.size("g") - needed + 1, F.lit(0)).cast("int"))
+        return held.select("centre", "node", "n", "part", "excess", "least", F.size("g").alias("all"), F.posexplode(rarest).alias("at", "g")).select(
+            "node", "n", "part", "excess", "least", F.xxhash64("centre", "g.gram").alias("gram"), (F.col("all") - F.col("at")).alias("left"))
+
+    # From the first shared n-gram on, both sides must have enough n-grams left to share.
+    able = 2 * both * F.least("a.left", "b.left") >= F.col("a.excess") + F.col("b.excess")
+    found = _product(side(inner), side(outer).where("excess + least > 0"), percent, able)
+    return near.unionByName(_verified(found, rows, percent))
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 from cases import LOWER, PLAIN_WORDS, documents, odd_texts
 
+from mycoflow.llm import jaccard_join
 from mycoflow.llm.components import connected_components
 from mycoflow.llm.jaccard_join import jaccard_components
 
@@ -15,7 +16,7 @@ def shingles(text, size=5):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=80):
     sets = {d: shingles(t) for d, t in rows}
     parent = {d: d for d in sets}
 
@@ -28,7 +29,7 @@ def brute_force(rows):
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 80 * len(sets[a] | sets[b]):
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 parent[high] = low
     return {d: (len(sets[d]), find(d)) for d in ids}
@@ -72,6 +73,44 @@ def test_groups_of_edited_copies_lose_no_link(spark):
     assert found == brute_force(rows)
 
 
+def edited_copies(seed, n, edits, shared=False):
+    """Made-up texts: ``n`` copies of one text of 150 words, each with words of its own put in or in place of others.
+
+    With ``shared``, words are also left out, or replaced by ones that other copies have too.
+    """
+    rng = random.Random(seed)
+    texts = []
+    for i in range(n):
+        words = [f"w{k}" for k in range(150)]
+        for e in range(rng.choice(edits)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.choice([0, 1])] = rng.choice([[f"x{i}_{e}"], [f"y{e}"], []]) if shared else [f"x{i}_{e}"]
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_large_group_of_edited_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared = []
+    verified = jaccard_join._verified
+
+    def counted(pairs, rows, percent):
+        compared.append(pairs.count())
+        return verified(pairs, rows, percent)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    rows = list(enumerate(edited_copies(7, 500, [3, 4, 5, 6])))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(documents(spark, rows)).collect()}
+    assert found == brute_force(rows)
+    assert sum(compared) < 20 * len(rows)
+
+
+def test_edited_copies_at_other_thresholds(spark):
+    rows = list(enumerate(edited_copies(8, 100, [0, 1, 2, 4, 8, 12], shared=True) + near_copies(9, 60)))
+    for percent in (50, 90):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(documents(spark, rows), percent=percent).collect()}
+        assert found == brute_force(rows, percent)
+
+
 def test_many_unrelated_texts_with_shared_passages(spark):
     # Made up: long texts put together from passages that many others hold too.
     rng = random.Random(6)
