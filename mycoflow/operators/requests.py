@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from ..functions.ids import is_uuid
+from ..functions.ids import is_uuid, packed_id, unpacked_id
 from ..functions.jsonfields import is_json_string, json_string, json_type, parse_fields, parsed_ok
 
 LOGS = ("signups", "deletions", "proposals", "commands")
@@ -69,11 +69,11 @@ def decode_commands(commands: DataFrame, keep_raw: bool = False) -> DataFrame:
     valid = F.coalesce(parsed_ok(p, F.col("body")) & is_json_string(rec) & is_uuid(json_string(rec)) & is_json_string(event),
                        F.lit(False))
     decoded = commands.select(
-        "request_id", "ts", "actor_id", valid.alias("valid"),
-        F.when(valid, F.lower(json_string(rec))).alias("recommendation_id"),
+        "request_id", "ts", packed_id(F.col("actor_id")).alias("actor_id"), valid.alias("valid"),
+        packed_id(F.when(valid, F.lower(json_string(rec)))).alias("recommendation_id"),
         F.when(valid, json_string(event)).alias("event"), *_raw(keep_raw))
-    # The decoded columns are smaller than the body, so they are what the deduplication moves.
-    return dedupe_requests(decoded)
+    # The decoded columns with packed ids are smaller than the body, so they are what the deduplication moves.
+    return dedupe_requests(decoded).withColumns({k: unpacked_id(F.col(k)) for k in ("actor_id", "recommendation_id")})
 
 
 def decode_deletions(deletions: DataFrame, keep_raw: bool = False) -> DataFrame:

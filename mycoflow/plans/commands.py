@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.dates import seconds_between, utc_date
+from ..functions.ids import packed_id, unpacked_id
 from ..operators import replay as rp
 from ..operators import requests as rq
 from ..operators import sketches
@@ -30,8 +31,11 @@ def command_replay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replay's outcome table, materialised once; snapshot and history derive from it."""
-    return cut_lineage(_replay_commands(spark, data_dir)[0])
+    """The replay's outcome table, materialised once with packed ids; snapshot and history derive from it."""
+    ids = ("actor_id", "recommendation_id")
+    out = _replay_commands(spark, data_dir)[0].drop("event")
+    stored = cut_lineage(out.withColumns({k: packed_id(F.col(k)) for k in ids}))
+    return stored.withColumns({k: unpacked_id(F.col(k)) for k in ids})
 
 
 def command_replay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

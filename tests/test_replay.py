@@ -231,3 +231,17 @@ def test_packed_ids_take_half_the_room_and_come_back(spark):
     dec = rq.decode_commands(spark.createDataFrame([], "request_id long, ts timestamp, actor_id string, body string"))
     none = spark.createDataFrame([], "id string, from_user_id string, to_user_id string, status string")
     assert dict(rp.enrich(dec, none, none)[0].dtypes)["recommendation_id"] == "binary"
+
+
+def test_outcome_table_is_stored_with_packed_ids(spark, monkeypatch):
+    from mycoflow.plans import commands
+    uuid = "0b6f1c1e-52f4-4a57-9d0e-3a8f6a1b2c3d"
+    ids = [(uuid, uuid), (uuid.upper(), uuid), ("not an id", None), ("", None), (None, None)]
+    rows = spark.createDataFrame([(i, None, a, r, "accept", "applied", "accepted") for i, (a, r) in enumerate(ids)],
+                                 "request_id long, ts timestamp, actor_id string, recommendation_id string, event string, outcome string, status_after string")
+    stored, cut = [], commands.cut_lineage
+    monkeypatch.setattr(commands, "_replay_commands", lambda *_: (rows, None, None, None))
+    monkeypatch.setattr(commands, "cut_lineage", lambda df: stored.append(dict(df.dtypes)) or cut(df))
+    found = commands.replay_outcome_table(spark, "").orderBy("request_id").collect()
+    assert [(r.actor_id, r.recommendation_id) for r in found] == ids
+    assert [(t["actor_id"], t["recommendation_id"]) for t in stored] == [("binary", "binary")]
