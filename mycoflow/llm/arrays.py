@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_CHARS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -30,6 +32,19 @@ def slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[
         yield first, run
 
 
+def text_runs(batch: pa.RecordBatch, limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """(rows, their texts) of ``batch`` in runs of about ``limit`` bytes of ``text``; null is empty.
+
+    Only one run at a time is held as Python strings, however many rows a batch has. A batch
+    without rows has no runs.
+    """
+    size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    first = np.flatnonzero(np.diff((np.cumsum(size) - size) // limit, prepend=-1)).tolist()
+    for a, b in zip(first, [*first[1:], len(size)]):
+        rows = batch.slice(a, b - a)
+        yield rows, [text or "" for text in rows.column("text").to_pylist()]
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all texts, a line feed after each, and where each text starts (one extra)."""
     joined = "\n".join(texts) + "\n"

@@ -190,8 +190,9 @@ def _word_counts(docs: DataFrame, content, key: str) -> DataFrame:
         bpe = _once(f"bpe:{key}", lambda: WordBpe(content.value))
         for batch in batches:
             counts: Counter[str] = Counter()
-            for text in batch.column("text").to_pylist():
-                counts.update(bpe.split(text or ""))
+            for _, texts in arrays.text_runs(batch):
+                for text in texts:
+                    counts.update(bpe.split(text))
             yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()),
                                               "count": pa.array(counts.values(), pa.int64())})
 
@@ -296,8 +297,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         bpe = _once(f"bpe:{key}", lambda: WordBpe(content.value))
         encoder = _once(f"encoder:{name}", lambda: _Encoder(bpe, SparkFiles.get(name)))
         for batch in batches:
-            for first, texts in arrays.slices(batch.column("text").to_pylist()):
-                rows = batch.slice(first, len(texts))
+            for rows, texts in arrays.text_runs(batch):
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in kept), *encoder.encode(texts)], names=[*kept, "ids", "decoded"])
 

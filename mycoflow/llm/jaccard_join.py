@@ -36,6 +36,8 @@ from mycoflow.session import cut_lineage
 SAMPLED_RANGE = 0.3
 #: Bits of the bitmap that says which texts to read again in step 3; 16 MB at every size.
 BITMAP_BITS = 1 << 27
+#: About how many bytes of text a task holds the n-grams of at a time; no text is cut.
+RUN_BYTES = 1 << 18
 
 _ODD = [np.uint64(k) for k in (0x8CB92BA72F3D8DD7, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x589965CC75374CC3,
                                0x1D8E4E27C47D124F, 0xEB44ACCAB455D165, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93)]
@@ -89,16 +91,18 @@ def _incidence(docs: DataFrame, words: int, share: float, wanted: np.ndarray | N
             if bitmap is not None:
                 slot = batch.column("slot").to_numpy()
                 batch = batch.filter(pa.array((bitmap.value[slot >> 6] >> (slot & 63) & 1).astype(bool)))
-            size, node, kept, seen = [], [], [], {None}
-            for grams in ngram_sets(batch.column("text").to_pylist(), words):
-                own = int(arrays.mix(grams + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None
-                size.append(len(grams))
-                node.append(own)
-                kept.append(None if own in seen else grams[:np.searchsorted(grams, limit, side="right")])
-                seen.add(own)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), _lists(kept)],
-                names=["doc_id", "n", "node", "grams"])
+            seen = {None}
+            for rows, texts in arrays.text_runs(batch, RUN_BYTES):
+                size, node, kept = [], [], []
+                for grams in ngram_sets(texts, words):
+                    own = int(arrays.mix(grams + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None
+                    size.append(len(grams))
+                    node.append(own)
+                    kept.append(None if own in seen else grams[:np.searchsorted(grams, limit, side="right")])
+                    seen.add(own)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), _lists(kept)],
+                    names=["doc_id", "n", "node", "grams"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", _slot().alias("slot"))

@@ -104,11 +104,11 @@ def train(docs: DataFrame) -> Model:
     def run(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
-            for lang in set(langs):
-                total = totals.setdefault(lang, np.zeros(slots + len(SCRIPTS), dtype=np.int64))
-                for _, part in arrays.slices([t for t, own in zip(texts, langs) if own == lang]):
-                    words = _words(part)
+            for rows, texts in arrays.text_runs(batch):
+                langs = rows.column("lang").to_pylist()
+                for lang in set(langs):
+                    total = totals.setdefault(lang, np.zeros(slots + len(SCRIPTS), dtype=np.int64))
+                    words = _words([t for t, own in zip(texts, langs) if own == lang])
                     total[:slots] += np.bincount(words.slot, minlength=slots)
                     size = words.end - words.start
                     total[slots:] += np.bincount(words.script, weights=size, minlength=len(SCRIPTS)).astype(np.int64)
@@ -225,13 +225,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            langs, scores, spans = [], [], []
-            for _, texts in arrays.slices(batch.column("text").to_pylist()):
-                for total, part in zip((langs, scores, spans), _label(texts, shared.value)):
-                    total += part
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(spans, pa.list_(span))], names=[*(f.name for f in kept), "lang_pred", "lang_score", "lang_spans"])
+            for rows, texts in arrays.text_runs(batch):
+                langs, scores, spans = _label(texts, shared.value)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(f.name) for f in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                     pa.array(spans, pa.list_(span))], names=[*(f.name for f in kept), "lang_pred", "lang_score", "lang_spans"])
 
     added = T.StructType.fromDDL("lang_pred string, lang_score double, lang_spans array<struct<start:long,end:long,lang:string>>")
     schema = T.StructType(kept + added.fields)

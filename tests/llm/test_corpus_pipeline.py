@@ -1,9 +1,13 @@
 """The whole pipeline over a small made-up corpus."""
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from mycoflow.llm import arrays, bpe, jaccard_join, language_id
+
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
 def test_decisions_take_effect(spark, scratch):
@@ -51,3 +55,51 @@ def test_stages_keep_columns_of_any_name(spark, scratch, name):
                 "secrets": sorted([x for x in all_of if x[0] != 7] + [(7, "[SECRET]")], key=str)}
     assert kept == expected[name]
     assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_text_runs_keep_every_row():
+    texts = ["ab", None, "", "é" * 50, "c", None, "dd", "e" * 9]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(8), "text": pa.array(texts, pa.string())})
+    found = [(rows.column("doc_id").to_pylist(), own) for rows, own in arrays.text_runs(batch, 10)]
+    assert [i for ids, _ in found for i in ids] == list(range(8))
+    assert [t for _, own in found for t in own] == [t or "" for t in texts]
+    assert len(found) == 3
+    assert list(arrays.text_runs(batch.slice(0, 0))) == []
+
+
+@pytest.mark.parametrize("step", ["ngrams", "learning", "language", "words"])
+def test_memory_does_not_follow_the_batch(spark, monkeypatch, step):
+    """A task holds a bounded run of a batch's texts and results, not those of all its rows."""
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    nothing = spark.createDataFrame([], "lang string, slot int, word string, count long")
+    functions = []
+
+    def caught(self, run, schema):
+        functions.append(run)
+        return nothing
+
+    monkeypatch.setattr(type(docs), "mapInArrow", caught)
+    if step == "ngrams":
+        jaccard_join._incidence(docs, 5, 1.0)
+    elif step == "learning":
+        language_id.train(docs)
+    elif step == "language":
+        language_id.identify(docs, language_id.train(docs))
+    else:
+        # Stands in for a tokenizer: the words of a text are all that counting needs.
+        monkeypatch.setitem(bpe._LOADED, "bpe", ("bpe:test", type("Plain", (), {"split": staticmethod(str.split)})))
+        bpe._word_counts(docs, None, "test")
+
+    def peak(rows: int) -> int:
+        texts = [f"{i} " + "house water light " * 170 for i in range(rows)]
+        batch = pa.RecordBatch.from_pydict({"doc_id": range(rows), "text": texts, "lang": ["en"] * rows, "slot": [0] * rows})
+        del texts
+        tracemalloc.start()
+        for _ in functions[-1](iter([batch])):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(10)  # tables that are made once
+    assert peak(4000) - peak(1000) < 4_000_000  # the texts alone differ by 9 MB
